@@ -33,6 +33,11 @@ VERSION = "_version"
 _SCHEMA_FILE = "_table_schema.json"
 
 
+def _values(df: DataFrame, keys: Sequence[str], values: Sequence[str] | None) -> list[str]:
+    chosen = list(values) if values is not None else [c for c in df.columns if c not in keys and c != VERSION]
+    return chosen + [VERSION]
+
+
 def current_generation(spark: SparkSession, table: str) -> int | None:
     gens = [int(d.split("=", 1)[1]) for d in list_dirs(spark, table) if d.startswith("gen=")]
     return max(gens) if gens else None
@@ -42,7 +47,8 @@ def _gen_path(table: str, gen: int) -> str:
     return f"{table.rstrip('/')}/gen={gen}"
 
 
-def replace_table(df: DataFrame, table: str, keys: Sequence[str], version: Column) -> int:
+def replace_table(df: DataFrame, table: str, keys: Sequence[str], version: Column,
+                  values: Sequence[str] | None = None) -> int:
     """Discard the table's contents and fill it with `df` (latest row per key).
 
     Empty input leaves an empty table with the same columns.  Returns the new
@@ -50,7 +56,7 @@ def replace_table(df: DataFrame, table: str, keys: Sequence[str], version: Colum
     """
     spark = df.sparkSession
     gen = (current_generation(spark, table) or 0) + 1
-    rows = latest_by_key(df.withColumn(VERSION, version), keys, [VERSION])
+    rows = latest_by_key(df.withColumn(VERSION, version), keys, [VERSION], _values(df, keys, values))
     path = _gen_path(table, gen)
     write_batch(rows, path, "initial")
     schema = rows.schema.add(T.StructField(BATCH_COL, T.StringType()))
@@ -69,7 +75,7 @@ def _table_meta(spark: SparkSession, table: str) -> tuple[str, list[str], T.Stru
 
 
 def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column,
-                 batch_id: str | None = None) -> None:
+                 batch_id: str | None = None, values: Sequence[str] | None = None) -> None:
     """Insert new keys and overwrite existing ones; keys not in `df` keep their rows.
 
     Within the batch the row with the greatest version wins per key; against
@@ -82,7 +88,7 @@ def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column
     if batch_id is None:
         names = [d.split("=", 1)[1] for d in list_dirs(spark, path) if d.startswith(f"{BATCH_COL}=w")]
         batch_id = f"w{max((int(n[1:]) for n in names if n[1:].isdigit()), default=0) + 1:08d}"
-    rows = latest_by_key(df.withColumn(VERSION, version), keys, [VERSION])
+    rows = latest_by_key(df.withColumn(VERSION, version), keys, [VERSION], _values(df, keys, values))
     write_batch(rows, path, batch_id)
 
 
@@ -98,7 +104,9 @@ def read_table(spark: SparkSession, table: str, with_version: bool = False) -> D
 def compact_table(spark: SparkSession, table: str) -> int:
     """Rewrite the visible rows into a new generation (same versions)."""
     _, keys, _ = _table_meta(spark, table)
-    return replace_table(read_table(spark, table, with_version=True), table, keys, F.col(VERSION))
+    visible = read_table(spark, table, with_version=True)
+    values = [c for c in visible.columns if c not in keys and c != VERSION]
+    return replace_table(visible, table, keys, F.col(VERSION), values)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

@@ -16,7 +16,7 @@ from topicflow.operators.sinks import write_folder
 from topicflow.plans.common import TXN_TOPIC, catalog_info, decodable_transactions, txn_topic, txn_topic_path
 from topicflow.session import new_run_dir
 from topicflow.sources.tables import load_table
-from topicflow.streaming.ingest import MESSAGE_VERSION, SEED_VERSION
+from topicflow.streaming.ingest import message_version
 from topicflow.streaming.ingest import ingest_transactions as run_ingest
 from topicflow.streaming.runner import AVAILABLE_NOW
 
@@ -67,7 +67,7 @@ def rebuild_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
                  f"{root}/quarantine")
     rows = dec.filter(F.col("ok")).select(F.col("Entity").alias("entity"), F.col("Amount").alias("amount"),
                                           "timestamp", "partition", "offset")
-    replace_table(rows, f"{root}/table", ["entity"], MESSAGE_VERSION)
+    replace_table(rows, f"{root}/table", ["entity"], message_version(), values=["amount"])
     return read_table(spark, f"{root}/table")
 
 
@@ -107,5 +107,5 @@ def upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("Entity").alias("entity"), F.col("Amount").alias("amount"), "seq")
     )
     version = F.struct(F.lit(1).cast("bigint").alias("write"), F.col("seq"))
-    upsert(batch, table, ["entity"], version)
+    upsert(batch, table, ["entity"], version, values=["amount"])
     return read_table(spark, table)

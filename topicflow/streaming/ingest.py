@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
@@ -16,18 +16,24 @@ from topicflow.sources.catalog import TopicInfo
 from topicflow.streaming.runner import DEFAULT_TRIGGER, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
-# Which message wins per entity: the greatest (create time, partition, offset).
-MESSAGE_VERSION = F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
-# Rows loaded from an existing table lose to any message.
 _FLOOR = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-SEED_VERSION = F.struct(F.lit(_FLOOR).alias("timestamp"), F.lit(-1).alias("partition"),
-                        F.lit(-1).cast("bigint").alias("offset"))
+
+
+def message_version() -> Column:
+    """Which message wins per entity: the greatest (create time, partition, offset)."""
+    return F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
+
+
+def seed_version() -> Column:
+    """Rows loaded from an existing table lose to any message."""
+    return F.struct(F.lit(_FLOOR).alias("timestamp"), F.lit(-1).alias("partition"),
+                    F.lit(-1).cast("bigint").alias("offset"))
 
 
 def create_entity_table(spark: SparkSession, table: str, seed: DataFrame | None = None) -> int:
     """Start (or restart) the keyed table, optionally filled from existing rows."""
     rows = seed.select("entity", "amount") if seed is not None else spark.createDataFrame([], ENTITY_AMOUNT)
-    return replace_table(rows, table, ["entity"], SEED_VERSION)
+    return replace_table(rows, table, ["entity"], seed_version())
 
 
 def entity_amounts(decoded: DataFrame) -> DataFrame:
@@ -79,8 +85,8 @@ def ingest_transactions(
         with persisted(batch) as b:
             write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
                         quarantine, f"{run}-{batch_id}")
-            upsert_table(entity_amounts(b.filter(F.col("ok"))), table, ["entity"], MESSAGE_VERSION,
-                         batch_id=f"{run}-{batch_id}")
+            upsert_table(entity_amounts(b.filter(F.col("ok"))), table, ["entity"], message_version(),
+                         batch_id=f"{run}-{batch_id}", values=["amount"])
             if commits is not None and group is not None:
                 commits.commit_batch(b, group, info.topic, run, batch_id)
 
