@@ -71,8 +71,8 @@ def java_double_text(col: Column | str) -> Column:
     int_part = F.substring_index(mant, ".", 1)
     frac_part = F.substring_index(mant, ".", -1)
     all_digits = F.concat(int_part, frac_part)
-    lead = F.length(all_digits) - F.length(F.ltrim(F.lit("0"), all_digits))
-    digits = F.rtrim(F.lit("0"), F.ltrim(F.lit("0"), all_digits))
+    lead = F.length(all_digits) - F.length(F.ltrim(all_digits, F.lit("0")))
+    digits = F.rtrim(F.ltrim(all_digits, F.lit("0")), F.lit("0"))
     # scientific exponent of the first significant digit
     sci = F.when(exp_part != "", exp_part.cast("int")).otherwise(F.length(int_part) - 1 - lead)
     n = F.length(digits)
@@ -88,11 +88,11 @@ def java_double_text(col: Column | str) -> Column:
     tried = F.filter(
         F.sequence(F.lit(1), n - 1),
         lambda k: F.concat(rounded(k).cast("string"), F.lit("E"), (shift + n - k).cast("string"))
-        .try_cast("double") == x,
+        .try_cast("double") == F.abs(x),
     )
     k0 = F.get(tried, 0)
     short = rounded(k0).cast("string")
-    short_digits = F.rtrim(F.lit("0"), short)
+    short_digits = F.rtrim(short, F.lit("0"))
     short_sci = shift + n - k0 + F.length(short) - 1
     g = F.when(k0.isNotNull(), short_digits).otherwise(digits)
     e = F.when(k0.isNotNull(), short_sci).otherwise(sci)

@@ -75,7 +75,7 @@ def avro_record_fields(schema_json: str) -> list[tuple[str, str]]:
         if not isinstance(f, dict) or not isinstance(f.get("name"), str):
             raise UnsupportedSchema(f"malformed Avro field: {f!r}")
         ftype = f.get("type")
-        if ftype not in AVRO_TYPES:
+        if not isinstance(ftype, str) or ftype not in AVRO_TYPES:
             raise UnsupportedSchema(f"field {f['name']} has unsupported type {ftype!r}")
         out.append((f["name"], ftype))
     return out
