@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_batch, encode_batch
 from topicflow.functions.routing import route_by_key_suffix
-from topicflow.functions.text import java_double_text, utf8_text
+from topicflow.functions.text import utf8_text, with_java_double_text
 from topicflow.schemas import TRANSACTION_FIELDS, UnsupportedSchema, avro_record_fields
 
 from reference_decoder import java_double, read
@@ -125,7 +125,7 @@ def test_java_double_text(spark):
         vals.append(struct.unpack("<d", rng.getrandbits(64).to_bytes(8, "little"))[0])
         vals.append(round(rng.uniform(-1e9, 1e9), rng.randint(0, 6)))
     df = spark.createDataFrame([(v,) for v in vals], "d double")
-    rows = df.select("d", java_double_text("d").alias("s")).collect()
+    rows = with_java_double_text(df, "d", "s").collect()
     bad = [(r.d, r.s, java_double(r.d)) for r in rows if r.s != java_double(r.d)]
     assert not bad, bad[:5]
     assert java_double(1e-4) == "1.0E-4" and java_double(5.0) == "5.0" and math.isnan(float("nan"))

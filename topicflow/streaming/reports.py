@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
-from topicflow.functions.text import entity_amount_line, thread_line, utf8_text
+from topicflow.functions.text import thread_line, utf8_text, with_entity_amount_line
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.messages import distinct_messages
 from topicflow.operators.sinks import write_batch
@@ -18,8 +18,9 @@ from topicflow.streaming.source import topic_stream
 
 def _write_lines(b: DataFrame, out: str, batch: str) -> None:
     """Lines go to a text folder; (partition, offset, line) to a Parquet index beside it."""
-    write_batch(b.select("line"), f"{out}/lines", batch, fmt="text")
-    write_batch(b.select("partition", "offset", "line"), f"{out}/index", batch)
+    with persisted(b) as lines:
+        write_batch(lines.select("line"), f"{out}/lines", batch, fmt="text")
+        write_batch(lines.select("partition", "offset", "line"), f"{out}/index", batch)
 
 
 def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo, out: str,
@@ -44,8 +45,8 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
             name = f"{run}-{batch_id}"
             write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
                         quarantine, name)
-            good = b.filter(F.col("ok")).select(
-                "partition", "offset", entity_amount_line(F.col("Entity"), F.col("Amount")).alias("line"))
+            good = with_entity_amount_line(b.filter(F.col("ok")), "Entity", "Amount").select(
+                "partition", "offset", "line")
             _write_lines(good, out, name)
             if commits is not None and group is not None:
                 commits.commit_batch(b, group, info.topic, run, batch_id)
