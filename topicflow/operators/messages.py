@@ -9,9 +9,14 @@ def distinct_messages(df: DataFrame, with_topic: bool = False) -> DataFrame:
     """Keep each stored message once.
 
     Rows sharing (topic,) partition and offset are identical copies left by
-    replayed reads, so any one of them stands for the message.  On a stream
-    this keeps the seen identities in the state store, so a copy arriving in a
-    later micro-batch is dropped too.
+    replayed reads, so any one of them stands for the message.  In batch the
+    rows (already narrowed to the columns the caller needs) are made distinct
+    as a whole: a hash aggregate with map-side combine, where a keyed
+    `dropDuplicates` would keep string and binary columns in a sort-based
+    aggregate.  On a stream the seen identities are kept in the state store,
+    so a copy arriving in a later micro-batch is dropped too.
     """
     keys = ["topic", "partition", "offset"] if with_topic else ["partition", "offset"]
-    return df.dropDuplicates(keys)
+    if df.isStreaming:
+        return df.dropDuplicates(keys)
+    return df.distinct()

@@ -8,6 +8,8 @@ bucketed rank in `sequence`, so a hot partition is never ranked in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +88,17 @@ def publish(spark: SparkSession, messages: DataFrame, topic_path: str, topic: st
             timestamp: Column | None = None, order_by: str = "seq") -> DataFrame:
     """Append `messages` (seq, key, value, partition) to a topic folder.
 
-    Offsets continue each partition's end; the message timestamp is the publish
-    time unless `timestamp` gives one.  The numbered messages are checkpointed
-    once (so the write and the returned rows agree even if a task is retried)
-    and returned with their offsets.  Existing files are not rewritten.
+    Offsets continue each partition's end; the message timestamp is the
+    publish time (fixed when the call starts) unless `timestamp` gives one.
+    The partition ends are materialised before anything is written, so the
+    returned rows (seq, key, value, partition, offset, timestamp) are exactly
+    the appended ones even when recomputed.  `messages` is read twice (to
+    count and to number); pass a checkpointed or cheap DataFrame.  Existing
+    files are never rewritten.
     """
-    existing = read_topic(spark, topic_path)
-    numbered = assign_offsets(messages, end_offsets(existing), order_by)
-    ts = timestamp if timestamp is not None else F.current_timestamp()
-    numbered = numbered.withColumn("timestamp", ts).checkpoint(eager=True)
+    ends = end_offsets(read_topic(spark, topic_path)).checkpoint(eager=True)
+    numbered = assign_offsets(messages, ends, order_by)
+    ts = timestamp if timestamp is not None else F.lit(dt.datetime.now(dt.timezone.utc))
+    numbered = numbered.withColumn("timestamp", ts)
     append_messages(numbered.withColumn("topic", F.lit(topic)), topic_path)
     return numbered

@@ -5,9 +5,12 @@ would put the whole group into one task.  These helpers instead cut each group
 into ordered buckets (a bucket expression that never decreases along the
 order, e.g. `offset div 2^18` or the minute of a timestamp), run the window
 inside (group, bucket), and carry what crosses a bucket boundary through a
-per-bucket summary table whose size is rows / bucket width.  The window
-output is already partitioned by (group, bucket), so joining the summary back
-on the same columns moves only the summary.  Group columns must not be null.
+per-bucket summary table whose size is rows / bucket width.  The summary is
+taken from the window's own output, so the input is shuffled once (the
+second reader reuses that exchange when the input holds just the group, order
+and value columns), and the window output is already partitioned by (group,
+bucket), so joining the summary back moves only the summary.  Group columns
+must not be null.
 """
 
 from __future__ import annotations
@@ -31,6 +34,18 @@ def time_bucket(col: str = "timestamp", width_micros: int = MINUTE_MICROS) -> Co
     return F.floor(F.unix_micros(F.col(col)) / F.lit(width_micros)).cast("bigint")
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, on: list[str]) -> DataFrame:
+    """Left-join a per-bucket summary back onto the rows.
+
+    The condition is null-safe so the optimizer infers no `isnotnull` filter
+    for the summary side; both sides then read the same input exchange.
+    """
+    renamed = summary.select(*[F.col(c).alias(f"__s_{c}") for c in on],
+                             *[c for c in summary.columns if c not in on])
+    cond = [rows[c].eqNullSafe(renamed[f"__s_{c}"]) for c in on]
+    return rows.join(renamed, cond, "left").drop(*[f"__s_{c}" for c in on])
+
+
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
@@ -56,24 +71,25 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
                     bucket: Column, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add `<prefix><col>` from the previous row of the group and `<prefix>exists`."""
     keys, cols = list(keys), list(cols)
-    ordkey = F.struct(*_cols(order))
     b = df.withColumn(_B, bucket)
     inside = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*[F.col(c) for c in cols])
     lagged = b.select(
         "*",
-        F.lag(F.struct(*[F.col(c) for c in cols])).over(inside).alias("__lag"),
+        F.lag(values).over(inside).alias("__lag"),
+        (F.row_number().over(inside) == F.count(F.lit(1)).over(whole)).alias("__is_last"),
     )
-    last = b.groupBy(*keys, _B).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordkey).alias("__last"))
+    last = lagged.filter("__is_last").select(*keys, _B, values.alias("__last"))
     buckets = Window.partitionBy(*keys).orderBy(_B)
     carried = last.select(*keys, _B, F.lag("__last").over(buckets).alias("__carry"))
     prev = F.coalesce(F.col("__lag"), F.col("__carry"))
-    out = lagged.join(carried, [*keys, _B], "left")
-    out = out.select(
+    out = _join_summary(lagged, carried, [*keys, _B])
+    return out.select(
         *[F.col(c) for c in df.columns],
         *[prev[c].alias(prefix + c) for c in cols],
         prev.isNotNull().alias(prefix + "exists"),
     )
-    return out
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -81,13 +97,17 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """Add `name` = greatest `col` over the earlier rows of the group (null for the first)."""
     keys = list(keys)
     b = df.withColumn(_B, bucket)
-    inside = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.withColumn("__in", F.max(col).over(inside))
-    per_bucket = b.groupBy(*keys, _B).agg(F.max(col).alias("__bmax"))
+    inside = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
+    earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = b.select("*", F.max(col).over(earlier_rows).alias("__in"),
+                     F.max(col).over(whole).alias("__bmax"),
+                     (F.row_number().over(inside) == 1).alias("__is_first"))
+    per_bucket = local.filter("__is_first").select(*keys, _B, "__bmax")
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, _B, F.max("__bmax").over(earlier).alias("__carry"))
     return (
-        local.join(carried, [*keys, _B], "left")
+        _join_summary(local, carried, [*keys, _B])
         .withColumn(name, F.greatest("__in", "__carry"))
-        .drop(_B, "__in", "__carry")
+        .drop(_B, "__in", "__carry", "__bmax", "__is_first")
     )

@@ -10,7 +10,7 @@ from topicflow.functions.routing import route_by_key_suffix
 from topicflow.functions.text import is_valid_utf8_bytes, parse_delimited, utf8_text
 from topicflow.operators.messages import distinct_messages
 from topicflow.operators.publish import null_fields, visit_messages
-from topicflow.operators.sequence import max_before, offset_bucket
+from topicflow.operators.sequence import max_before, offset_bucket, previous_values
 from topicflow.operators.sinks import write_folder
 from topicflow.plans.common import (
     TXN_TOPIC, VISIT_PARTITIONS, VISIT_TOPIC, decoded_transactions, txn_topic, visit_topic,
@@ -30,8 +30,8 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction messages whose value is not a decodable Avro record, with the first reason."""
     dec = decoded_transactions(spark, data_dir, keep=("partition", "offset"), with_reason=True,
-                               keep_value=True)
-    bad = dec.filter(~F.col("ok")).select("partition", "offset", "value", "reason")
+                               keep_value=True, only_bad=True)
+    bad = dec.select("partition", "offset", "value", "reason")
     return _written(spark, bad, "quarantine-payloads")
 
 
@@ -64,12 +64,11 @@ def dedupe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges between each partition's smallest and largest stored offset."""
+    # stored copies share an offset, so they never open a gap: no dedupe pass is needed
     offsets = (
         txn_topic(spark, data_dir).select("topic", "partition", "offset")
         .unionByName(visit_topic(spark, data_dir).select("topic", "partition", "offset"))
-        .distinct()
     )
-    from topicflow.operators.sequence import previous_values
     with_prev = previous_values(offsets, ["topic", "partition"], ["offset"], offset_bucket(), ["offset"])
     return with_prev.filter(F.col("prev_exists") & (F.col("offset") > F.col("prev_offset") + 1)).select(
         "topic", "partition",
@@ -80,36 +79,45 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page-visit messages whose stored partition is not the one key-suffix routing gives."""
-    msgs = distinct_messages(visit_topic(spark, data_dir)).select(
-        "partition", "offset", utf8_text("key").alias("key_text"))
+    """Page-visit messages whose stored partition is not the one key-suffix routing gives.
+
+    Copies of a message are identical, so the identity dedupe runs on the few
+    flagged rows only.
+    """
+    msgs = visit_topic(spark, data_dir).select("partition", "offset", utf8_text("key").alias("key_text"))
     expected, routable = route_by_key_suffix(F.col("key_text"), VISIT_PARTITIONS)
     problem = (
         F.when(F.col("key_text").isNull(), F.lit("null_key"))
         .when(~routable, F.lit("unroutable"))
         .when(expected != F.col("partition"), F.lit("wrong_partition"))
     )
-    return msgs.select("partition", "offset", "key_text", expected.alias("expected_partition"),
-                       problem.alias("problem")).filter(F.col("problem").isNotNull())
+    flagged = msgs.select("partition", "offset", "key_text", expected.alias("expected_partition"),
+                          problem.alias("problem")).filter(F.col("problem").isNotNull())
+    return distinct_messages(flagged)
 
 
 def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-visit messages whose key differs from the address written in the text."""
-    msgs = distinct_messages(visit_topic(spark, data_dir).filter(F.col("key").isNotNull()))
+    msgs = visit_topic(spark, data_dir).filter(F.col("key").isNotNull())
     parts = F.split(utf8_text("value"), ",", -1)
-    return (
+    mismatched = (
         msgs.select("partition", "offset", utf8_text("key").alias("key_text"), parts.alias("parts"))
         .filter(F.size("parts") == 3)
         .select("partition", "offset", "key_text", F.get("parts", 2).alias("value_ip"))
         .filter(F.col("key_text") != F.col("value_ip"))
     )
+    return distinct_messages(mismatched)
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction messages created before a message stored earlier in the same partition."""
-    msgs = distinct_messages(txn_topic(spark, data_dir).select("partition", "offset", "timestamp"))
+    """Transaction messages created before a message stored earlier in the same partition.
+
+    A stored copy shares its message's offset and time, so it can never make
+    that message late; copies are dropped from the (small) result only.
+    """
+    msgs = txn_topic(spark, data_dir).select("partition", "offset", "timestamp")
     scanned = max_before(msgs, ["partition"], ["offset"], offset_bucket(), "timestamp", "prior_max")
-    late = scanned.filter(F.col("timestamp") < F.col("prior_max"))
+    late = distinct_messages(scanned.filter(F.col("timestamp") < F.col("prior_max")))
     lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1000)
     return late.select("partition", "offset", "timestamp", F.floor(lateness).cast("bigint").alias("lateness_ms"))
 
@@ -120,37 +128,46 @@ def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     Messages are grouped by (create time, SHA-256 and length of the payload), so
     the shuffle carries 40 bytes per message instead of the payload itself.
     """
-    msgs = distinct_messages(
+    msgs = (
         txn_topic(spark, data_dir).filter(F.col("value").isNotNull())
         .select("partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"),
                 F.octet_length("value").alias("size")))
     same = Window.partitionBy("timestamp", "digest", "size")
     first = F.min(F.struct("partition", "offset")).over(same)
-    return (
+    retries = (
         msgs.select("partition", "offset", first.alias("first"))
         .filter((F.col("first.partition") != F.col("partition")) | (F.col("first.offset") != F.col("offset")))
         .select("partition", "offset", F.col("first.partition").alias("first_partition"),
                 F.col("first.offset").alias("first_offset"))
     )
+    # stored copies of a retry repeat its row; drop them from the small result
+    return distinct_messages(retries)
 
 
 def invalid_utf8_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-visit keys and values whose bytes are not well-formed UTF-8."""
-    msgs = distinct_messages(visit_topic(spark, data_dir).select("partition", "offset", "key", "value"))
+    msgs = visit_topic(spark, data_dir).select("partition", "offset", "key", "value")
     fields = F.array(
         F.struct(F.lit("key").alias("field"), F.col("key").alias("bytes")),
         F.struct(F.lit("value").alias("field"), F.col("value").alias("bytes")),
     )
     bad = F.filter(fields, lambda f: f["bytes"].isNotNull() & ~is_valid_utf8_bytes(f["bytes"]))
-    return (
+    found = (
         msgs.select("partition", "offset", F.explode(bad).alias("f"))
         .select("partition", "offset", F.col("f.field").alias("field"), F.col("f.bytes").alias("bytes"))
     )
+    return found.dropDuplicates(["partition", "offset", "field"])
+
 
+def visit_layout_rows(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Page-visit messages split by the visit layout (ok, ts_ms, site, ip).
 
-def visit_layout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page-visit message once, split by the visit layout (ok, ts_ms, site, ip)."""
-    msgs = distinct_messages(visit_topic(spark, data_dir))
+    With `dedupe` each stored message appears once; callers whose result
+    cannot change with stored copies (distinct counts) skip that shuffle.
+    """
+    msgs = visit_topic(spark, data_dir)
+    if dedupe:
+        msgs = distinct_messages(msgs)
     fits, typed = parse_delimited(utf8_text("value"), PAGE_VISIT_LAYOUT)
     return msgs.select("partition", "offset", "timestamp", "key",
                        *[c.alias(n) for n, c in typed.items()], fits.alias("ok"))

@@ -55,21 +55,25 @@ def decode_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and value of each page-visit message as text (invalid bytes become U+FFFD)."""
-    msgs = distinct_messages(visit_topic(spark, data_dir))
-    return msgs.select("partition", "offset", utf8_text("key").alias("key_text"), utf8_text("value").alias("text"))
+    msgs = visit_topic(spark, data_dir).select(
+        "partition", "offset", utf8_text("key").alias("key_text"), utf8_text("value").alias("text"))
+    return distinct_messages(msgs)
 
 
 def decode_visit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-visit messages typed by the catalog's text layout; misfits are flagged and quarantined."""
     layout = catalog_info(spark, data_dir, VISIT_TOPIC).text_layout()
-    rows = parse_visits(distinct_messages(visit_topic(spark, data_dir)), layout)
+    stored = visit_topic(spark, data_dir).select("partition", "offset", "timestamp", "value")
+    rows = parse_visits(distinct_messages(stored), layout)
     delay = F.floor(F.unix_micros("timestamp") / F.lit(1000)).cast("bigint") - F.col("ts_ms")
     out = rows.select("partition", "offset", "ts_ms", "site", "ip",
                       F.when(F.col("ok"), delay).alias("delay_ms"), "ok", "value", "timestamp")
     path = new_run_dir(spark, "decode-visits")
-    write_folder(out.filter(~F.col("ok")).select("partition", "offset", "timestamp", "value"),
+    write_folder(out, f"{path}/rows")
+    typed = spark.read.parquet(f"{path}/rows")
+    write_folder(typed.filter(~F.col("ok")).select("partition", "offset", "timestamp", "value"),
                  f"{path}/quarantine")
-    return out.drop("value", "timestamp")
+    return typed.drop("value", "timestamp")
 
 
 def project_entity_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +94,9 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printable line of every message: thread form for text, entity form for transactions."""
-    visits = distinct_messages(visit_topic(spark, data_dir).filter(F.col("value").isNotNull())).select(
+    visits = distinct_messages(visit_topic(spark, data_dir).filter(F.col("value").isNotNull()).select(
         F.lit(VISIT_TOPIC).alias("topic"), "partition", "offset", F.lit("text").alias("kind"),
-        thread_line(F.col("partition"), utf8_text("value")).alias("line"))
+        thread_line(F.col("partition"), utf8_text("value")).alias("line")))
     txns = with_entity_amount_line(decodable_transactions(spark, data_dir, keep=("partition", "offset")),
                                    "Entity", "Amount").select(
         F.lit(TXN_TOPIC).alias("topic"), "partition", "offset", F.lit("transaction").alias("kind"), "line")

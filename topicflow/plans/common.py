@@ -37,21 +37,28 @@ def catalog_info(spark: SparkSession, data_dir: str, topic: str) -> TopicInfo:
 
 
 def decoded_transactions(spark: SparkSession, data_dir: str, keep=("partition", "offset", "timestamp"),
-                         with_reason: bool = False, keep_value: bool = False,
-                         messages: DataFrame | None = None) -> DataFrame:
-    """Each stored transaction message once, decoded (permissive)."""
-    msgs = messages if messages is not None else distinct_messages(txn_topic(spark, data_dir))
-    return decode_avro(msgs, keep=list(keep), with_reason=with_reason, keep_value=keep_value)
+                         with_reason: bool = False, keep_value: bool = False, only_bad: bool = False) -> DataFrame:
+    """Each stored transaction message once, decoded (permissive).
+
+    Copies of a message are identical, so messages are decoded where they are
+    read (no shuffle before the codec) and the identity dedupe runs last, on
+    the decoded columns the caller keeps; `only_bad` filters to undecodable
+    payloads before that dedupe, so it shuffles only those.
+    """
+    dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep), with_reason=with_reason,
+                      keep_value=keep_value)
+    if only_bad:
+        dec = dec.filter(~F.col("ok"))
+    return distinct_messages(dec)
 
 
 def decodable_transactions(spark: SparkSession, data_dir: str, keep=("partition", "offset", "timestamp"),
                            dedupe: bool = True) -> DataFrame:
     """Decoded transaction messages whose value reads as a full record.
 
-    `dedupe=False` skips the identity shuffle for callers whose result cannot
-    change with stored copies (a latest-by-key reduction, for instance).
+    The dedupe of stored copies runs after decoding, on the kept columns.
+    `dedupe=False` skips it for callers whose result cannot change with
+    stored copies (a latest-by-key reduction, a set of keys).
     """
-    msgs = txn_topic(spark, data_dir)
-    if dedupe:
-        msgs = distinct_messages(msgs)
-    return decode_avro(msgs, keep=list(keep)).filter(F.col("ok")).drop("ok")
+    dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep)).filter(F.col("ok")).drop("ok")
+    return distinct_messages(dec) if dedupe else dec

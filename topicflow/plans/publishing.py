@@ -35,7 +35,7 @@ def publish_page_visits(spark: SparkSession, data_dir: str, num_partitions: int
     """
     root = new_run_dir(spark, "publish-visits")
     topic_path = topic_path or f"{root}/topic"
-    msgs = visit_messages(load_table(spark, data_dir, "visit_records"), num_partitions)
+    msgs = visit_messages(load_table(spark, data_dir, "visit_records"), num_partitions).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "ip", "reason"), f"{root}/quarantine")
     out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), topic_path,
                   VISIT_TOPIC)
@@ -48,7 +48,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, topic_path: str | N
     topic_path = topic_path or f"{root}/topic"
     info = catalog_info(spark, data_dir, TXN_TOPIC)
     msgs = transaction_messages(load_table(spark, data_dir, "txn_records"), info.partitions,
-                                info.avro_fields())
+                                info.avro_fields()).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "null_fields"), f"{root}/quarantine")
     out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), topic_path,
                   TXN_TOPIC)
@@ -66,7 +66,7 @@ def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append keyed visit messages to the existing page-visit topic, continuing its offsets."""
     root = new_run_dir(spark, "publish-keyed")
     path = _working_topic(spark, visit_topic(spark, data_dir), root)
-    msgs = visit_messages(load_table(spark, data_dir, "visit_records"), VISIT_PARTITIONS)
+    msgs = visit_messages(load_table(spark, data_dir, "visit_records"), VISIT_PARTITIONS).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "ip", "reason"), f"{root}/quarantine")
     out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), path, VISIT_TOPIC)
     return out.select(*_OUT)
@@ -78,7 +78,7 @@ def publish_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _working_topic(spark, txn_topic(spark, data_dir), root)
     info = catalog_info(spark, data_dir, TXN_TOPIC)
     msgs = transaction_messages(load_table(spark, data_dir, "txn_records"), info.partitions,
-                                info.avro_fields())
+                                info.avro_fields()).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "null_fields"), f"{root}/quarantine")
     out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), path, TXN_TOPIC)
     return out.select(*_OUT)
@@ -96,12 +96,11 @@ def repartition_visit_topic(spark: SparkSession, data_dir: str, target: str = WI
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         "key", "value", "timestamp")
     partition, routable = route_by_key_suffix(utf8_text("key"), n)
-    routed = msgs.withColumn("partition", partition)
+    routed = msgs.withColumn("partition", partition).checkpoint(eager=True)  # read three times below
     write_folder(routed.filter(F.col("partition").isNull()).drop("partition"), f"{root}/quarantine")
     ranked = rank_within(routed.filter(F.col("partition").isNotNull()), ["partition"],
                          ["timestamp", "source_partition", "source_offset"], time_bucket(), "offset")
-    out = ranked.select("source_partition", "source_offset", "key", "value", "timestamp", "partition",
-                        "offset").checkpoint(eager=True)
+    out = ranked.select("source_partition", "source_offset", "key", "value", "timestamp", "partition", "offset")
     append_messages(out.withColumn("topic", F.lit(target)), f"{root}/topic")
     return out
 

@@ -34,6 +34,7 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top(counts: DataFrame, topic: str, n: int) -> DataFrame:
+    counts = counts.checkpoint(eager=True)  # counted once; the total and the top n both read it
     total = counts.agg(F.sum("messages").alias("total"))
     top = counts.orderBy(F.desc("messages"), F.asc("key")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("key")))
@@ -69,6 +70,7 @@ def approx_hot_entities(spark: SparkSession, data_dir: str, share: float = 0.01)
     counts = (
         decodable_transactions(spark, data_dir, keep=("partition", "offset"))
         .groupBy(F.col("Entity").alias("entity")).agg(F.count(F.lit(1)).alias("est_messages"))
+        .checkpoint(eager=True)  # counted once; the total and the filter both read it
     )
     total = counts.agg(F.sum("est_messages").alias("m"))
     return counts.crossJoin(total).filter(F.col("est_messages") >= F.lit(share) * F.col("m")).select(
@@ -77,7 +79,7 @@ def approx_hot_entities(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct visitor addresses per site (HyperLogLog++, relative error `rsd`)."""
-    rows = visit_layout_rows(spark, data_dir).filter(F.col("ok"))
+    rows = visit_layout_rows(spark, data_dir, dedupe=False).filter(F.col("ok"))
     return rows.groupBy(ascii_lower(F.col("site")).alias("site")).agg(
         F.approx_count_distinct("ip", rsd).cast("bigint").alias("est_visitors"))
 
