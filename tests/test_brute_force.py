@@ -329,3 +329,18 @@ def test_group_reads(spark, data_root, scale):
     resumed.update(latest(entries))
     assert_same(spark_rows(keyed.ingest_resume_from_commits(spark, d)),
                 Counter((e, num(a)) for e, a in resumed.items()))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_message_rate_per_minute(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    want = Counter()
+    for name, topic in (("txn_topic", "shop_txns"), ("visit_topic", "site_visits")):
+        per = defaultdict(lambda: [0, 0])
+        for (p, o), r in messages(d, name).items():
+            ts = utc(r["timestamp"]).replace(second=0, microsecond=0)
+            per[(p, ts)][0] += 1
+            per[(p, ts)][1] += len(r["value"]) if r["value"] is not None else 0
+        for (p, ts), (n, b) in per.items():
+            want[(topic, p, ts, n, b)] += 1
+    assert_same(spark_rows(streams.message_rate_per_minute(spark, d)), want)

@@ -14,7 +14,7 @@ from topicflow.sources.generate import generate_page_visits, generate_transactio
 from topicflow.sources.topics import read_topic
 from topicflow.streaming.groups import consume_group, read_delivered
 from topicflow.streaming.ingest import ingest_transactions
-from topicflow.streaming.rates import message_rate_per_minute
+from topicflow.streaming.rates import message_rate_per_minute, read_rates
 from topicflow.streaming.runner import AVAILABLE_NOW, run_stream
 from topicflow.operators.sinks import write_batch
 
@@ -114,7 +114,7 @@ def test_rates_continue_after_restart_without_double_counting(spark, workdir):
     message_rate_per_minute(spark, [topic], f"{workdir}/rates", f"{workdir}/ckpt")
     publish_visits(spark, topic, 6, 4)
     message_rate_per_minute(spark, [topic], f"{workdir}/rates", f"{workdir}/ckpt")
-    total = read_table(spark, f"{workdir}/rates").agg(F.sum("messages")).first()[0]
+    total = read_rates(spark, f"{workdir}/rates").agg(F.sum("messages")).first()[0]
     assert total == 10
 
 

@@ -209,6 +209,22 @@ def encode_batch(columns: list[pa.Array], fields: list[tuple[str, str]]) -> tupl
     return _make_binary(out_off, out, ok), ok
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one task per core.
+
+    A small input (one file, one row group) arrives as one split and would run
+    the codec in a single worker.  Such inputs are spread round-robin over the
+    cluster's default parallelism; large inputs already have many more splits
+    and pass through untouched.  Streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _decoded_schema(keep: T.StructType, fields, with_reason: bool) -> T.StructType:
     out = list(keep.fields)
     for name, ftype in fields:
@@ -242,7 +258,7 @@ def decode_avro(
     mode = mode.upper()
     if mode not in ("PERMISSIVE", "FAILFAST"):
         raise ValueError(f"unknown mode {mode}")
-    src = df.select(*keep, F.col(value_col).alias("__value"))
+    src = _spread(df.select(*keep, F.col(value_col).alias("__value")))
     keep_schema = T.StructType([src.schema[c] for c in keep])
     if keep_value:
         keep_schema = keep_schema.add(T.StructField("__value", T.BinaryType()))
@@ -292,7 +308,7 @@ def encode_avro(
     """
     keep = list(keep or [])
     names = [n for n, _ in fields]
-    src = df.select(*keep, *[F.col(n) for n in names])
+    src = _spread(df.select(*keep, *[F.col(n) for n in names]))
     out_schema = T.StructType(
         [src.schema[c] for c in keep]
         + [T.StructField(value_col, T.BinaryType()), T.StructField("ok", T.BooleanType(), False)]

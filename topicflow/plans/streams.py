@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicflow.operators.keyed_table import read_table
 from topicflow.plans.common import TXN_TOPIC, VISIT_TOPIC, catalog_info, txn_topic_path, visit_topic_path
 from topicflow.schemas import ENVELOPE
 from topicflow.session import new_run_dir
@@ -15,6 +14,7 @@ from topicflow.streaming.archive import archive_transactions as run_txn_archive
 from topicflow.streaming.archive import archive_visits_by_day as run_visit_archive
 from topicflow.streaming.archive import read_archive
 from topicflow.streaming.rates import message_rate_per_minute as run_rates
+from topicflow.streaming.rates import read_rates
 from topicflow.streaming.reports import monitor_transactions as run_monitor
 from topicflow.streaming.reports import read_report
 from topicflow.streaming.runner import AVAILABLE_NOW, run_stream
@@ -78,6 +78,6 @@ def message_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "message-rates")
     run_rates(spark, [txn_topic_path(data_dir), visit_topic_path(data_dir)], f"{root}/table",
               f"{root}/checkpoint")
-    return read_table(spark, f"{root}/table").select("topic", "partition", "minute", "messages", "value_bytes")
+    return read_rates(spark, f"{root}/table")
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
 from topicflow.functions.text import parse_delimited, utf8_text
-from topicflow.operators.messages import distinct_messages
+from topicflow.operators.groups import CommitLog
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.catalog import TopicInfo
 from topicflow.sources.tables import path_exists
+from topicflow.streaming.delivery import once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
@@ -22,17 +25,26 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
 
 
-def _archive(spark: SparkSession, stream: DataFrame, table: str, quarantine: str, checkpoint: str,
-             trigger: str, run_for: float | None, good_cols: list[Column], bad_cols: list[Column]) -> None:
+def _archive(spark: SparkSession, topic_path: str, topic: str, table: str, quarantine: str, checkpoint: str,
+             trigger: str, run_for: float | None,
+             typed: Callable[[DataFrame], DataFrame], good_cols: list[Column], bad_cols: list[Column]) -> None:
+    """Stream a topic into a day-partitioned table; misfits go to quarantine.
+
+    Each stored message is written once, even across restarts: the query keeps
+    its read positions beside its checkpoint (see `delivery`), and every
+    micro-batch overwrites only its own batch folders.
+    """
     run = run_id_for(checkpoint)
+    log = CommitLog(f"{checkpoint.rstrip('/')}/positions-log")
+    stream = topic_stream(spark, topic_path, checkpoint)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as b:
-            name = f"{run}-{batch_id}"
-            write_batch(b.filter(~F.col("ok")).select(*bad_cols), quarantine, name)
-            write_batch(b.filter(F.col("ok")).select(*good_cols), table, name, partition_by=["day"])
+    def write(fresh: DataFrame, batch: str) -> None:
+        with persisted(typed(fresh)) as b:
+            write_batch(b.filter(~F.col("ok")).select(*bad_cols), quarantine, batch)
+            write_batch(b.filter(F.col("ok")).select(*good_cols), table, batch, partition_by=["day"])
 
-    run_stream(stream, write, checkpoint, trigger=trigger, run_for=run_for)
+    run_stream(stream, once_per_message(log, "archive", topic, run, write), checkpoint, trigger=trigger,
+               run_for=run_for)
 
 
 def archive_transactions(spark: SparkSession, topic_path: str, info: TopicInfo, table: str,
@@ -40,13 +52,15 @@ def archive_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
                          run_for: float | None = None) -> None:
     """Every decodable transaction message once, typed, in a table partitioned by day."""
     fields = info.avro_fields()
-    stream = distinct_messages(topic_stream(spark, topic_path, checkpoint))
-    decoded = decode_avro(stream, fields=fields, keep=["partition", "offset", "timestamp"],
-                          with_reason=True, keep_value=True)
+
+    def typed(fresh: DataFrame) -> DataFrame:
+        return decode_avro(fresh, fields=fields, keep=["partition", "offset", "timestamp"], with_reason=True,
+                           keep_value=True)
+
     good = [F.col("partition"), F.col("offset"), F.col("timestamp"), utc_day(F.col("timestamp")).alias("day")]
     good += [F.col(n) for n, _ in fields]
     bad = [F.col("partition"), F.col("offset"), F.col("value"), F.col("reason")]
-    _archive(spark, decoded, table, quarantine, checkpoint, trigger, run_for, good, bad)
+    _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for, typed, good, bad)
 
 
 def parse_visits(messages: DataFrame, layout: str) -> DataFrame:
@@ -65,12 +79,12 @@ def archive_visits_by_day(spark: SparkSession, topic_path: str, info: TopicInfo,
     value) go to the quarantine folder instead.
     """
     layout = info.text_layout()
-    stream = parse_visits(distinct_messages(topic_stream(spark, topic_path, checkpoint)), layout)
     cols = [n for n, _ in [p.split() for p in layout.split(",")]]
     good = [F.col("partition"), F.col("offset"), F.col("timestamp"), utc_day(F.col("timestamp")).alias("day")]
     good += [F.col(c) for c in cols]
     bad = [F.col("partition"), F.col("offset"), F.col("timestamp"), F.col("value")]
-    _archive(spark, stream, table, quarantine, checkpoint, trigger, run_for, good, bad)
+    _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for,
+             lambda fresh: parse_visits(fresh, layout), good, bad)
 
 
 def read_archive(spark: SparkSession, table: str, schema: str) -> DataFrame:

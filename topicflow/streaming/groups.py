@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators.groups import CommitLog
-from topicflow.operators.messages import distinct_messages
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.tables import path_exists
-from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run_stream
+from pyspark.sql.streaming import StreamingQuery
+
+from topicflow.streaming.delivery import once_per_message
+from topicflow.streaming.runner import AVAILABLE_NOW, await_streams, run_id_for, start_stream
 from topicflow.streaming.source import topic_stream
 
 
@@ -18,29 +20,35 @@ def group_checkpoint(root: str, group: str, topic: str) -> str:
     return f"{root.rstrip('/')}/group={group}/topic={topic}"
 
 
+def start_group_read(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
+                     out: str, checkpoint_root: str, start: str = "earliest",
+                     trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Start one group's incremental read (see `consume_group`) without waiting for it."""
+    ckpt = group_checkpoint(checkpoint_root, group, topic)
+    stream = topic_stream(spark, topic_path, ckpt, start=start, commits=commits, group=group, topic=topic)
+
+    def deliver(fresh: DataFrame, batch: str) -> None:
+        write_batch(fresh.select(F.lit(group).alias("group_id"), "partition", "offset", "key", "value",
+                                 "timestamp"),
+                    out, batch, partition_by=["group_id"])
+
+    return start_stream(stream, once_per_message(commits, group, topic, run_id_for(ckpt), deliver), ckpt,
+                        trigger=trigger)
+
+
 def consume_group(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
                   out: str, checkpoint_root: str, start: str = "earliest", trigger: str = AVAILABLE_NOW,
                   run_for: float | None = None) -> None:
     """Read what `group` has not read yet and write it to `out`; commit the new positions.
 
     Partitions without a commit start at `start`.  Each stored message is
-    delivered once per group: the checkpoint remembers what was read, and the
-    commits let a new checkpoint pick up where the group stopped.  Groups are
+    delivered once per group: every micro-batch skips offsets below the
+    group's committed positions and commits new ones, so a new checkpoint
+    also picks up where the group stopped.  Groups are
     independent: each has its own checkpoint and commit rows.
     """
-    ckpt = group_checkpoint(checkpoint_root, group, topic)
-    run = run_id_for(ckpt)
-    stream = distinct_messages(topic_stream(spark, topic_path, ckpt, start=start, commits=commits,
-                                            group=group, topic=topic))
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as b:
-            write_batch(b.select(F.lit(group).alias("group_id"), "partition", "offset", "key", "value",
-                                 "timestamp"),
-                        out, f"{run}-{batch_id}", partition_by=["group_id"])
-            commits.commit_batch(b, group, topic, run, batch_id)
-
-    run_stream(stream, deliver, ckpt, trigger=trigger, run_for=run_for)
+    await_streams([start_group_read(spark, topic_path, topic, commits, group, out, checkpoint_root, start,
+                                    trigger)], run_for)
 
 
 def read_delivered(spark: SparkSession, out: str) -> DataFrame:

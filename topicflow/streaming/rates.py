@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.operators.keyed_table import replace_table, table_exists, upsert_table
-from topicflow.operators.messages import distinct_messages
-from topicflow.schemas import ENVELOPE
+from topicflow.operators.groups import CommitLog
+from topicflow.operators.sinks import write_batch
+from topicflow.sources.tables import path_exists
+from topicflow.streaming.delivery import once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
 _MINUTE_MICROS = 60_000_000
 KEYS = ["topic", "partition", "minute"]
+_COUNTS = "topic string, partition int, minute timestamp, messages bigint, value_bytes bigint, batch string"
 
 
-def minute_of(ts) -> "F.Column":
+def minute_of(ts: Column) -> Column:
     """The timestamp truncated to its UTC minute."""
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MINUTE_MICROS)))
@@ -25,33 +27,34 @@ def message_rate_per_minute(spark: SparkSession, topic_paths: list[str], table:
                             trigger: str = AVAILABLE_NOW, run_for: float | None = None) -> None:
     """Count messages and value bytes per (topic, partition, minute), as a stream.
 
-    Each (topic, partition, offset) counts once whatever micro-batch it arrives
-    in (the seen identities live in the state store).  No watermark is used,
-    so a late message still counts in its own minute.  Every micro-batch's
-    updated counts are upserted into a keyed table; the version is the batch
-    number, and the checkpoint makes a restart continue the counts.
+    One checkpointed query reads all the topics.  Each (topic, partition,
+    offset) counts once whatever micro-batch it arrives in: the query keeps
+    its read positions beside its checkpoint (see `delivery`).  Every
+    micro-batch writes its partial counts to its own batch folder, and
+    `read_rates` adds them up, so no watermark is needed and a late message
+    still counts in its own minute; a restart continues the counts and a
+    replayed micro-batch replaces its own folder.
     """
-    run = run_id_for(checkpoint)
-    if not table_exists(spark, table):
-        empty = spark.createDataFrame([], "topic string, partition int, minute timestamp, "
-                                          "messages bigint, value_bytes bigint")
-        replace_table(empty, table, KEYS, F.lit(-1).cast("bigint"))
-    streams = [topic_stream(spark, p, f"{checkpoint.rstrip('/')}/source-{i}") for i, p in enumerate(topic_paths)]
+    root = checkpoint.rstrip("/")
+    streams = [topic_stream(spark, p, f"{root}/source-{i}") for i, p in enumerate(topic_paths)]
     stream = streams[0]
     for s in streams[1:]:
         stream = stream.unionByName(s)
-    counts = (
-        distinct_messages(stream, with_topic=True)
-        .groupBy("topic", "partition", minute_of(F.col("timestamp")).alias("minute"))
-        .agg(F.count(F.lit(1)).alias("messages"),
-             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
-    )
+    log = CommitLog(f"{root}/positions-log")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch, table, KEYS, F.lit(batch_id).cast("bigint"), batch_id=f"{run}-{batch_id}")
+    def count(fresh: DataFrame, batch: str) -> None:
+        partial = fresh.groupBy("topic", "partition", minute_of(F.col("timestamp")).alias("minute")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
+        write_batch(partial, table, batch)
 
-    run_stream(counts, upsert, f"{checkpoint.rstrip('/')}/query", trigger=trigger, run_for=run_for,
-               output_mode="update")
+    run_stream(stream, once_per_message(log, "message-rates", None, run_id_for(f"{root}/query"), count),
+               f"{root}/query", trigger=trigger, run_for=run_for)
 
 
-__all__ = ["message_rate_per_minute", "minute_of", "ENVELOPE"]
+def read_rates(spark: SparkSession, table: str) -> DataFrame:
+    """Counts per (topic, partition, minute) so far: the sum of every micro-batch's partial counts."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], _COUNTS).drop("batch")
+    parts = spark.read.schema(_COUNTS).parquet(table)
+    return parts.groupBy(*KEYS).agg(F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"))

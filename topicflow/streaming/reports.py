@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from topicflow.functions.avro import decode_avro
 from topicflow.functions.text import thread_line, utf8_text, with_entity_amount_line
 from topicflow.operators.groups import CommitLog
-from topicflow.operators.messages import distinct_messages
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.catalog import TopicInfo
 from topicflow.sources.tables import path_exists
+from topicflow.streaming.delivery import once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
@@ -29,29 +29,32 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
                          commits: CommitLog | None = None, group: str | None = None) -> None:
     """Report `Entity = <e>, Amount = <a>` for every valid transaction message.
 
-    Without a group the query reads from `start` under its own checkpoint;
-    with a group it resumes from the group's commits and commits as it goes.
-    Each stored message is reported once even when the topic holds copies.
+    Without a group the query reads from `start` and keeps its own positions
+    beside its checkpoint; with a group it resumes from the group's commits
+    and commits as it goes.  Each stored message is reported once even when
+    the topic holds copies.
     """
     fields = info.avro_fields()
     run = run_id_for(checkpoint)
-    stream = distinct_messages(topic_stream(spark, topic_path, checkpoint, start=start,
-                                            commits=commits, group=group, topic=info.topic))
-    decoded = decode_avro(stream, fields=fields, keep=["partition", "offset"], with_reason=True,
-                          keep_value=True)
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as b:
-            name = f"{run}-{batch_id}"
-            write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
-                        quarantine, name)
-            good = with_entity_amount_line(b.filter(F.col("ok")), "Entity", "Amount").select(
+    log = commits if group is not None else CommitLog(f"{checkpoint.rstrip('/')}/positions-log")
+    reader = group if group is not None else "monitor"
+    stream = topic_stream(spark, topic_path, checkpoint, start=start, commits=commits, group=group,
+                          topic=info.topic)
+
+    def report(fresh: DataFrame, batch: str) -> None:
+        dec = decode_avro(fresh, fields=fields, keep=["partition", "offset"], with_reason=True,
+                          keep_value=True).persist()
+        try:
+            write_batch(dec.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
+                        quarantine, batch)
+            good = with_entity_amount_line(dec.filter(F.col("ok")), "Entity", "Amount").select(
                 "partition", "offset", "line")
-            _write_lines(good, out, name)
-            if commits is not None and group is not None:
-                commits.commit_batch(b, group, info.topic, run, batch_id)
+            _write_lines(good, out, batch)
+        finally:
+            dec.unpersist()
 
-    run_stream(decoded, report, checkpoint, trigger=trigger, run_for=run_for)
+    run_stream(stream, once_per_message(log, reader, info.topic, run, report), checkpoint, trigger=trigger,
+               run_for=run_for)
 
 
 def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
@@ -62,18 +65,15 @@ def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits:
     Resumes from the group's committed positions, commits the new positions
     after each micro-batch, and a rerun with nothing new reports nothing.
     """
-    run = run_id_for(checkpoint)
-    stream = distinct_messages(topic_stream(spark, topic_path, checkpoint, commits=commits,
-                                            group=group, topic=topic))
+    stream = topic_stream(spark, topic_path, checkpoint, commits=commits, group=group, topic=topic)
 
-    def report(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as b:
-            lines = b.filter(F.col("value").isNotNull()).select(
-                "partition", "offset", thread_line(F.col("partition"), utf8_text("value")).alias("line"))
-            _write_lines(lines, out, f"{run}-{batch_id}")
-            commits.commit_batch(b, group, topic, run, batch_id)
+    def report(fresh: DataFrame, batch: str) -> None:
+        lines = fresh.filter(F.col("value").isNotNull()).select(
+            "partition", "offset", thread_line(F.col("partition"), utf8_text("value")).alias("line"))
+        _write_lines(lines, out, batch)
 
-    run_stream(stream, report, checkpoint, trigger=trigger, run_for=run_for)
+    run_stream(stream, once_per_message(commits, group, topic, run_id_for(checkpoint), report), checkpoint,
+               trigger=trigger, run_for=run_for)
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = "available_now"
 DEFAULT_TRIGGER = "2 seconds"
@@ -16,15 +18,14 @@ def run_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
-def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
-               trigger: str = AVAILABLE_NOW, run_for: float | None = None,
-               output_mode: str = "append", name: str | None = None) -> None:
-    """Run `batch_fn` on every micro-batch of `stream`, with progress in `checkpoint`.
+def start_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
+                 trigger: str = AVAILABLE_NOW, output_mode: str = "append",
+                 name: str | None = None) -> StreamingQuery:
+    """Start a query that runs `batch_fn` on every micro-batch, with progress in `checkpoint`.
 
     `trigger` is `available_now` (drain what is there, then stop) or a
-    processing-time interval such as `2 seconds`, in which case the query runs
-    until stopped or for `run_for` seconds of wall-clock time.  A restart with
-    the same checkpoint resumes after the last committed micro-batch.
+    processing-time interval such as `2 seconds`.  A restart with the same
+    checkpoint resumes after the last committed micro-batch.
     """
     writer = stream.writeStream.foreachBatch(batch_fn).outputMode(output_mode).option(
         "checkpointLocation", checkpoint)
@@ -34,18 +35,33 @@ def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], ch
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
+    return writer.start()
+
+
+def await_streams(queries: list[StreamingQuery], run_for: float | None = None) -> None:
+    """Wait until every query ends, or stop them all after `run_for` seconds of wall-clock time."""
+    deadline = None if run_for is None else time.monotonic() + run_for
     try:
-        if run_for is None:
-            query.awaitTermination()
-        else:
-            query.awaitTermination(run_for)
+        for query in queries:
+            if deadline is None:
+                query.awaitTermination()
+            else:
+                query.awaitTermination(max(0.0, deadline - time.monotonic()))
     finally:
-        if query.isActive:
-            query.stop()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"streaming query failed: {err}")
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    for query in queries:
+        err = query.exception()
+        if err is not None:
+            raise RuntimeError(f"streaming query failed: {err}")
+
+
+def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
+               trigger: str = AVAILABLE_NOW, run_for: float | None = None,
+               output_mode: str = "append", name: str | None = None) -> None:
+    """Run one query until it ends (or for `run_for` seconds), raising if it failed."""
+    await_streams([start_stream(stream, batch_fn, checkpoint, trigger, output_mode, name)], run_for)
 
 
 def persisted(batch: DataFrame):
