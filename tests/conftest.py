@@ -1,3 +1,4 @@
+import importlib
 import os
 import sys
 import tempfile
@@ -8,8 +9,7 @@ import pytest
 ROOT = Path(__file__).resolve().parent.parent
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
-
-from topicflow.session import local_session  # noqa: E402
+local_session = importlib.import_module("topicflow.session").local_session
 
 
 @pytest.fixture(scope="session")

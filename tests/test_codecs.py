@@ -41,6 +41,7 @@ def test_golden_bytes():
     assert got[4] is None and list(ok) == [True, True, True, True, False]
 
 
+# Deliberately corrupted payloads, made up for the test.
 @pytest.mark.parametrize("payload,reason", [
     (bytes.fromhex(SHOP0_HEX)[:-1], "truncated"),
     (bytes.fromhex(SHOP0_HEX)[:-2], "truncated"),

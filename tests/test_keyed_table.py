@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from topicflow.operators.keyed_table import read_table, replace_table, upsert_table
 from topicflow.schemas import ENTITY_AMOUNT
 from topicflow.streaming.ingest import message_version, seed_version
@@ -20,6 +18,7 @@ def table(spark, path):
     return {r.entity: r.amount for r in read_table(spark, path).collect()}
 
 
+# Made-up micro-batches: (seconds after T0, partition, offset, entity, amount).
 B0 = [(1, 0, 0, "Shop 0", 6.023), (1, 0, 1, "Shop 1", 9.0), (1, 0, 2, "Shop 1", 4.0)]
 B1 = [(3, 1, 0, "Shop 0", 1.5), (3, 0, 3, "Shop 2", 8.0), (3, 1, 1, "Shop 2", -2.0)]
 

@@ -20,6 +20,7 @@ from topicflow.operators.sinks import write_batch
 
 
 def publish_visits(spark, path, first_seq, n):
+    """Publish n made-up visits (generated rows) starting at seq `first_seq`."""
     visits = generate_page_visits(spark, n).withColumn("seq", F.col("seq") + first_seq)
     msgs = visit_messages(visits, 5).filter("ok").select("seq", "key", "value", "partition")
     publish(spark, msgs, path, "site_visits")

@@ -10,11 +10,10 @@ from topicflow.functions.routing import route_by_key_suffix as route
 from topicflow.functions.text import thread_line, utf8_text, with_entity_amount_line
 from topicflow.operators.latest import latest_by_key as latest
 from topicflow.operators.messages import distinct_messages
-from topicflow.operators.publish import visit_messages
 from topicflow.operators.sinks import write_folder
 from topicflow.plans.common import (
     TXN_TOPIC, VISIT_PARTITIONS, VISIT_TOPIC, catalog_info, decodable_transactions, decoded_transactions,
-    txn_topic, visit_topic,
+    visit_topic,
 )
 from topicflow.session import new_run_dir
 from topicflow.sources.tables import load_table
