@@ -49,13 +49,16 @@ def validate_transaction_records(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dedupe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean copies of both topics, each stored message once, with its number of copies."""
+    """Clean copies of both topics, each stored message once, with its number of copies.
+
+    Copies of a message are identical, so grouping by every column of the
+    message counts them with a hash aggregate (combined map-side).
+    """
     root = new_run_dir(spark, "dedupe-topics")
     out = []
     for name, df in ((TXN_TOPIC, txn_topic(spark, data_dir)), (VISIT_TOPIC, visit_topic(spark, data_dir))):
-        once = df.groupBy("topic", "partition", "offset").agg(
-            F.any_value("key").alias("key"), F.any_value("value").alias("value"),
-            F.any_value("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("copies"))
+        once = df.groupBy("topic", "partition", "offset", "key", "value", "timestamp").agg(
+            F.count(F.lit(1)).alias("copies"))
         write_folder(once, f"{root}/{name}")
         out.append(spark.read.parquet(f"{root}/{name}"))
     return out[0].unionByName(out[1]).select(
