@@ -344,3 +344,21 @@ def test_message_rate_per_minute(spark, data_root, scale):
         for (p, ts), (n, b) in per.items():
             want[(topic, p, ts, n, b)] += 1
     assert_same(spark_rows(streams.message_rate_per_minute(spark, d)), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_partition_key_skew(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    counts = defaultdict(Counter)
+    for (p, o), r in messages(d, "visit_topic").items():
+        if r["key"] is not None:
+            counts[("site_visits", p)][r["key"].decode("utf-8", "replace")] += 1
+    for (p, o), (r, rec, _) in decoded(d).items():
+        if rec is not None:
+            counts[("shop_txns", p)][rec["Entity"]] += 1
+    want = Counter()
+    for (topic, p), c in counts.items():
+        key, n = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0]
+        total = sum(c.values())
+        want[(topic, p, len(c), key, n, total, n / total)] += 1
+    assert_same(spark_rows(stats.partition_key_skew(spark, d)), want)

@@ -120,3 +120,32 @@ def entity_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("key")).alias("variants"))
     return grouped.select("norm_key", "variants", F.size("variants").alias("n_variants")).filter(
         F.col("n_variants") >= 2)
+
+
+def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: distinct keys, the busiest key and its share of the partition.
+
+    Keys are visitor addresses of the visit topic and decoded entities of the
+    transaction topic; each stored message counts once.  A partition whose
+    busiest key holds a large share will not spread by adding partitions; its
+    readers need the key salted instead.  Ties go to the key first in UTF-8
+    byte order.  The per-key counts are combined map-side and checkpointed once.
+    """
+    visits = distinct_messages(visit_topic(spark, data_dir).filter(F.col("key").isNotNull())
+                               .select("partition", "offset", "key")).select(
+        F.lit(VISIT_TOPIC).alias("topic"), "partition", utf8_text("key").alias("key"))
+    txns = decodable_transactions(spark, data_dir, keep=("partition", "offset")).select(
+        F.lit(TXN_TOPIC).alias("topic"), "partition", F.col("Entity").alias("key"))
+    counts = (
+        visits.unionByName(txns).groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    per = counts.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("distinct_keys"), F.sum("n").alias("messages"), F.max("n").alias("top"))
+    best = (
+        counts.join(per, ["topic", "partition"]).filter(F.col("n") == F.col("top"))
+        .groupBy("topic", "partition").agg(F.min("key").alias("top_key"))
+    )
+    return per.join(best, ["topic", "partition"]).select(
+        "topic", "partition", "distinct_keys", "top_key", F.col("top").alias("top_messages"), "messages",
+        (F.col("top") / F.col("messages")).alias("top_share"))
