@@ -130,3 +130,33 @@ def test_java_double_text(spark):
     bad = [(r.d, r.s, java_double(r.d)) for r in rows if r.s != java_double(r.d)]
     assert not bad, bad[:5]
     assert java_double(1e-4) == "1.0E-4" and java_double(5.0) == "5.0" and math.isnan(float("nan"))
+
+
+def test_failfast_stops_on_a_bad_payload(spark, small):
+    from topicflow.functions.avro import decode_avro
+    topic = spark.read.parquet(f"{small}/txn_topic.parquet")
+    good = topic.filter("value IS NOT NULL AND octet_length(value) > 40")
+    # the stored topic holds undecodable payloads, so fail-fast must stop the job
+    with pytest.raises(Exception, match="Malformed Avro payload"):
+        decode_avro(topic, keep=["partition", "offset"], mode="FAILFAST").collect()
+    clean = decode_avro(good, keep=["partition", "offset"]).filter("ok").select("partition", "offset")
+    kept = good.join(clean, ["partition", "offset"])
+    assert decode_avro(kept, keep=["offset"], mode="FAILFAST").count() == kept.count()
+
+
+def test_jobs_refuse_unsupported_layouts_before_starting(spark, workdir):
+    from topicflow.sources.catalog import TopicInfo
+    from topicflow.streaming.archive import archive_visits_by_day
+    from topicflow.streaming.ingest import ingest_transactions
+    text_topic = TopicInfo("site_visits", 5, "utf8", "csv", "ts_ms BIGINT, site STRING, ip STRING")
+    with pytest.raises(UnsupportedSchema):
+        ingest_transactions(spark, f"{workdir}/none", text_topic, f"{workdir}/t", f"{workdir}/c", f"{workdir}/q")
+    nested = TopicInfo("shop_txns", 4, "none", "avro",
+                       '{"type":"record","name":"t","fields":[{"name":"a","type":"long"}]}')
+    with pytest.raises(UnsupportedSchema):
+        ingest_transactions(spark, f"{workdir}/none", nested, f"{workdir}/t", f"{workdir}/c", f"{workdir}/q")
+    odd_layout = TopicInfo("site_visits", 5, "utf8", "csv", "ts_ms TIMESTAMP, site STRING")
+    with pytest.raises(UnsupportedSchema):
+        archive_visits_by_day(spark, f"{workdir}/none", odd_layout, f"{workdir}/a", f"{workdir}/q", f"{workdir}/c")
+    import os
+    assert not os.path.exists(f"{workdir}/t") and not os.path.exists(f"{workdir}/c")
