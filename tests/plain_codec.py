@@ -1,4 +1,4 @@
-"""A plain row-at-a-time reader of bare Avro `transaction` datums, used only to check the jobs."""
+"""A plain row-at-a-time reader of bare Avro `transaction` datums and a double printer, used only to check the jobs."""
 
 from __future__ import annotations
 

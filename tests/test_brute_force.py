@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import struct
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ import pytest
 from topicflow.plans import audits, codecs, groups, keyed, publishing, stats, streams
 
 from helpers import assert_same, canon, spark_rows
-from reference_decoder import FIELDS, java_double, read
+from plain_codec import FIELDS, java_double, read
 
 SCALES = ["sf0.001", "odd"]
 
@@ -362,3 +363,32 @@ def test_partition_key_skew(spark, data_root, scale):
         total = sum(c.values())
         want[(topic, p, len(c), key, n, total, n / total)] += 1
     assert_same(spark_rows(stats.partition_key_skew(spark, d)), want)
+
+
+def encode_plain(r):
+    """Plain encoder: zigzag varint byte length + UTF-8 for strings, 8 little-endian bytes for doubles."""
+    out = bytearray()
+    for f, kind in zip(FIELDS, ["s", "s", "s", "s", "d", "d", "d", "s"]):
+        if kind == "s":
+            b = r[f].encode("utf-8")
+            n = len(b) << 1
+            while True:
+                byte = n & 0x7F
+                n >>= 7
+                out.append(byte | (0x80 if n else 0))
+                if not n:
+                    break
+            out += b
+        else:
+            out += struct.pack("<d", r[f])
+    return bytes(out)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_encode_avro_bytes(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    want = Counter()
+    for r in {r["seq"]: r for r in rows(d, "txn_records")}.values():
+        ok = all(r[f] is not None for f in FIELDS)
+        want[(r["seq"], encode_plain(r) if ok else None, ok)] += 1
+    assert_same(spark_rows(codecs.encode_avro(spark, d)), want)

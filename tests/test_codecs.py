@@ -15,7 +15,7 @@ from topicflow.functions.routing import route_by_key_suffix
 from topicflow.functions.text import utf8_text, with_java_double_text
 from topicflow.schemas import TRANSACTION_FIELDS, UnsupportedSchema, avro_record_fields
 
-from reference_decoder import java_double, read
+from plain_codec import java_double, read
 
 SHOP0 = ("Shop 0", "GR", "Right Here", "123456", 1.2, 0.3, 6.023, "$")
 SHOP0_HEX = ("0c53686f70203004475214526967687420486572650c313233343536333333333333f33f333333333333d33f"
@@ -65,7 +65,7 @@ doubles = st.floats(allow_nan=True, allow_infinity=True, width=64)
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(text, text, text, text, doubles, doubles, doubles, text), min_size=1, max_size=20))
-def test_round_trip_matches_reference_reader(records):
+def test_round_trip_matches_plain_reader(records):
     values, _ = _encode(records)
     for rec, value in zip(records, values.to_pylist()):
         back, reason = read(value)
@@ -82,7 +82,7 @@ def test_round_trip_matches_reference_reader(records):
 
 @settings(max_examples=300, deadline=None)
 @given(st.binary(max_size=80))
-def test_decoder_agrees_with_reference_on_any_bytes(payload):
+def test_decoder_agrees_with_plain_reader_on_any_bytes(payload):
     out = decode_batch(pa.array([payload], type=pa.binary()), TRANSACTION_FIELDS)
     rec, reason = read(payload)
     assert out["reason"][0].as_py() == reason
