@@ -45,18 +45,28 @@ def await_streams(queries: list[StreamingQuery], run_for: float | None = None) -
         for query in queries:
             if deadline is None:
                 query.awaitTermination()
-            else:
-                query.awaitTermination(max(0.0, deadline - time.monotonic()))
+                continue
+            remaining = deadline - time.monotonic()
+            if remaining > 0:
+                query.awaitTermination(remaining)
     finally:
         for query in queries:
-            if query.isActive:
-                query.stop()
+            _stop_between_batches(query)
     for query in queries:
         err = query.exception()
         if err is not None:
             raise RuntimeError(f"streaming query failed: {err}")
 
 
+def _stop_between_batches(query: StreamingQuery, patience: float = 120.0) -> None:
+    """Stop a query once its running micro-batch (if any) has finished, waiting at most `patience` s."""
+    give_up = time.monotonic() + patience
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < give_up:
+        time.sleep(0.1)
+    if query.isActive:
+        query.stop()
+
+
 def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: str = AVAILABLE_NOW, run_for: float | None = None,
                output_mode: str = "append", name: str | None = None) -> None:
