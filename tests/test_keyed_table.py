@@ -63,3 +63,19 @@ def test_any_batch_split_gives_the_same_table(spark, workdir):
     for i, row in enumerate(reversed(rows)):
         upsert_table(batch(spark, [row]), split, ["entity"], message_version(), f"q-{i}", values=["amount"])
     assert table(spark, whole) == table(spark, split)
+
+
+def test_compaction_keeps_the_visible_rows(spark, workdir):
+    from topicflow.operators.keyed_table import compact_table, current_generation
+    path = f"{workdir}/table"
+    replace_table(spark.createDataFrame([], ENTITY_AMOUNT), path, ["entity"], seed_version())
+    for i, rows in enumerate((B0, B1)):
+        upsert_table(batch(spark, rows), path, ["entity"], message_version(), f"q-{i}", values=["amount"])
+    before = table(spark, path)
+    gen = current_generation(spark, path)
+    assert compact_table(spark, path) == gen + 1
+    assert table(spark, path) == before
+    # later writes still compare against the carried versions: an older message loses
+    upsert_table(batch(spark, [(0, 0, 0, "Shop 0", 99.0)]), path, ["entity"], message_version(), "q-old",
+                 values=["amount"])
+    assert table(spark, path) == before

@@ -127,3 +127,14 @@ def test_generators(spark):
     assert octets == [240, 228, 180, 241, 62, 128]
     wide = generate_page_visits(spark, 50).repartition(7)
     assert sorted(wide.collect()) == sorted(generate_page_visits(spark, 50).collect())
+
+
+def test_stream_read_equals_batch_read(spark, data_root):
+    from collections import Counter
+
+    from topicflow.plans import streams
+    small = f"{data_root}/sf0.001"
+    path = f"{small}/txn_topic.parquet"
+    streamed = Counter(tuple(r) for r in streams.read_topic(spark, small).collect())
+    batch = Counter(tuple(r) for r in read_topic(spark, path).collect())
+    assert streamed == batch and sum(batch.values()) == spark.read.parquet(path).count()
