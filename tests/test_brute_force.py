@@ -392,3 +392,22 @@ def test_encode_avro_bytes(spark, data_root, scale):
         ok = all(r[f] is not None for f in FIELDS)
         want[(r["seq"], encode_plain(r) if ok else None, ok)] += 1
     assert_same(spark_rows(codecs.encode_avro(spark, d)), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_entity_amount_changes(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    per = defaultdict(list)
+    for (p, o), (r, rec, _) in decoded(d).items():
+        if rec is not None:
+            per[rec["Entity"]].append(((utc(r["timestamp"]), p, o), rec["Amount"]))
+    want = Counter()
+    for e, msgs in per.items():
+        msgs.sort()
+        prev = None
+        for i, ((ts, p, o), a) in enumerate(msgs):
+            same = i > 0 and (a == prev or (math.isnan(a) and math.isnan(prev)))
+            if not same:
+                want[(e, ts, p, o, num(a), None if i == 0 else num(prev))] += 1
+            prev = a
+    assert_same(spark_rows(stats.entity_amount_changes(spark, d)), want)

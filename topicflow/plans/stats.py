@@ -149,3 +149,22 @@ def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(best, ["topic", "partition"]).select(
         "topic", "partition", "distinct_keys", "top_key", F.col("top").alias("top_messages"), "messages",
         (F.col("top") / F.col("messages")).alias("top_share"))
+
+
+def entity_amount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail behind the keyed table: every message that set a new amount.
+
+    Per entity (byte for byte), messages in (timestamp, partition, offset)
+    order; a row for the first message and for every later one whose amount
+    differs from the previous message's (NaN equals NaN), with that previous
+    amount.  Rewrites of the same amount are left out.  The comparison runs
+    per (entity, minute) bucket so a hot entity is spread over many tasks.
+    """
+    msgs = decodable_transactions(spark, data_dir).select(
+        F.col("Entity").alias("entity"), "Amount", "timestamp", "partition", "offset")
+    with_prev = previous_values(msgs, ["entity"], ["timestamp", "partition", "offset"], time_bucket(),
+                                ["Amount"])
+    changed = ~F.col("prev_exists") | ~F.col("Amount").eqNullSafe(F.col("prev_Amount"))
+    return with_prev.filter(changed).select(
+        "entity", "timestamp", "partition", "offset", F.col("Amount").alias("amount"),
+        F.col("prev_Amount").alias("previous_amount"))
