@@ -138,3 +138,14 @@ def test_stream_read_equals_batch_read(spark, data_root):
     streamed = Counter(tuple(r) for r in streams.read_topic(spark, small).collect())
     batch = Counter(tuple(r) for r in read_topic(spark, path).collect())
     assert streamed == batch and sum(batch.values()) == spark.read.parquet(path).count()
+
+
+def test_latest_start_only_places_partitions_without_a_commit(spark, workdir):
+    topic = f"{workdir}/topic"
+    log = CommitLog(f"{workdir}/commits")
+    publish_visits(spark, topic, 0, 40)
+    # the group read everything once, then more messages arrive before it restarts
+    consume_group(spark, topic, "site_visits", log, "g", f"{workdir}/o1", f"{workdir}/ckpt1")
+    publish_visits(spark, topic, 40, 10)
+    consume_group(spark, topic, "site_visits", log, "g", f"{workdir}/o2", f"{workdir}/ckpt2", start="latest")
+    assert delivered(spark, f"{workdir}/o2", "g") == 10

@@ -21,13 +21,19 @@ from topicflow.operators.groups import CommitLog
 from topicflow.operators.messages import distinct_messages
 
 
-def unread(batch: DataFrame, commits: CommitLog, reader: str, topic: str | None) -> DataFrame:
+def unread(batch: DataFrame, commits: CommitLog, reader: str, topic: str | None,
+           starts: DataFrame | None = None) -> DataFrame:
     """Rows of `batch` at or after `reader`'s committed positions, each message once.
 
-    With `topic` None the batch mixes topics and positions are matched on
-    (topic, partition).
+    `starts` (partition, end_offset) gives the position of partitions without a
+    commit (a reader that starts at the latest offsets); without it they start
+    at the earliest.  With `topic` None the batch mixes topics and positions
+    are matched on (topic, partition).
     """
     positions = commits.positions(batch.sparkSession, reader, topic)
+    if starts is not None:
+        positions = positions.join(starts, "partition", "full").select(
+            "partition", F.coalesce("position", "end_offset").alias("position"))
     on = ["partition"] if topic is not None else ["topic", "partition"]
     fresh = (
         batch.join(positions, on, "left")
@@ -38,11 +44,12 @@ def unread(batch: DataFrame, commits: CommitLog, reader: str, topic: str | None)
 
 
 def once_per_message(commits: CommitLog, reader: str, topic: str | None, run: str,
-                     process: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
+                     process: Callable[[DataFrame, str], None],
+                     starts: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
     """A micro-batch function that hands `process` only unread messages, then commits them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unread(batch, commits, reader, topic).persist()
+        fresh = unread(batch, commits, reader, topic, starts).persist()
         try:
             process(fresh, f"{run}-{batch_id}")
             commits.commit_batch(fresh, reader, topic, run, batch_id)

@@ -11,7 +11,7 @@ from topicflow.operators.sinks import write_batch
 from topicflow.sources.tables import path_exists
 from topicflow.streaming.delivery import once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, await_streams, run_id_for, start_stream
-from topicflow.streaming.source import topic_stream
+from topicflow.streaming.source import start_positions, topic_stream
 
 
 def group_checkpoint(root: str, group: str, topic: str) -> str:
@@ -24,15 +24,18 @@ def start_group_read(spark: SparkSession, topic_path: str, topic: str, commits:
                      trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Start one group's incremental read (see `consume_group`) without waiting for it."""
     ckpt = group_checkpoint(checkpoint_root, group, topic)
-    stream = topic_stream(spark, topic_path, ckpt, start=start, commits=commits, group=group, topic=topic)
+    # each micro-batch filters by the group's live positions; `start` only
+    # places partitions the group never committed
+    stream = topic_stream(spark, topic_path, ckpt)
+    starts = start_positions(spark, topic_path, ckpt) if start == "latest" else None
 
     def deliver(fresh: DataFrame, batch: str) -> None:
         write_batch(fresh.select(F.lit(group).alias("group_id"), "partition", "offset", "key", "value",
                                  "timestamp"),
                     out, batch, partition_by=["group_id"])
 
-    return start_stream(stream, once_per_message(commits, group, topic, run_id_for(ckpt), deliver), ckpt,
-                        trigger=trigger)
+    return start_stream(stream, once_per_message(commits, group, topic, run_id_for(ckpt), deliver, starts),
+                        ckpt, trigger=trigger)
 
 
 def consume_group(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,

@@ -13,7 +13,7 @@ from topicflow.sources.catalog import TopicInfo
 from topicflow.sources.tables import path_exists
 from topicflow.streaming.delivery import once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run_stream
-from topicflow.streaming.source import topic_stream
+from topicflow.streaming.source import start_positions, topic_stream
 
 
 def _write_lines(b: DataFrame, out: str, batch: str) -> None:
@@ -38,8 +38,10 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
     run = run_id_for(checkpoint)
     log = commits if group is not None else CommitLog(f"{checkpoint.rstrip('/')}/positions-log")
     reader = group if group is not None else "monitor"
-    stream = topic_stream(spark, topic_path, checkpoint, start=start, commits=commits, group=group,
-                          topic=info.topic)
+    # each micro-batch filters by the reader's live positions; `start` only
+    # places partitions the reader never committed
+    stream = topic_stream(spark, topic_path, checkpoint)
+    starts = start_positions(spark, topic_path, checkpoint) if start == "latest" else None
 
     def report(fresh: DataFrame, batch: str) -> None:
         dec = decode_avro(fresh, fields=fields, keep=["partition", "offset"], with_reason=True,
@@ -53,8 +55,8 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
         finally:
             dec.unpersist()
 
-    run_stream(stream, once_per_message(log, reader, info.topic, run, report), checkpoint, trigger=trigger,
-               run_for=run_for)
+    run_stream(stream, once_per_message(log, reader, info.topic, run, report, starts), checkpoint,
+               trigger=trigger, run_for=run_for)
 
 
 def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
@@ -65,7 +67,7 @@ def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits:
     Resumes from the group's committed positions, commits the new positions
     after each micro-batch, and a rerun with nothing new reports nothing.
     """
-    stream = topic_stream(spark, topic_path, checkpoint, commits=commits, group=group, topic=topic)
+    stream = topic_stream(spark, topic_path, checkpoint)
 
     def report(fresh: DataFrame, batch: str) -> None:
         lines = fresh.filter(F.col("value").isNotNull()).select(

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from topicflow.operators.groups import CommitLog
 from topicflow.sources.tables import path_exists
-from topicflow.sources.topics import ENVELOPE_COLUMNS, read_topic
+from topicflow.sources.topics import ENVELOPE_COLUMNS, end_offsets, read_topic
+
+
+def start_positions(spark: SparkSession, topic_path: str, checkpoint: str) -> DataFrame:
+    """Per partition, the end offset when the reader first started (recorded once beside its checkpoint)."""
+    marker = f"{checkpoint.rstrip('/')}/start"
+    if not path_exists(spark, marker):
+        end_offsets(read_topic(spark, topic_path)).write.mode("overwrite").parquet(marker)
+    return spark.read.parquet(marker)
 
 
 def topic_stream(spark: SparkSession, topic_path: str, checkpoint: str, start: str = "earliest",
