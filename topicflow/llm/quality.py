@@ -100,6 +100,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, grade_col: str, n_grades: i
     found = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(rated), "_id")
              .select("text", "grade").repartition(1)
              .mapInArrow(fit, "weights array<double>, thresholds array<double>").first())
+    if found is None:
+        return OrdinalModel(np.zeros(_BUCKETS + 1, np.float32), np.zeros(n_grades - 1))
     return OrdinalModel(np.array(found["weights"], np.float32), np.array(found["thresholds"]))
 
 
