@@ -26,6 +26,8 @@ COMMIT = T.StructType(
     ]
 )
 COMMIT_COLUMNS = [f.name for f in COMMIT.fields]
+#: Metadata of commits that a reader made itself.
+OWN_COMMIT = "delivered"
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:
@@ -58,26 +60,26 @@ class CommitLog:
             out = out.unionByName(p)
         return out
 
-    def positions(self, spark: SparkSession, group: str, topic: str | None) -> DataFrame:
-        """(partition, position) of one group on one topic; (topic, partition, position) for all topics."""
-        pos = latest_positions(self.read(spark)).filter(F.col("group_id") == group)
-        if topic is None:
-            return pos.select("topic", "partition", "position")
-        return pos.filter(F.col("topic") == topic).select("partition", "position")
+    def positions(self, spark: SparkSession, group: str, topic: str) -> DataFrame:
+        """(partition, position) of one group on one topic."""
+        return latest_positions(self.read(spark).filter(
+            (F.col("group_id") == group) & (F.col("topic") == topic))).select("partition", "position")
 
-    def commit_batch(self, consumed: DataFrame, group: str, topic: str | None, run_id: str,
-                     batch_id: int | str) -> None:
-        """Commit, per partition, the offset after the greatest one consumed.
+    def given_positions(self, spark: SparkSession, group: str, topic: str) -> DataFrame:
+        """The positions that others set for a group, without those its own reads committed."""
+        own = F.col("metadata").eqNullSafe(OWN_COMMIT)
+        return latest_positions(self.read(spark).filter(
+            (F.col("group_id") == group) & (F.col("topic") == topic) & ~own)).select("partition", "position")
+
+    def commit(self, spark: SparkSession, positions: dict[int, int], group: str, topic: str, run_id: str,
+               batch_id: int | str) -> None:
+        """Commit the next offset to read of each partition.
 
         `run_id` names the reading query (one per checkpoint), so batch numbers
         of a query started afresh never replace an earlier query's commits.
-        With `topic` None the rows carry their own `topic` column.
         """
-        by = ["partition"] if topic is not None else ["topic", "partition"]
-        ends = consumed.groupBy(*by).agg((F.max("offset") + 1).alias("offset"))
-        topic_col = F.lit(topic).alias("topic") if topic is not None else F.col("topic")
-        rows = ends.select(
-            F.lit(group).alias("group_id"), topic_col, "partition", "offset",
-            F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"),
+        rows = spark.createDataFrame(sorted(positions.items()), "partition int, offset bigint").select(
+            F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition", "offset",
+            F.current_timestamp().alias("committed_at"), F.lit(OWN_COMMIT).alias("metadata"),
         )
-        write_batch(rows, self.log_dir, f"{run_id}-{batch_id}", partition_by=["group_id", "topic"])
+        write_batch(rows.coalesce(1), self.log_dir, f"{run_id}-{batch_id}", partition_by=["group_id", "topic"])

@@ -9,6 +9,7 @@ bucketed rank in `sequence`, so a hot partition is never ranked in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,31 +73,32 @@ def transaction_messages(records: DataFrame, num_partitions: int,
     )
 
 
-def assign_offsets(messages: DataFrame, ends: DataFrame | None, order_by: str = "seq") -> DataFrame:
-    """offset = E(partition) + 0-based rank of the message within its partition."""
+def assign_offsets(messages: DataFrame, ends: Mapping[int, int], order_by: str = "seq") -> DataFrame:
+    """offset = E(partition) + 0-based rank of the message within its partition; E is 0 where `ends` has none."""
     ranked = rank_within(messages, ["partition"], [order_by],
                          F.floor(F.col(order_by) / F.lit(SEQ_BUCKET)).cast("bigint"), "__rank")
-    if ends is not None:
-        ranked = ranked.join(ends, "partition", "left")
-    else:
-        ranked = ranked.withColumn("end_offset", F.lit(None).cast("bigint"))
-    return ranked.withColumn("offset", F.coalesce(F.col("end_offset"), F.lit(0)) + F.col("__rank")).drop(
-        "__rank", "end_offset")
+    end = F.lit(0).cast("bigint")
+    for partition, offset in sorted(ends.items()):
+        end = F.when(F.col("partition") == partition, F.lit(offset).cast("bigint")).otherwise(end)
+    return ranked.withColumn("offset", end + F.col("__rank")).drop("__rank")
 
 
 def publish(spark: SparkSession, messages: DataFrame, topic_path: str, topic: str,
-            timestamp: Column | None = None, order_by: str = "seq") -> DataFrame:
+            timestamp: Column | None = None, order_by: str = "seq", stored: DataFrame | None = None) -> DataFrame:
     """Append `messages` (seq, key, value, partition) to a topic folder.
 
     Offsets continue each partition's end; the message timestamp is the
     publish time (fixed when the call starts) unless `timestamp` gives one.
-    The partition ends are materialised before anything is written, so the
+    A topic kept in several folders passes its messages so far as `stored`;
+    only their partitions and offsets are read.  The partition ends, one number
+    each, are known before anything is written, so the
     returned rows (seq, key, value, partition, offset, timestamp) are exactly
     the appended ones even when recomputed.  `messages` is read twice (to
     count and to number); pass a checkpointed or cheap DataFrame.  Existing
     files are never rewritten.
     """
-    ends = end_offsets(read_topic(spark, topic_path)).checkpoint(eager=True)
+    before = read_topic(spark, topic_path) if stored is None else stored
+    ends = {r["partition"]: r["end_offset"] for r in end_offsets(before.select("partition", "offset")).collect()}
     numbered = assign_offsets(messages, ends, order_by)
     ts = timestamp if timestamp is not None else F.lit(dt.datetime.now(dt.timezone.utc))
     numbered = numbered.withColumn("timestamp", ts)

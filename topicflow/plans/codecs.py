@@ -77,7 +77,7 @@ def decode_visit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_entity_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity and amount of every decodable transaction message, renamed to lower case."""
-    return decodable_transactions(spark, data_dir).select(
+    return decodable_transactions(spark, data_dir, ["Entity", "Amount"]).select(
         "partition", "offset", "timestamp", F.col("Entity").alias("entity"), F.col("Amount").alias("amount"))
 
 
@@ -96,7 +96,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = distinct_messages(visit_topic(spark, data_dir).filter(F.col("value").isNotNull()).select(
         F.lit(VISIT_TOPIC).alias("topic"), "partition", "offset", F.lit("text").alias("kind"),
         thread_line(F.col("partition"), utf8_text("value")).alias("line")))
-    txns = with_entity_amount_line(decodable_transactions(spark, data_dir, keep=("partition", "offset")),
+    txns = with_entity_amount_line(decodable_transactions(spark, data_dir, ["Entity", "Amount"], ("partition", "offset")),
                                    "Entity", "Amount").select(
         F.lit(TXN_TOPIC).alias("topic"), "partition", "offset", F.lit("transaction").alias("kind"), "line")
     return visits.unionByName(txns)

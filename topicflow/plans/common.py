@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,13 @@ def decoded_transactions(spark: SparkSession, data_dir: str, keep=("partition",
     return distinct_messages(dec)
 
 
-def decodable_transactions(spark: SparkSession, data_dir: str, keep=("partition", "offset", "timestamp"),
-                           dedupe: bool = True) -> DataFrame:
-    """Decoded transaction messages whose value reads as a full record.
+def decodable_transactions(spark: SparkSession, data_dir: str, fields: Sequence[str],
+                           keep=("partition", "offset", "timestamp"), dedupe: bool = True) -> DataFrame:
+    """The named fields of decoded transaction messages whose value reads as a full record.
 
-    The dedupe of stored copies runs after decoding, on the kept columns.
+    The dedupe of stored copies runs on the kept columns and those fields only.
     `dedupe=False` skips it for callers whose result cannot change with
     stored copies (a latest-by-key reduction, a set of keys).
     """
-    dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep)).filter(F.col("ok")).drop("ok")
+    dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep)).filter(F.col("ok")).select(*keep, *fields)
     return distinct_messages(dec) if dedupe else dec

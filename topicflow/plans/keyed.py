@@ -80,7 +80,7 @@ def entity_amounts_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = A
 
 def reconcile_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored keyed table against the latest amounts the topic implies, entity by entity."""
-    topic = latest_amounts(decodable_transactions(spark, data_dir, dedupe=False)).select(
+    topic = latest_amounts(decodable_transactions(spark, data_dir, ["Entity", "Amount"], dedupe=False)).select(
         "entity", F.col("amount").alias("topic_amount"), F.lit(True).alias("on_topic"))
     table = load_table(spark, data_dir, "entity_amounts").select(
         "entity", F.col("amount").alias("table_amount"), F.lit(True).alias("in_table"))

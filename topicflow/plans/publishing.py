@@ -55,32 +55,31 @@ def publish_transactions(spark: SparkSession, data_dir: str, topic_path: str | N
     return out.select(*_OUT)
 
 
-def _working_topic(spark: SparkSession, stored: DataFrame, root: str) -> str:
-    """A writable topic folder holding the stored topic's messages."""
-    path = f"{root}/topic"
-    append_messages(stored, path)
-    return path
-
-
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append keyed visit messages to the existing page-visit topic, continuing its offsets."""
+    """Append keyed visit messages to the existing page-visit topic, continuing its offsets.
+
+    The new messages go to a folder of their own that is read together with the stored topic.
+    """
     root = new_run_dir(spark, "publish-keyed")
-    path = _working_topic(spark, visit_topic(spark, data_dir), root)
     msgs = visit_messages(load_table(spark, data_dir, "visit_records"), VISIT_PARTITIONS).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "ip", "reason"), f"{root}/quarantine")
-    out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), path, VISIT_TOPIC)
+    out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"),
+                  f"{root}/appended", VISIT_TOPIC, stored=visit_topic(spark, data_dir))
     return out.select(*_OUT)
 
 
 def publish_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append unkeyed Avro transaction messages to the existing transaction topic."""
+    """Append unkeyed Avro transaction messages to the existing transaction topic.
+
+    The new messages go to a folder of their own that is read together with the stored topic.
+    """
     root = new_run_dir(spark, "publish-unkeyed")
-    path = _working_topic(spark, txn_topic(spark, data_dir), root)
     info = catalog_info(spark, data_dir, TXN_TOPIC)
     msgs = transaction_messages(load_table(spark, data_dir, "txn_records"), info.partitions,
                                 info.avro_fields()).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "null_fields"), f"{root}/quarantine")
-    out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), path, TXN_TOPIC)
+    out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"),
+                  f"{root}/appended", TXN_TOPIC, stored=txn_topic(spark, data_dir))
     return out.select(*_OUT)
 
 

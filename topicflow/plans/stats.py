@@ -55,7 +55,7 @@ def top_keys_per_topic(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
         .groupBy(utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("messages"))
     )
     entities = (
-        decodable_transactions(spark, data_dir, keep=("partition", "offset"))
+        decodable_transactions(spark, data_dir, ["Entity"], ("partition", "offset"))
         .groupBy(F.col("Entity").alias("key")).agg(F.count(F.lit(1)).alias("messages"))
     )
     return _top(visits, VISIT_TOPIC, n).unionByName(_top(entities, TXN_TOPIC, n))
@@ -68,7 +68,7 @@ def approx_hot_entities(spark: SparkSession, data_dir: str, share: float = 0.01)
     combined map-side in every task), so the reported counts carry no error.
     """
     counts = (
-        decodable_transactions(spark, data_dir, keep=("partition", "offset"))
+        decodable_transactions(spark, data_dir, ["Entity"], ("partition", "offset"))
         .groupBy(F.col("Entity").alias("entity")).agg(F.count(F.lit(1)).alias("est_messages"))
         .checkpoint(eager=True)  # counted once; the total and the filter both read it
     )
@@ -91,7 +91,7 @@ def entity_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     (timestamp, partition, offset) order.  The comparison is cut into minute
     buckets so a hot entity is spread over many tasks.
     """
-    msgs = decodable_transactions(spark, data_dir).select(
+    msgs = decodable_transactions(spark, data_dir, ["Entity", "Amount"]).select(
         F.col("Entity").alias("entity"), "Amount", "timestamp", "partition", "offset")
     with_prev = previous_values(msgs, ["entity"], ["timestamp", "partition", "offset"], time_bucket(),
                                 ["Amount"])
@@ -112,7 +112,7 @@ def entity_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = (
         load_table(spark, data_dir, "entity_amounts").select(F.col("entity").alias("key"))
-        .unionByName(decodable_transactions(spark, data_dir, keep=(), dedupe=False)
+        .unionByName(decodable_transactions(spark, data_dir, ["Entity"], (), dedupe=False)
                      .select(F.col("Entity").alias("key")))
         .distinct()
     )
@@ -134,7 +134,7 @@ def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = distinct_messages(visit_topic(spark, data_dir).filter(F.col("key").isNotNull())
                                .select("partition", "offset", "key")).select(
         F.lit(VISIT_TOPIC).alias("topic"), "partition", utf8_text("key").alias("key"))
-    txns = decodable_transactions(spark, data_dir, keep=("partition", "offset")).select(
+    txns = decodable_transactions(spark, data_dir, ["Entity"], ("partition", "offset")).select(
         F.lit(TXN_TOPIC).alias("topic"), "partition", F.col("Entity").alias("key"))
     counts = (
         visits.unionByName(txns).groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("n"))
@@ -160,7 +160,7 @@ def entity_amount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     amount.  Rewrites of the same amount are left out.  The comparison runs
     per (entity, minute) bucket so a hot entity is spread over many tasks.
     """
-    msgs = decodable_transactions(spark, data_dir).select(
+    msgs = decodable_transactions(spark, data_dir, ["Entity", "Amount"]).select(
         F.col("Entity").alias("entity"), "Amount", "timestamp", "partition", "offset")
     with_prev = previous_values(msgs, ["entity"], ["timestamp", "partition", "offset"], time_bucket(),
                                 ["Amount"])

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
 from topicflow.functions.text import parse_delimited, utf8_text
-from topicflow.operators.groups import CommitLog
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.catalog import TopicInfo
 from topicflow.sources.tables import path_exists
-from topicflow.streaming.delivery import once_per_message
+from topicflow.streaming.delivery import Reader, once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
@@ -26,30 +25,28 @@ def utc_day(ts: Column) -> Column:
 
 
 def _archive(spark: SparkSession, topic_path: str, topic: str, table: str, quarantine: str, checkpoint: str,
-             trigger: str, run_for: float | None,
+             trigger: str, run_for: float | None, max_files_per_trigger: int | None,
              typed: Callable[[DataFrame], DataFrame], good_cols: list[Column], bad_cols: list[Column]) -> None:
     """Stream a topic into a day-partitioned table; misfits go to quarantine.
 
-    Each stored message is written once, even across restarts: the query keeps
-    its read positions beside its checkpoint (see `delivery`), and every
-    micro-batch overwrites only its own batch folders.
+    Each stored message is written once, even across restarts (see
+    `delivery`), and every micro-batch overwrites only its own batch folders.
     """
     run = run_id_for(checkpoint)
-    log = CommitLog(f"{checkpoint.rstrip('/')}/positions-log")
-    stream = topic_stream(spark, topic_path, checkpoint)
+    reader = Reader(spark, topic_path, topic, checkpoint)
 
     def write(fresh: DataFrame, batch: str) -> None:
         with persisted(typed(fresh)) as b:
             write_batch(b.filter(~F.col("ok")).select(*bad_cols), quarantine, batch)
             write_batch(b.filter(F.col("ok")).select(*good_cols), table, batch, partition_by=["day"])
 
-    run_stream(stream, once_per_message(log, "archive", topic, run, write), checkpoint, trigger=trigger,
-               run_for=run_for)
+    run_stream(topic_stream(spark, reader, max_files_per_trigger), once_per_message(reader, run, write), checkpoint,
+               trigger=trigger, run_for=run_for)
 
 
 def archive_transactions(spark: SparkSession, topic_path: str, info: TopicInfo, table: str,
                          quarantine: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
-                         run_for: float | None = None) -> None:
+                         run_for: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Every decodable transaction message once, typed, in a table partitioned by day."""
     fields = info.avro_fields()
 
@@ -60,7 +57,8 @@ def archive_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
     good = [F.col("partition"), F.col("offset"), F.col("timestamp"), utc_day(F.col("timestamp")).alias("day")]
     good += [F.col(n) for n, _ in fields]
     bad = [F.col("partition"), F.col("offset"), F.col("value"), F.col("reason")]
-    _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for, typed, good, bad)
+    _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for,
+             max_files_per_trigger, typed, good, bad)
 
 
 def parse_visits(messages: DataFrame, layout: str) -> DataFrame:
@@ -72,7 +70,7 @@ def parse_visits(messages: DataFrame, layout: str) -> DataFrame:
 
 def archive_visits_by_day(spark: SparkSession, topic_path: str, info: TopicInfo, table: str,
                           quarantine: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
-                          run_for: float | None = None) -> None:
+                          run_for: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Every page-visit message once, typed by the layout, in a table partitioned by day.
 
     Lines that miss the layout (wrong field count, bad number, null or empty
@@ -84,7 +82,7 @@ def archive_visits_by_day(spark: SparkSession, topic_path: str, info: TopicInfo,
     good += [F.col(c) for c in cols]
     bad = [F.col("partition"), F.col("offset"), F.col("timestamp"), F.col("value")]
     _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for,
-             lambda fresh: parse_visits(fresh, layout), good, bad)
+             max_files_per_trigger, lambda fresh: parse_visits(fresh, layout), good, bad)
 
 
 def read_archive(spark: SparkSession, table: str, schema: str) -> DataFrame:

@@ -1,58 +1,124 @@
-"""Deliver each stored message once per reader, using the reader's committed positions.
-
-A reader's committed position per partition (the next offset it reads) is
-all the state it needs to skip what it has already seen: offsets only rise
-with arrival, so a stored copy of a delivered message sits below the
-position.  Each micro-batch keeps the rows at or after the position, makes
-the batch distinct, is processed, and then commits the new positions.  The
-state is one row per partition instead of one entry per message ever read,
-and a replayed micro-batch finds the same or later positions, so it delivers
-nothing twice.
+"""Deliver each stored message once per reader, in whatever order its files appear.
+
+A reader is placed once, when it first starts: at its group's committed
+positions, at the topic's end, or at the beginning.  From then on the
+checkpoint decides which files are new, and no offset is taken as a sign that a
+message was read: files with lower offsets may become visible after files with
+higher ones.  Stored copies of a message that arrive in a later micro-batch are
+recognised by (topic, partition, offset) in a slim table of delivered messages,
+cut into offset buckets; a micro-batch reads only the buckets it touches.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.messages import distinct_messages
+from topicflow.operators.sequence import OFFSET_BUCKET
+from topicflow.operators.sinks import write_batch
+from topicflow.sources.tables import path_exists, read_text_file, write_text_file
+from topicflow.sources.topics import end_offsets, read_topic
+
+_KEYS = ["topic", "partition", "offset"]
+_DELIVERED = "topic string, partition int, offset bigint, bucket bigint, batch string"
+
+
+def _by_partition(rows: DataFrame, column: str) -> dict[int, int]:
+    """One number per topic partition."""
+    return {r["partition"]: r[column] for r in rows.collect()}
+
+
+def at_or_after(starts: dict[int, int]) -> Column:
+    """Messages from the start offset of their partition on; literals, so that Parquet can skip row groups."""
+    if not starts:
+        return F.lit(True)
+    placed = [(F.col("partition") == p) & (F.col("offset") >= o) for p, o in sorted(starts.items())]
+    return reduce(or_, placed, ~F.col("partition").isin(sorted(starts)))
 
 
-def unread(batch: DataFrame, commits: CommitLog, reader: str, topic: str | None,
-           starts: DataFrame | None = None) -> DataFrame:
-    """Rows of `batch` at or after `reader`'s committed positions, each message once.
+class Reader:
+    """One reader's start in a topic and the messages it was given.
 
-    `starts` (partition, end_offset) gives the position of partitions without a
-    commit (a reader that starts at the latest offsets); without it they start
-    at the earliest.  With `topic` None the batch mixes topics and positions
-    are matched on (topic, partition).
+    A group's reader keeps its table beside the commit log, so a new checkpoint
+    goes on where the group stopped; when someone else commits other positions
+    for the group, its reader starts afresh from those.  A reader without a
+    group keeps everything under its checkpoint.
     """
-    positions = commits.positions(batch.sparkSession, reader, topic)
-    if starts is not None:
-        positions = positions.join(starts, "partition", "full").select(
-            "partition", F.coalesce("position", "end_offset").alias("position"))
-    on = ["partition"] if topic is not None else ["topic", "partition"]
-    fresh = (
-        batch.join(positions, on, "left")
-        .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-        .drop("position")
-    )
-    return distinct_messages(fresh)
-
-
-def once_per_message(commits: CommitLog, reader: str, topic: str | None, run: str,
-                     process: Callable[[DataFrame, str], None],
-                     starts: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
-    """A micro-batch function that hands `process` only unread messages, then commits them."""
+
+    def __init__(self, spark: SparkSession, topic_path: str | None, topic: str | None, checkpoint: str,
+                 start: str = "earliest", commits: CommitLog | None = None, group: str | None = None):
+        if start not in ("earliest", "latest"):
+            raise ValueError("start must be 'earliest' or 'latest'")
+        self.topic_path, self.topic, self.commits, self.group = topic_path, topic, commits, group
+        given: dict[int, int] = {}
+        self.folder = f"{checkpoint.rstrip('/')}/reader"
+        if group is not None:
+            given = _by_partition(commits.given_positions(spark, group, topic), "position")
+            name = json.dumps([group, topic, sorted(given.items())])
+            self.folder = f"{commits.log_dir.rstrip('/')}-readers/{hashlib.sha1(name.encode()).hexdigest()[:16]}"
+        marker = f"{self.folder}/start.json"
+        if not path_exists(spark, marker):
+            ends = _by_partition(end_offsets(read_topic(spark, topic_path)), "end_offset") if start == "latest" else {}
+            write_text_file(spark, marker, json.dumps({**ends, **given}))
+        self.starts = {int(p): o for p, o in json.loads(read_text_file(spark, marker)).items()}
+        committed = {} if group is None else _by_partition(commits.positions(spark, group, topic), "position")
+        self.positions = {**self.starts, **committed}
+
+    def _delivered(self, spark: SparkSession, low: int, high: int) -> DataFrame | None:
+        """Delivered messages in the buckets of the offsets `low` to `high`."""
+        path = f"{self.folder}/delivered"
+        if not path_exists(spark, path):
+            return None
+        return spark.read.schema(_DELIVERED).parquet(path).filter(
+            F.col("bucket").between(low // OFFSET_BUCKET, high // OFFSET_BUCKET))
+
+    def unread(self, batch: DataFrame, name: str) -> DataFrame:
+        """Each message of micro-batch `name` once, without those of other micro-batches."""
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        seen = None if low is None else self._delivered(batch.sparkSession, low, high)
+        fresh = distinct_messages(batch)
+        return fresh if seen is None else fresh.join(seen.filter(F.col("batch") != name), _KEYS, "left_anti")
+
+    def record(self, fresh: DataFrame, name: str, run_id: str, batch_id: int) -> None:
+        """Note the messages as delivered and, for a group, commit how far it has read without a hole."""
+        spark = fresh.sparkSession
+        bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint").alias("bucket")
+        # a bucket holds a bounded number of offsets per partition
+        write_batch(fresh.select(*_KEYS, bucket).repartition("bucket"), f"{self.folder}/delivered", name,
+                    partition_by=["bucket"])
+        if self.group is None:
+            return
+        ends = _by_partition(end_offsets(fresh), "end_offset")
+        ends = {p: max(end, self.positions.get(p, 0)) for p, end in ends.items()}
+        if not ends:
+            return
+        ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= self.positions.get(p, 0))
+                             & (F.col("offset") < end) for p, end in sorted(ends.items())])
+        seen = self._delivered(spark, min(self.positions.get(p, 0) for p in ends), max(ends.values()))
+        waiting = read_topic(spark, self.topic_path).select(*_KEYS).filter(ahead).join(seen, _KEYS, "left_anti")
+        holes = _by_partition(waiting.groupBy("partition").agg(F.min("offset").alias("first")), "first")
+        self.positions.update({p: holes.get(p, end) for p, end in ends.items()})
+        self.commits.commit(spark, {p: self.positions[p] for p in ends}, self.group, self.topic, run_id, batch_id)
+
+
+def once_per_message(reader: Reader, run: str,
+                     process: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that hands `process` only unread messages, then records them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unread(batch, commits, reader, topic, starts).persist()
+        name = f"{run}-{batch_id}"
+        fresh = reader.unread(batch, name).persist()
         try:
-            process(fresh, f"{run}-{batch_id}")
-            commits.commit_batch(fresh, reader, topic, run, batch_id)
+            process(fresh, name)
+            reader.record(fresh, name, run, batch_id)
         finally:
             fresh.unpersist()
 

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.tables import path_exists
-from topicflow.streaming.delivery import once_per_message
+from topicflow.streaming.delivery import Reader, once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, await_streams, run_id_for, start_stream
-from topicflow.streaming.source import start_positions, topic_stream
+from topicflow.streaming.source import topic_stream
 
 
 def group_checkpoint(root: str, group: str, topic: str) -> str:
@@ -21,36 +21,31 @@ def group_checkpoint(root: str, group: str, topic: str) -> str:
 
 def start_group_read(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
                      out: str, checkpoint_root: str, start: str = "earliest",
-                     trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                     trigger: str = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start one group's incremental read (see `consume_group`) without waiting for it."""
     ckpt = group_checkpoint(checkpoint_root, group, topic)
-    # each micro-batch filters by the group's live positions; `start` only
-    # places partitions the group never committed
-    stream = topic_stream(spark, topic_path, ckpt)
-    starts = start_positions(spark, topic_path, ckpt) if start == "latest" else None
+    reader = Reader(spark, topic_path, topic, ckpt, start, commits, group)
 
     def deliver(fresh: DataFrame, batch: str) -> None:
         write_batch(fresh.select(F.lit(group).alias("group_id"), "partition", "offset", "key", "value",
                                  "timestamp"),
                     out, batch, partition_by=["group_id"])
 
-    return start_stream(stream, once_per_message(commits, group, topic, run_id_for(ckpt), deliver, starts),
-                        ckpt, trigger=trigger)
+    return start_stream(topic_stream(spark, reader, max_files_per_trigger),
+                        once_per_message(reader, run_id_for(ckpt), deliver), ckpt, trigger=trigger)
 
 
 def consume_group(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
                   out: str, checkpoint_root: str, start: str = "earliest", trigger: str = AVAILABLE_NOW,
-                  run_for: float | None = None) -> None:
+                  run_for: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Read what `group` has not read yet and write it to `out`; commit the new positions.
 
     Partitions without a commit start at `start`.  Each stored message is
-    delivered once per group: every micro-batch skips offsets below the
-    group's committed positions and commits new ones, so a new checkpoint
-    also picks up where the group stopped.  Groups are
+    delivered once per group, with a new checkpoint too.  Groups are
     independent: each has its own checkpoint and commit rows.
     """
     await_streams([start_group_read(spark, topic_path, topic, commits, group, out, checkpoint_root, start,
-                                    trigger)], run_for)
+                                    trigger, max_files_per_trigger)], run_for)
 
 
 def read_delivered(spark: SparkSession, out: str) -> DataFrame:

@@ -13,6 +13,7 @@ from topicflow.operators.keyed_table import current_generation, replace_table, t
 from topicflow.operators.sinks import write_batch
 from topicflow.schemas import ENTITY_AMOUNT
 from topicflow.sources.catalog import TopicInfo
+from topicflow.streaming.delivery import Reader, once_per_message
 from topicflow.streaming.runner import DEFAULT_TRIGGER, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
@@ -76,18 +77,17 @@ def ingest_transactions(
     gen = current_generation(spark, table)
     ckpt = f"{checkpoint.rstrip('/')}/gen={gen}"
     run = run_id_for(ckpt)
-    stream = topic_stream(spark, topic_path, ckpt, start=start, commits=commits, group=group,
-                          topic=info.topic, max_files_per_trigger=max_files_per_trigger)
-    decoded = decode_avro(stream, fields=fields, keep=["partition", "offset", "timestamp"],
-                          with_reason=True, keep_value=True)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as b:
-            write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
-                        quarantine, f"{run}-{batch_id}")
+    reader = Reader(spark, topic_path, info.topic, ckpt, start, commits, group)
+
+    def upsert(messages: DataFrame, batch: str) -> None:
+        decoded = decode_avro(messages, fields=fields, keep=["partition", "offset", "timestamp"],
+                              with_reason=True, keep_value=True)
+        with persisted(decoded) as b:
+            write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"), quarantine, batch)
             upsert_table(entity_amounts(b.filter(F.col("ok"))), table, ["entity"], message_version(),
-                         batch_id=f"{run}-{batch_id}", values=["amount"])
-            if commits is not None and group is not None:
-                commits.commit_batch(b, group, info.topic, run, batch_id)
+                         batch_id=batch, values=["amount"])
 
-    run_stream(decoded, upsert, ckpt, trigger=trigger, run_for=run_for, name=None)
+    # copies of a message cannot change the table, so only a group keeps track of what it was given
+    handle = (once_per_message(reader, run, upsert) if group is not None
+              else lambda batch, batch_id: upsert(batch, f"{run}-{batch_id}"))
+    run_stream(topic_stream(spark, reader, max_files_per_trigger), handle, ckpt, trigger=trigger, run_for=run_for)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.operators.groups import CommitLog
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.tables import path_exists
-from topicflow.streaming.delivery import once_per_message
+from topicflow.sources.topics import read_topic
+from topicflow.streaming.delivery import Reader, once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, run_id_for, run_stream
-from topicflow.streaming.source import topic_stream
 
 _MINUTE_MICROS = 60_000_000
 KEYS = ["topic", "partition", "minute"]
@@ -24,23 +23,23 @@ def minute_of(ts: Column) -> Column:
 
 
 def message_rate_per_minute(spark: SparkSession, topic_paths: list[str], table: str, checkpoint: str,
-                            trigger: str = AVAILABLE_NOW, run_for: float | None = None) -> None:
+                            trigger: str = AVAILABLE_NOW, run_for: float | None = None,
+                            max_files_per_trigger: int | None = None) -> None:
     """Count messages and value bytes per (topic, partition, minute), as a stream.
 
     One checkpointed query reads all the topics.  Each (topic, partition,
-    offset) counts once whatever micro-batch it arrives in: the query keeps
-    its read positions beside its checkpoint (see `delivery`).  Every
-    micro-batch writes its partial counts to its own batch folder, and
+    offset) counts once whatever micro-batch it arrives in (see `delivery`).
+    Every micro-batch writes its partial counts to its own batch folder, and
     `read_rates` adds them up, so no watermark is needed and a late message
     still counts in its own minute; a restart continues the counts and a
     replayed micro-batch replaces its own folder.
     """
     root = checkpoint.rstrip("/")
-    streams = [topic_stream(spark, p, f"{root}/source-{i}") for i, p in enumerate(topic_paths)]
+    streams = [read_topic(spark, p, streaming=True, max_files_per_trigger=max_files_per_trigger) for p in topic_paths]
     stream = streams[0]
     for s in streams[1:]:
         stream = stream.unionByName(s)
-    log = CommitLog(f"{root}/positions-log")
+    reader = Reader(spark, None, None, f"{root}/query")
 
     def count(fresh: DataFrame, batch: str) -> None:
         partial = fresh.groupBy("topic", "partition", minute_of(F.col("timestamp")).alias("minute")).agg(
@@ -48,8 +47,8 @@ def message_rate_per_minute(spark: SparkSession, topic_paths: list[str], table:
             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
         write_batch(partial, table, batch)
 
-    run_stream(stream, once_per_message(log, "message-rates", None, run_id_for(f"{root}/query"), count),
-               f"{root}/query", trigger=trigger, run_for=run_for)
+    run_stream(stream, once_per_message(reader, run_id_for(f"{root}/query"), count), f"{root}/query",
+               trigger=trigger, run_for=run_for)
 
 
 def read_rates(spark: SparkSession, table: str) -> DataFrame:

@@ -11,37 +11,31 @@ from topicflow.operators.groups import CommitLog
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.catalog import TopicInfo
 from topicflow.sources.tables import path_exists
-from topicflow.streaming.delivery import once_per_message
-from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run_stream
-from topicflow.streaming.source import start_positions, topic_stream
+from topicflow.streaming.delivery import Reader, once_per_message
+from topicflow.streaming.runner import AVAILABLE_NOW, run_id_for, run_stream
+from topicflow.streaming.source import topic_stream
 
 
 def _write_lines(b: DataFrame, out: str, batch: str) -> None:
     """Lines go to a text folder; (partition, offset, line) to a Parquet index beside it."""
-    with persisted(b) as lines:
-        write_batch(lines.select("line"), f"{out}/lines", batch, fmt="text")
-        write_batch(lines.select("partition", "offset", "line"), f"{out}/index", batch)
+    write_batch(b.select("line"), f"{out}/lines", batch, fmt="text")
+    write_batch(b.select("partition", "offset", "line"), f"{out}/index", batch)
 
 
 def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo, out: str,
                          checkpoint: str, quarantine: str, trigger: str = AVAILABLE_NOW,
                          run_for: float | None = None, start: str = "earliest",
-                         commits: CommitLog | None = None, group: str | None = None) -> None:
+                         commits: CommitLog | None = None, group: str | None = None,
+                         max_files_per_trigger: int | None = None) -> None:
     """Report `Entity = <e>, Amount = <a>` for every valid transaction message.
 
-    Without a group the query reads from `start` and keeps its own positions
-    beside its checkpoint; with a group it resumes from the group's commits
+    Without a group the query reads from `start`; with a group it resumes from the group's commits
     and commits as it goes.  Each stored message is reported once even when
     the topic holds copies.
     """
     fields = info.avro_fields()
     run = run_id_for(checkpoint)
-    log = commits if group is not None else CommitLog(f"{checkpoint.rstrip('/')}/positions-log")
-    reader = group if group is not None else "monitor"
-    # each micro-batch filters by the reader's live positions; `start` only
-    # places partitions the reader never committed
-    stream = topic_stream(spark, topic_path, checkpoint)
-    starts = start_positions(spark, topic_path, checkpoint) if start == "latest" else None
+    reader = Reader(spark, topic_path, info.topic, checkpoint, start, commits, group)
 
     def report(fresh: DataFrame, batch: str) -> None:
         dec = decode_avro(fresh, fields=fields, keep=["partition", "offset"], with_reason=True,
@@ -55,27 +49,28 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
         finally:
             dec.unpersist()
 
-    run_stream(stream, once_per_message(log, reader, info.topic, run, report, starts), checkpoint,
+    run_stream(topic_stream(spark, reader, max_files_per_trigger), once_per_message(reader, run, report), checkpoint,
                trigger=trigger, run_for=run_for)
 
 
 def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
                       out: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
-                      run_for: float | None = None) -> None:
+                      run_for: float | None = None, start: str = "earliest",
+                      max_files_per_trigger: int | None = None) -> None:
     """Report a group's unread text messages as `Thread <partition>: <text>` lines.
 
     Resumes from the group's committed positions, commits the new positions
     after each micro-batch, and a rerun with nothing new reports nothing.
     """
-    stream = topic_stream(spark, topic_path, checkpoint)
+    reader = Reader(spark, topic_path, topic, checkpoint, start, commits, group)
 
     def report(fresh: DataFrame, batch: str) -> None:
         lines = fresh.filter(F.col("value").isNotNull()).select(
             "partition", "offset", thread_line(F.col("partition"), utf8_text("value")).alias("line"))
         _write_lines(lines, out, batch)
 
-    run_stream(stream, once_per_message(commits, group, topic, run_id_for(checkpoint), report), checkpoint,
-               trigger=trigger, run_for=run_for)
+    run_stream(topic_stream(spark, reader, max_files_per_trigger),
+               once_per_message(reader, run_id_for(checkpoint), report), checkpoint, trigger=trigger, run_for=run_for)
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:

@@ -58,10 +58,9 @@ def await_streams(queries: list[StreamingQuery], run_for: float | None = None) -
             raise RuntimeError(f"streaming query failed: {err}")
 
 
-def _stop_between_batches(query: StreamingQuery, patience: float = 120.0) -> None:
-    """Stop a query once its running micro-batch (if any) has finished, waiting at most `patience` s."""
-    give_up = time.monotonic() + patience
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < give_up:
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Stop a query once its running micro-batch (if any) has finished, however long that takes."""
+    while query.isActive and query.status.get("isTriggerActive"):
         time.sleep(0.1)
     if query.isActive:
         query.stop()

@@ -1,43 +1,14 @@
-"""Streaming reads of a topic, optionally resumed from a consumer group's commits."""
+"""Streaming reads of a topic from where its reader was placed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topicflow.operators.groups import CommitLog
-from topicflow.sources.tables import path_exists
-from topicflow.sources.topics import ENVELOPE_COLUMNS, end_offsets, read_topic
+from topicflow.sources.topics import read_topic
+from topicflow.streaming.delivery import Reader, at_or_after
 
 
-def start_positions(spark: SparkSession, topic_path: str, checkpoint: str) -> DataFrame:
-    """Per partition, the end offset when the reader first started (recorded once beside its checkpoint)."""
-    marker = f"{checkpoint.rstrip('/')}/start"
-    if not path_exists(spark, marker):
-        end_offsets(read_topic(spark, topic_path)).write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(marker)
-
-
-def topic_stream(spark: SparkSession, topic_path: str, checkpoint: str, start: str = "earliest",
-                 commits: CommitLog | None = None, group: str | None = None, topic: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming envelope read of one topic.
-
-    With a commit log and group, each partition starts at the group's committed
-    position (partitions without a commit start at the earliest offset).  The
-    positions are snapshotted once beside the checkpoint, so a restart of the
-    same query keeps them and the checkpoint alone decides what is new.
-    """
-    stream = read_topic(spark, topic_path, start=start, streaming=True, checkpoint=checkpoint,
-                        max_files_per_trigger=max_files_per_trigger)
-    if commits is None or group is None:
-        return stream
-    marker = f"{checkpoint.rstrip('/')}/positions"
-    if not path_exists(spark, marker):
-        commits.positions(spark, group, topic).write.mode("overwrite").parquet(marker)
-    positions = spark.read.parquet(marker)
-    return (
-        stream.join(positions, "partition", "left")
-        .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-        .select(*ENVELOPE_COLUMNS)
-    )
+def topic_stream(spark: SparkSession, reader: Reader, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming envelope read of the reader's topic, from its start offsets on."""
+    stream = read_topic(spark, reader.topic_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return stream.filter(at_or_after(reader.starts))
