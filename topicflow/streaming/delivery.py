@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.messages import distinct_messages
 from topicflow.operators.sequence import OFFSET_BUCKET
-from topicflow.operators.sinks import write_batch
 from topicflow.sources.tables import path_exists, read_text_file, write_text_file
 from topicflow.sources.topics import end_offsets, read_topic
 
@@ -71,6 +70,7 @@ class Reader:
         self.starts = {int(p): o for p, o in json.loads(read_text_file(spark, marker)).items()}
         committed = {} if group is None else _by_partition(commits.positions(spark, group, topic), "position")
         self.positions = {**self.starts, **committed}
+        self.ends = dict(self.positions)
 
     def _delivered(self, spark: SparkSession, low: int, high: int) -> DataFrame | None:
         """Delivered messages in the buckets of the offsets `low` to `high`."""
@@ -89,17 +89,19 @@ class Reader:
 
     def record(self, fresh: DataFrame, name: str, run_id: str, batch_id: int) -> None:
         """Note the messages as delivered and, for a group, commit how far it has read without a hole."""
+        if fresh.isEmpty():
+            return
         spark = fresh.sparkSession
         bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint").alias("bucket")
-        # a bucket holds a bounded number of offsets per partition
-        write_batch(fresh.select(*_KEYS, bucket).repartition("bucket"), f"{self.folder}/delivered", name,
-                    partition_by=["bucket"])
+        # A bucket holds a bounded number of offsets per partition.  The write goes to the batch's own folder:
+        # one to the whole table would drop the cached `fresh`, which was compared with that table.
+        (fresh.select(*_KEYS, bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.folder}/delivered/batch={name}"))
         if self.group is None:
             return
         ends = _by_partition(end_offsets(fresh), "end_offset")
-        ends = {p: max(end, self.positions.get(p, 0)) for p, end in ends.items()}
-        if not ends:
-            return
+        ends = {p: max(end, self.ends.get(p, 0)) for p, end in ends.items()}
+        self.ends.update(ends)
         ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= self.positions.get(p, 0))
                              & (F.col("offset") < end) for p, end in sorted(ends.items())])
         seen = self._delivered(spark, min(self.positions.get(p, 0) for p in ends), max(ends.values()))
