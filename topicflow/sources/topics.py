@@ -1,7 +1,6 @@
 """Topic folders: a topic stored as Parquet files of envelope rows.
 
-A topic is read with Spark's Kafka source where that connector is installed;
-otherwise it is a folder (or a single Parquet file) of envelope rows
+A topic is a folder (or a single Parquet file) of envelope rows
 `key, value, topic, partition, offset, timestamp`.  Publishing appends new
 files, so a streaming reader picks up exactly the new messages.
 """
