@@ -56,8 +56,9 @@ def java_double(x: float) -> str:
     if x == 0:
         return "-0.0" if math.copysign(1, x) < 0 else "0.0"
     sign = "-" if x < 0 else ""
-    mant, exp = f"{abs(x):.17e}".split("e")
     r = repr(abs(x))
+    if len(r.split("e")[0].replace(".", "").strip("0")) == 1:  # two digits are printed, so the nearest two
+        r = f"{abs(x):.1e}"
     if "e" in r:
         m, e = r.split("e")
         digits, e10 = m.replace(".", ""), int(e) + (len(m.split(".")[0]) - 1)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_batch, encode_batch
 from topicflow.functions.routing import route_by_key_suffix
-from topicflow.functions.text import utf8_text, with_java_double_text
+from topicflow.functions.numbers import java_double_text
+from topicflow.functions.text import utf8_text
 from topicflow.schemas import TRANSACTION_FIELDS, UnsupportedSchema, avro_record_fields
 
 from plain_codec import java_double, read
@@ -121,14 +122,16 @@ def test_utf8_replacement(spark):
 def test_java_double_text(spark):
     rng = random.Random(7)
     vals = [6.023, 5.0, 1e7, 1e-4, -0.5, 0.001, 0.00099, 9999999.0, 12345678.9, float("nan"), -0.0, 0.0,
-            2.82879384806159e17, 1.0e23, 2e23, 0.1 + 0.2, 1.7976931348623157e308, float("inf")]
+            2.82879384806159e17, 1.0e23, 2e23, 0.1 + 0.2, 1.7976931348623157e308, float("inf"),
+            4.9e-324, 1e-323, 8e-323, -1.58e-322, 2.65249474e-315, 9.892985009487028e17, 2.4996964836998023e25]
     for _ in range(3000):
         vals.append(struct.unpack("<d", rng.getrandbits(64).to_bytes(8, "little"))[0])
         vals.append(round(rng.uniform(-1e9, 1e9), rng.randint(0, 6)))
     df = spark.createDataFrame([(v,) for v in vals], "d double")
-    rows = with_java_double_text(df, "d", "s").collect()
+    rows = df.select("d", java_double_text(F.col("d")).alias("s")).collect()
     bad = [(r.d, r.s, java_double(r.d)) for r in rows if r.s != java_double(r.d)]
     assert not bad, bad[:5]
+    assert {r.s for r in rows} >= {"4.9E-324", "9.9E-324", "2.0E23", "9.892985009487028E17", "-0.0"}
     assert java_double(1e-4) == "1.0E-4" and java_double(5.0) == "5.0" and math.isnan(float("nan"))
 
 

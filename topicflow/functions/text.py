@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topicflow.functions.numbers import java_double_text
 from topicflow.schemas import text_layout_fields
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -55,94 +56,11 @@ def parse_delimited(text: Column, layout: str, prefix: str = "") -> tuple[Column
     return fits, out
 
 
-_MAX_DIGITS = 17  # a double never needs more significant digits than this
-
-
-def with_java_double_text(df: DataFrame, src: str, out: str) -> DataFrame:
-    """Add `out`: the double `src` printed as Java does, with the shortest exact digits.
-
-    Plain notation with at least one decimal when 1e-3 <= |x| < 1e7 (`5.0`,
-    `6.023`), otherwise `d.dddE<exp>` (`1.0E7`, `1.0E-4`); `NaN`, `Infinity`.
-    Spark's own cast already gives this form, except that it sometimes prints
-    more digits than needed (16 or more in all).  Only those texts are
-    repaired: the shortest rounding that parses back to the same double is
-    kept.  Candidates are tried from n-1
-    digits downwards and the search stops at the first that fails (a shorter
-    rounding cannot read back when a longer one does not), so a
-    full-precision value costs one check.  The repair is split into named
-    steps, each guarded by the length test, so the plan stays small, stays in
-    generated code, and the common path costs one cast.
-    """
-    x = F.col(src)
-    t = {k: f"__jd_{k}" for k in ("s", "fix", "digits", "sci", "n", "shift", "dec", "k0", "short", "g", "e")}
-    c = {k: F.col(v) for k, v in t.items()}
-    step = df.withColumn(t["s"], x.cast("string"))
-    step = step.withColumn(t["fix"], (F.length(c["s"]) >= 17) & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    mant = F.regexp_extract(c["s"], r"^-?([0-9.]+)", 1)
-    exp_part = F.regexp_extract(c["s"], r"E(-?[0-9]+)$", 1)
-    int_part = F.substring_index(mant, ".", 1)
-    all_digits = F.concat(int_part, F.substring_index(mant, ".", -1))
-    lead = F.length(all_digits) - F.length(F.ltrim(all_digits, F.lit("0")))
-    sci = F.when(exp_part != "", exp_part.cast("int")).otherwise(F.length(int_part) - 1 - lead)
-    step = step.select(
-        "*",
-        F.when(c["fix"], F.rtrim(F.ltrim(all_digits, F.lit("0")), F.lit("0"))).alias(t["digits"]),
-        F.when(c["fix"], sci).alias(t["sci"]),
-    )
-    step = step.select(
-        "*",
-        F.length(c["digits"]).alias(t["n"]),
-        (c["sci"] - F.length(c["digits"]) + F.lit(1)).alias(t["shift"]),
-        c["digits"].cast("decimal(38,0)").alias(t["dec"]),
-    )
-
-    def rounded(k: Column) -> Column:
-        # digits rounded half-up to k significant digits, as an integer q;
-        # the candidate value is q * 10^(shift + n - k)
-        p = F.concat(F.lit("1"), F.repeat(F.lit("0"), c["n"] - k)).cast("decimal(38,0)")
-        return F.floor((c["dec"] + F.floor(p / F.lit(2))) / p)
-
-    def reads_back(k: Column) -> Column:
-        text = F.concat(rounded(k).cast("string"), F.lit("E"), (c["shift"] + c["n"] - k).cast("string"))
-        return (k >= 1) & (text.try_cast("double") == F.abs(x))
-
-    # shortest k: walk down from n-1 while the rounding still reads back
-    shortest = F.when(~reads_back(c["n"] - 1), F.lit(None).cast("int"))
-    for d in range(2, _MAX_DIGITS + 2):
-        shortest = shortest.when(~reads_back(c["n"] - d), c["n"] - d + 1)
-    step = step.withColumn(t["k0"], F.when(c["fix"] & (c["n"] >= 16), shortest))
-    step = step.withColumn(t["short"], F.when(c["k0"].isNotNull(), rounded(c["k0"]).cast("string")))
-    step = step.select(
-        "*",
-        F.rtrim(c["short"], F.lit("0")).alias(t["g"]),
-        (c["shift"] + c["n"] - c["k0"] + F.length(c["short"]) - 1).alias(t["e"]),
-    )
-    g, e = c["g"], c["e"]
-    frac_tail = F.substring(g, e + 2, 1000)
-    plain = F.when(
-        e >= 0,
-        F.concat(F.rpad(F.substring(g, 1, e + 1), e + 1, "0"), F.lit("."),
-                 F.when(frac_tail == "", F.lit("0")).otherwise(frac_tail)),
-    ).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), g))
-    tail = F.substring(g, 2, 1000)
-    scientific = F.concat(F.substring(g, 1, 1), F.lit("."), F.when(tail == "", F.lit("0")).otherwise(tail),
-                          F.lit("E"), e.cast("string"))
-    sign = F.when(c["s"].startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    fixed = F.concat(sign, F.when((e >= -3) & (e <= 6), plain).otherwise(scientific))
-    step = step.withColumn(out, F.when(c["k0"].isNotNull(), fixed).otherwise(c["s"]))
-    return step.drop(*t.values())
-
-
 def thread_line(partition: Column, text: Column) -> Column:
     """`Thread <n>: <text>`, the consumer-thread report form, tagged by partition."""
     return F.concat(F.lit("Thread "), partition.cast("string"), F.lit(": "), text)
 
 
-def with_entity_amount_line(df: DataFrame, entity: str, amount: str, out: str = "line") -> DataFrame:
-    """Add `out` = `Entity = <e>, Amount = <a>`, the amount printed as Java prints a double."""
-    tmp = "__amount_text"
-    return (
-        with_java_double_text(df, amount, tmp)
-        .withColumn(out, F.concat(F.lit("Entity = "), F.col(entity), F.lit(", Amount = "), F.col(tmp)))
-        .drop(tmp)
-    )
+def entity_amount_line(entity: Column, amount: Column) -> Column:
+    """`Entity = <e>, Amount = <a>`, the amount printed as Java prints a double."""
+    return F.concat(F.lit("Entity = "), entity, F.lit(", Amount = "), java_double_text(amount))

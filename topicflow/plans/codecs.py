@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions import avro
 from topicflow.functions.routing import route_by_key_suffix as route
-from topicflow.functions.text import thread_line, utf8_text, with_entity_amount_line
+from topicflow.functions.text import entity_amount_line, thread_line, utf8_text
 from topicflow.operators.latest import latest_by_key as latest
 from topicflow.operators.messages import distinct_messages
 from topicflow.operators.sinks import write_folder
@@ -96,9 +96,9 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = distinct_messages(visit_topic(spark, data_dir).filter(F.col("value").isNotNull()).select(
         F.lit(VISIT_TOPIC).alias("topic"), "partition", "offset", F.lit("text").alias("kind"),
         thread_line(F.col("partition"), utf8_text("value")).alias("line")))
-    txns = with_entity_amount_line(decodable_transactions(spark, data_dir, ["Entity", "Amount"], ("partition", "offset")),
-                                   "Entity", "Amount").select(
-        F.lit(TXN_TOPIC).alias("topic"), "partition", "offset", F.lit("transaction").alias("kind"), "line")
+    txns = decodable_transactions(spark, data_dir, ["Entity", "Amount"], ("partition", "offset")).select(
+        F.lit(TXN_TOPIC).alias("topic"), "partition", "offset", F.lit("transaction").alias("kind"),
+        entity_amount_line(F.col("Entity"), F.col("Amount")).alias("line"))
     return visits.unionByName(txns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
-from topicflow.functions.text import thread_line, utf8_text, with_entity_amount_line
+from topicflow.functions.text import entity_amount_line, thread_line, utf8_text
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.catalog import TopicInfo
@@ -43,8 +43,8 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
         try:
             write_batch(dec.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
                         quarantine, batch)
-            good = with_entity_amount_line(dec.filter(F.col("ok")), "Entity", "Amount").select(
-                "partition", "offset", "line")
+            good = dec.filter(F.col("ok")).select(
+                "partition", "offset", entity_amount_line(F.col("Entity"), F.col("Amount")).alias("line"))
             _write_lines(good, out, batch)
         finally:
             dec.unpersist()
