@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from topicflow.plans import audits, codecs, groups, keyed, publishing, stats, streams
+from topicflow.plans import audits, codecs, groups, keyed, moves, publishing, reports, stats, streams
 
 from helpers import assert_same, canon, spark_rows
 from plain_codec import FIELDS, java_double, read
@@ -411,3 +411,109 @@ def test_entity_amount_changes(spark, data_root, scale):
                 want[(e, ts, p, o, num(a), None if i == 0 else num(prev))] += 1
             prev = a
     assert_same(spark_rows(stats.entity_amount_changes(spark, d)), want)
+
+
+def visits_of(data_dir):
+    """(topic position, ts_ms, site, ip) of every value that is a page visit."""
+    for key, r in messages(data_dir, "visit_topic").items():
+        parts = [] if r["value"] is None else r["value"].decode("utf-8", "replace").split(",")
+        if len(parts) == 3 and re.fullmatch("[0-9]{1,18}", parts[0]):
+            yield key, int(parts[0]), parts[1], parts[2]
+
+
+def ascii_lower(text):
+    return "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_daily_shop_turnover(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    sent = {(utc(r["timestamp"]), bytes(r["value"])): rec for r, rec, _ in decoded(data_dir).values() if rec}
+    want = defaultdict(list)
+    for (ts, _), rec in sent.items():
+        want[ts.date(), rec["Entity"], rec["Currency"]].append(rec["Amount"])
+    got = {(r.day, r.entity, r.currency): r for r in reports.daily_shop_turnover(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, amounts in want.items():
+        finite = [a for a in amounts if math.isfinite(a)]
+        assert got[key].transactions == len(amounts)
+        assert abs(got[key].turnover - math.fsum(finite)) <= 1e-9 * math.fsum(map(abs, finite))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_site_traffic_by_hour(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    hours, first = defaultdict(list), {}
+    for _, ts, site, ip in visits_of(data_dir):
+        site, hour = ascii_lower(site), ts // 3_600_000 * 3_600_000
+        hours[site, hour].append(ip)
+        first[site, ip] = min(hour, first.get((site, ip), hour))
+    want = Counter((site, hour, len(ips), len(set(ips)), sum(first[site, ip] == hour for ip in set(ips)))
+                   for (site, hour), ips in hours.items())
+    assert_same(spark_rows(reports.site_traffic_by_hour(spark, data_dir)), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_repair_framed_transactions(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    want = Counter()
+    for (p, o), r in messages(data_dir, "txn_topic").items():
+        value = bytes(r["value"] or b"")
+        rec, _ = read(value[5:])
+        if value[:1] == b"\0" and rec and read(value[5:-1])[0] is None:
+            want[p, o, struct.unpack(">i", value[1:5])[0], value[5:], rec["Entity"], canon(rec["Amount"])] += 1
+    assert_same(spark_rows(moves.repair_framed_transactions(spark, data_dir)), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_group_commit_gaps(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    stored = defaultdict(set)
+    for table in ("txn_topic", "visit_topic"):
+        for r in messages(data_dir, table).values():
+            stored[r["topic"], r["partition"]].add(r["offset"])
+    asked = {("commit", r["group_id"], r["topic"], r["partition"], r["offset"], utc(r["committed_at"]))
+             for r in rows(data_dir, "group_commits")}
+    asked |= {("reset", r["group_id"], r["topic"], r["partition"], r["offset"], utc(r["requested_at"]))
+              for r in rows(data_dir, "group_resets")}
+    want = Counter()
+    for position in asked:
+        offsets, offset = stored[position[2], position[3]], position[4]
+        below = max((o for o in offsets if o < offset), default=None)
+        above = min((o for o in offsets if o > offset), default=None)
+        if offset > max(offsets, default=-1) + 1:
+            want[(*position, "beyond_end", below, above)] += 1
+        elif offset not in offsets and below is not None and above is not None:
+            want[(*position, "gap", below, above)] += 1
+    assert want
+    assert_same(spark_rows(groups.group_commit_gaps(spark, data_dir)), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_migrate_topics(spark, data_root, scale, workdir):
+    data_dir = f"{data_root}/{scale}"
+    moved = defaultdict(list)
+    for table in ("txn_topic", "visit_topic"):
+        for _, r in sorted(messages(data_dir, table).items()):
+            moved[r["topic"], r["partition"]].append(r)
+    held = {}
+    for r in rows(data_dir, "group_commits"):
+        key, at = (r["group_id"], r["topic"], r["partition"]), (r["committed_at"], r["offset"])
+        held[key] = max(at, held.get(key, at))
+    want = Counter()
+    for (group, topic, partition), (_, old) in held.items():
+        there = moved[topic, partition]
+        new = sum(r["offset"] < old for r in there)
+        want[group, topic, partition, old, new, len(there), utc(there[new]["timestamp"]) if new < len(there) else None] += 1
+    assert_same(spark_rows(moves.migrate_topics(spark, data_dir, workdir)), want)
+    envelopes = Counter((r["topic"], p, i, canon(r["key"]), canon(r["value"]), utc(r["timestamp"]))
+                        for (_, p), there in moved.items() for i, r in enumerate(there))
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+    def new_topics():
+        return spark_rows(spark.read.parquet(f"{workdir}/txn_topic").unionByName(
+            spark.read.parquet(f"{workdir}/visit_topic")), columns)
+
+    assert_same(new_topics(), envelopes)
+    moves.migrate_topics(spark, data_dir, workdir)  # a rerun moves nothing twice
+    assert_same(new_topics(), envelopes)

@@ -92,7 +92,8 @@ def decode_batch(values: pa.Array, fields: list[tuple[str, str]]) -> dict[str, p
     """Decode a batch of bare Avro datums.
 
     Returns one array per field (binary for strings, float64 for doubles; null
-    where the datum fails), an `ok` flag and the first failure `reason`.
+    where the datum fails), an `ok` flag, the first failure `reason` and
+    `left_over`, the number of bytes after the datum.
     """
     n = len(values)
     start, end, data = _binary_parts(values)
@@ -152,6 +153,7 @@ def decode_batch(values: pa.Array, fields: list[tuple[str, str]]) -> dict[str, p
             out[name] = pa.array(part[1], type=pa.float64(), mask=~ok)
     out["ok"] = pa.array(ok, type=pa.bool_())
     out["reason"] = pa.array(_REASONS[status], type=pa.string())
+    out["left_over"] = pa.array(end - pos, type=pa.int64(), mask=~ok)
     return out
 
 
@@ -209,7 +211,7 @@ def encode_batch(columns: list[pa.Array], fields: list[tuple[str, str]]) -> tupl
     return _make_binary(out_off, out, ok), ok
 
 
-def _decoded_schema(keep: T.StructType, fields, with_reason: bool) -> T.StructType:
+def _decoded_schema(keep: T.StructType, fields, with_reason: bool, with_left_over: bool) -> T.StructType:
     out = list(keep.fields)
     for name, ftype in fields:
         out.append(T.StructField(_RAW + name if ftype == "string" else name,
@@ -217,6 +219,8 @@ def _decoded_schema(keep: T.StructType, fields, with_reason: bool) -> T.StructTy
     out.append(T.StructField("ok", T.BooleanType(), False))
     if with_reason:
         out.append(T.StructField("reason", T.StringType()))
+    if with_left_over:
+        out.append(T.StructField("left_over", T.LongType()))
     return T.StructType(out)
 
 
@@ -228,14 +232,16 @@ def decode_avro(
     mode: str = "PERMISSIVE",
     with_reason: bool = False,
     keep_value: bool = False,
+    with_left_over: bool = False,
 ) -> DataFrame:
     """Decode a binary column of bare Avro datums into typed columns.
 
     Columns named in `keep` pass through.  PERMISSIVE mode sets `ok` false and
     every field null for a payload that cannot be read (null, empty, negative
     or malformed length, too few bytes); FAILFAST stops the job at the first
-    such payload.  `with_reason` adds the first failure met and `keep_value`
-    keeps the payload itself (for quarantine).  Works on batch and streaming
+    such payload.  `with_reason` adds the first failure met, `keep_value` keeps
+    the payload itself (for quarantine) and `with_left_over` adds the number of
+    bytes that follow the record.  Works on batch and streaming
     DataFrames alike.
     """
     keep = list(keep or [])
@@ -246,7 +252,7 @@ def decode_avro(
     keep_schema = T.StructType([src.schema[c] for c in keep])
     if keep_value:
         keep_schema = keep_schema.add(T.StructField("__value", T.BinaryType()))
-    out_schema = _decoded_schema(keep_schema, fields, with_reason)
+    out_schema = _decoded_schema(keep_schema, fields, with_reason, with_left_over)
     names = [f.name for f in out_schema.fields]
     n_keep = len(keep_schema.fields)
 
@@ -276,6 +282,8 @@ def decode_avro(
     select.append(F.col("ok"))
     if with_reason:
         select.append(F.col("reason"))
+    if with_left_over:
+        select.append(F.col("left_over"))
     return raw.select(*select)
 
 

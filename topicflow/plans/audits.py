@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from topicflow.functions.routing import route_by_key_suffix
 from topicflow.functions.text import is_valid_utf8_bytes, parse_delimited, utf8_text
@@ -128,21 +127,19 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages repeating an earlier message's payload and create time at another offset.
 
-    Messages are grouped by (create time, SHA-256 and length of the payload), so
-    the shuffle carries 40 bytes per message instead of the payload itself.
+    Messages are compared by create time and the payload's SHA-256 and length.
+    An aggregate with map-side combine finds what was sent more than once; only
+    those few are looked up again, so no payload's messages are gathered whole.
     """
     msgs = (
         txn_topic(spark, data_dir).filter(F.col("value").isNotNull())
         .select("partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"),
                 F.octet_length("value").alias("size")))
-    same = Window.partitionBy("timestamp", "digest", "size")
-    first = F.min(F.struct("partition", "offset")).over(same)
-    retries = (
-        msgs.select("partition", "offset", first.alias("first"))
-        .filter((F.col("first.partition") != F.col("partition")) | (F.col("first.offset") != F.col("offset")))
-        .select("partition", "offset", F.col("first.partition").alias("first_partition"),
-                F.col("first.offset").alias("first_offset"))
-    )
+    sent, place = ["timestamp", "digest", "size"], F.struct("partition", "offset")
+    repeated = msgs.groupBy(*sent).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    retries = msgs.join(repeated, sent).filter(place != F.col("first")).select(
+        "partition", "offset", F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"))
     # stored copies of a retry repeat its row; drop them from the small result
     return distinct_messages(retries)
 
