@@ -13,7 +13,8 @@ upserts).  Reading applies the same latest-by-key rule, so:
 
 `replace_table` starts a new generation folder, which discards earlier
 contents without touching their files; `compact_table` rewrites the visible
-rows into a new generation to bound read cost.
+rows into a new generation to bound read cost.  A generation counts once its
+description is written, so a stopped rewrite leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sinks import BATCH_COL, write_batch
-from topicflow.sources.tables import list_dirs, path_exists, read_text_file, write_text_file
+from topicflow.sources.tables import list_dirs, path_exists, read_text_file, remove_folder, write_text_file
 
 VERSION = "_version"
 _SCHEMA_FILE = "_table_schema.json"
@@ -38,9 +39,13 @@ def _values(df: DataFrame, keys: Sequence[str], values: Sequence[str] | None) ->
     return chosen + [VERSION]
 
 
+def _generations(spark: SparkSession, table: str) -> list[int]:
+    return sorted((int(d.split("=", 1)[1]) for d in list_dirs(spark, table) if d.startswith("gen=")), reverse=True)
+
+
 def current_generation(spark: SparkSession, table: str) -> int | None:
-    gens = [int(d.split("=", 1)[1]) for d in list_dirs(spark, table) if d.startswith("gen=")]
-    return max(gens) if gens else None
+    complete = (g for g in _generations(spark, table) if path_exists(spark, f"{_gen_path(table, g)}/{_SCHEMA_FILE}"))
+    return next(complete, None)
 
 
 def _gen_path(table: str, gen: int) -> str:
@@ -48,30 +53,31 @@ def _gen_path(table: str, gen: int) -> str:
 
 
 def replace_table(df: DataFrame, table: str, keys: Sequence[str], version: Column,
-                  values: Sequence[str] | None = None) -> int:
+                  values: Sequence[str] | None = None, reset: int | None = None) -> int:
     """Discard the table's contents and fill it with `df` (latest row per key).
 
     Empty input leaves an empty table with the same columns.  Returns the new
-    generation number.
+    generation number.  `reset` is the number of the reset the rows belong to,
+    by default a new one.
     """
     spark = df.sparkSession
-    gen = (current_generation(spark, table) or 0) + 1
+    gen = max(_generations(spark, table), default=0) + 1
     rows = latest_by_key(df.withColumn(VERSION, version), keys, [VERSION], _values(df, keys, values))
     path = _gen_path(table, gen)
     write_batch(rows, path, "initial")
     schema = rows.schema.add(T.StructField(BATCH_COL, T.StringType()))
     write_text_file(spark, f"{path}/{_SCHEMA_FILE}",
-                    json.dumps({"keys": list(keys), "schema": json.loads(schema.json())}))
+                    json.dumps({"keys": list(keys), "reset": gen if reset is None else reset, "schema": json.loads(schema.json())}))
     return gen
 
 
-def _table_meta(spark: SparkSession, table: str) -> tuple[str, list[str], T.StructType]:
+def _table_meta(spark: SparkSession, table: str) -> tuple[str, list[str], T.StructType, int]:
     gen = current_generation(spark, table)
     if gen is None:
         raise FileNotFoundError(f"keyed table {table} does not exist")
     path = _gen_path(table, gen)
     meta = json.loads(read_text_file(spark, f"{path}/{_SCHEMA_FILE}"))
-    return path, meta["keys"], T.StructType.fromJson(meta["schema"])
+    return path, meta["keys"], T.StructType.fromJson(meta["schema"]), meta["reset"]
 
 
 def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column,
@@ -84,7 +90,7 @@ def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column
     next free write number.
     """
     spark = df.sparkSession
-    path, _, _ = _table_meta(spark, table)
+    path, *_ = _table_meta(spark, table)
     if batch_id is None:
         names = [d.split("=", 1)[1] for d in list_dirs(spark, path) if d.startswith(f"{BATCH_COL}=w")]
         batch_id = f"w{max((int(n[1:]) for n in names if n[1:].isdigit()), default=0) + 1:08d}"
@@ -94,7 +100,7 @@ def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column
 
 def read_table(spark: SparkSession, table: str, with_version: bool = False) -> DataFrame:
     """The visible table: one row per key, from the write with the greatest version."""
-    path, keys, schema = _table_meta(spark, table)
+    path, keys, schema, _ = _table_meta(spark, table)
     stored = spark.read.schema(schema).parquet(path).drop(BATCH_COL)
     values = [c for c in stored.columns if c not in keys]
     visible = latest_by_key(stored, keys, [VERSION], values)
@@ -102,11 +108,28 @@ def read_table(spark: SparkSession, table: str, with_version: bool = False) -> D
 
 
 def compact_table(spark: SparkSession, table: str) -> int:
-    """Rewrite the visible rows into a new generation (same versions)."""
-    _, keys, _ = _table_meta(spark, table)
+    """Rewrite the visible rows into a new generation (same versions, same reset)."""
+    _, keys, _, reset = _table_meta(spark, table)
     visible = read_table(spark, table, with_version=True)
     values = [c for c in visible.columns if c not in keys and c != VERSION]
-    return replace_table(visible, table, keys, F.col(VERSION), values)
+    return replace_table(visible, table, keys, F.col(VERSION), values, reset)
+
+
+def last_reset(spark: SparkSession, table: str) -> int:
+    """The number of the table's last reset; compaction keeps it."""
+    return _table_meta(spark, table)[3]
+
+
+def stored_batches(spark: SparkSession, table: str) -> int:
+    """How many writes a read of the table has to merge."""
+    return sum(d.startswith(f"{BATCH_COL}=") for d in list_dirs(spark, _table_meta(spark, table)[0]))
+
+
+def drop_generation(spark: SparkSession, table: str, gen: int) -> None:
+    """Remove a superseded generation; only for a generation that the caller itself wrote."""
+    if gen == current_generation(spark, table):
+        raise ValueError("the current generation is in use")
+    remove_folder(spark, _gen_path(table, gen))
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

@@ -12,11 +12,9 @@ from topicflow.operators.groups import CommitLog
 from topicflow.operators.keyed_table import read_table, replace_table
 from topicflow.operators.keyed_table import upsert_table as upsert
 from topicflow.operators.latest import latest_by_key
-from topicflow.operators.sinks import write_folder
 from topicflow.plans.common import TXN_TOPIC, catalog_info, decodable_transactions, txn_topic, txn_topic_path
 from topicflow.session import new_run_dir
 from topicflow.sources.tables import load_table
-from topicflow.streaming.ingest import message_version
 from topicflow.streaming.ingest import ingest_transactions as run_ingest
 from topicflow.streaming.runner import AVAILABLE_NOW
 
@@ -34,14 +32,13 @@ def latest_amounts(decoded: DataFrame) -> DataFrame:
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: stream the whole transaction topic into the keyed table seeded from entity_amounts.
 
-    Runs the checkpointed ingest to the end of the stored topic (available-now
-    trigger; the job's own default is a 2 s processing-time trigger) and
-    returns the table.
+    Runs the checkpointed ingest, with a trigger every 2 s, until it has read
+    all that is stored, and returns the table.
     """
     root = new_run_dir(spark, "ingest")
     info = catalog_info(spark, data_dir, TXN_TOPIC)
     run_ingest(spark, txn_topic_path(data_dir), info, f"{root}/table", f"{root}/checkpoint",
-               f"{root}/quarantine", trigger=AVAILABLE_NOW, seed=load_table(spark, data_dir, "entity_amounts"))
+               f"{root}/quarantine", until_drained=True, seed=load_table(spark, data_dir, "entity_amounts"))
     return read_table(spark, f"{root}/table")
 
 
@@ -56,18 +53,15 @@ def ingest_resume_from_commits(spark: SparkSession, data_dir: str, group: str =
     return read_table(spark, f"{root}/table")
 
 
-def rebuild_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh: a new table generation from the whole topic, earlier contents discarded."""
-    root = new_run_dir(spark, "rebuild")
-    fields = catalog_info(spark, data_dir, TXN_TOPIC).avro_fields()
-    dec = decode_avro(txn_topic(spark, data_dir), fields=fields, keep=["partition", "offset", "timestamp"],
-                      with_reason=True, keep_value=True)
-    dec = dec.checkpoint(eager=True)
-    write_folder(dec.filter(~F.col("ok")).select("partition", "offset", "value", "reason").distinct(),
-                 f"{root}/quarantine")
-    rows = dec.filter(F.col("ok")).select(F.col("Entity").alias("entity"), F.col("Amount").alias("amount"),
-                                          "timestamp", "partition", "offset")
-    replace_table(rows, f"{root}/table", ["entity"], message_version(), values=["amount"])
+def rebuild_entity_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Full refresh: the ingest starts over, with an emptied table and a new checkpoint, and reads the whole topic.
+
+    `root` is the folder in which an earlier ingest keeps its table and
+    checkpoint, by default a new one.  A later ingest there goes on from here.
+    """
+    root = root or new_run_dir(spark, "rebuild")
+    run_ingest(spark, txn_topic_path(data_dir), catalog_info(spark, data_dir, TXN_TOPIC), f"{root}/table",
+               f"{root}/checkpoint", f"{root}/quarantine", trigger=AVAILABLE_NOW, reset=True)
     return read_table(spark, f"{root}/table")
 
 

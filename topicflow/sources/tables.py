@@ -38,6 +38,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or metadata file (driver side, a few bytes)."""
     fs, p = _fs(spark, path)

@@ -24,7 +24,7 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
 
 
-def _archive(spark: SparkSession, topic_path: str, topic: str, table: str, quarantine: str, checkpoint: str,
+def _archive(spark: SparkSession, source: str | DataFrame, topic: str, table: str, quarantine: str, checkpoint: str,
              trigger: str, run_for: float | None, max_files_per_trigger: int | None,
              typed: Callable[[DataFrame], DataFrame], good_cols: list[Column], bad_cols: list[Column]) -> None:
     """Stream a topic into a day-partitioned table; misfits go to quarantine.
@@ -33,7 +33,7 @@ def _archive(spark: SparkSession, topic_path: str, topic: str, table: str, quara
     `delivery`), and every micro-batch overwrites only its own batch folders.
     """
     run = run_id_for(checkpoint)
-    reader = Reader(spark, topic_path, topic, checkpoint)
+    reader = Reader(spark, source, topic, checkpoint)
 
     def write(fresh: DataFrame, batch: str) -> None:
         with persisted(typed(fresh)) as b:
@@ -44,7 +44,7 @@ def _archive(spark: SparkSession, topic_path: str, topic: str, table: str, quara
                trigger=trigger, run_for=run_for)
 
 
-def archive_transactions(spark: SparkSession, topic_path: str, info: TopicInfo, table: str,
+def archive_transactions(spark: SparkSession, source: str | DataFrame, info: TopicInfo, table: str,
                          quarantine: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
                          run_for: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Every decodable transaction message once, typed, in a table partitioned by day."""
@@ -57,7 +57,7 @@ def archive_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
     good = [F.col("partition"), F.col("offset"), F.col("timestamp"), utc_day(F.col("timestamp")).alias("day")]
     good += [F.col(n) for n, _ in fields]
     bad = [F.col("partition"), F.col("offset"), F.col("value"), F.col("reason")]
-    _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for,
+    _archive(spark, source, info.topic, table, quarantine, checkpoint, trigger, run_for,
              max_files_per_trigger, typed, good, bad)
 
 
@@ -68,7 +68,7 @@ def parse_visits(messages: DataFrame, layout: str) -> DataFrame:
     return messages.select("*", *[c.alias(n) for n, c in typed.items()], fits.alias("ok"))
 
 
-def archive_visits_by_day(spark: SparkSession, topic_path: str, info: TopicInfo, table: str,
+def archive_visits_by_day(spark: SparkSession, source: str | DataFrame, info: TopicInfo, table: str,
                           quarantine: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
                           run_for: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Every page-visit message once, typed by the layout, in a table partitioned by day.
@@ -81,7 +81,7 @@ def archive_visits_by_day(spark: SparkSession, topic_path: str, info: TopicInfo,
     good = [F.col("partition"), F.col("offset"), F.col("timestamp"), utc_day(F.col("timestamp")).alias("day")]
     good += [F.col(c) for c in cols]
     bad = [F.col("partition"), F.col("offset"), F.col("timestamp"), F.col("value")]
-    _archive(spark, topic_path, info.topic, table, quarantine, checkpoint, trigger, run_for,
+    _archive(spark, source, info.topic, table, quarantine, checkpoint, trigger, run_for,
              max_files_per_trigger, lambda fresh: parse_visits(fresh, layout), good, bad)
 
 

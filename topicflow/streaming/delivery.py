@@ -50,13 +50,19 @@ class Reader:
     goes on where the group stopped; when someone else commits other positions
     for the group, its reader starts afresh from those.  A reader without a
     group keeps everything under its checkpoint.
+
+    `source` is a topic folder or any stream of envelope rows, such as a Kafka
+    topic's.  Such a stream has a start of its own and gives each partition in
+    order, so a group's position is where the delivered messages end.
     """
 
-    def __init__(self, spark: SparkSession, topic_path: str | None, topic: str | None, checkpoint: str,
+    def __init__(self, spark: SparkSession, source: str | DataFrame | None, topic: str | None, checkpoint: str,
                  start: str = "earliest", commits: CommitLog | None = None, group: str | None = None):
         if start not in ("earliest", "latest"):
             raise ValueError("start must be 'earliest' or 'latest'")
-        self.topic_path, self.topic, self.commits, self.group = topic_path, topic, commits, group
+        if start == "latest" and not isinstance(source, str):
+            raise ValueError("a stream passed in starts where it was told to")
+        self.source, self.topic, self.commits, self.group = source, topic, commits, group
         given: dict[int, int] = {}
         self.folder = f"{checkpoint.rstrip('/')}/reader"
         if group is not None:
@@ -65,7 +71,7 @@ class Reader:
             self.folder = f"{commits.log_dir.rstrip('/')}-readers/{hashlib.sha1(name.encode()).hexdigest()[:16]}"
         marker = f"{self.folder}/start.json"
         if not path_exists(spark, marker):
-            ends = _by_partition(end_offsets(read_topic(spark, topic_path)), "end_offset") if start == "latest" else {}
+            ends = _by_partition(end_offsets(read_topic(spark, source)), "end_offset") if start == "latest" else {}
             write_text_file(spark, marker, json.dumps({**ends, **given}))
         self.starts = {int(p): o for p, o in json.loads(read_text_file(spark, marker)).items()}
         committed = {} if group is None else _by_partition(commits.positions(spark, group, topic), "position")
@@ -102,13 +108,19 @@ class Reader:
         ends = _by_partition(end_offsets(fresh), "end_offset")
         ends = {p: max(end, self.ends.get(p, 0)) for p, end in ends.items()}
         self.ends.update(ends)
+        if isinstance(self.source, str):
+            ends = self._without_holes(spark, ends)
+        self.positions.update(ends)
+        self.commits.commit(spark, ends, self.group, self.topic, run_id, batch_id)
+
+    def _without_holes(self, spark: SparkSession, ends: dict[int, int]) -> dict[int, int]:
+        """The ends, or where a stored message below them is still unread, that message."""
         ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= self.positions.get(p, 0))
                              & (F.col("offset") < end) for p, end in sorted(ends.items())])
         seen = self._delivered(spark, min(self.positions.get(p, 0) for p in ends), max(ends.values()))
-        waiting = read_topic(spark, self.topic_path).select(*_KEYS).filter(ahead).join(seen, _KEYS, "left_anti")
+        waiting = read_topic(spark, self.source).select(*_KEYS).filter(ahead).join(seen, _KEYS, "left_anti")
         holes = _by_partition(waiting.groupBy("partition").agg(F.min("offset").alias("first")), "first")
-        self.positions.update({p: holes.get(p, end) for p, end in ends.items()})
-        self.commits.commit(spark, {p: self.positions[p] for p in ends}, self.group, self.topic, run_id, batch_id)
+        return {p: holes.get(p, end) for p, end in ends.items()}
 
 
 def once_per_message(reader: Reader, run: str,

@@ -19,12 +19,12 @@ def group_checkpoint(root: str, group: str, topic: str) -> str:
     return f"{root.rstrip('/')}/group={group}/topic={topic}"
 
 
-def start_group_read(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
+def start_group_read(spark: SparkSession, source: str | DataFrame, topic: str, commits: CommitLog, group: str,
                      out: str, checkpoint_root: str, start: str = "earliest",
                      trigger: str = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start one group's incremental read (see `consume_group`) without waiting for it."""
     ckpt = group_checkpoint(checkpoint_root, group, topic)
-    reader = Reader(spark, topic_path, topic, ckpt, start, commits, group)
+    reader = Reader(spark, source, topic, ckpt, start, commits, group)
 
     def deliver(fresh: DataFrame, batch: str) -> None:
         write_batch(fresh.select(F.lit(group).alias("group_id"), "partition", "offset", "key", "value",
@@ -35,7 +35,7 @@ def start_group_read(spark: SparkSession, topic_path: str, topic: str, commits:
                         once_per_message(reader, run_id_for(ckpt), deliver), ckpt, trigger=trigger)
 
 
-def consume_group(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
+def consume_group(spark: SparkSession, source: str | DataFrame, topic: str, commits: CommitLog, group: str,
                   out: str, checkpoint_root: str, start: str = "earliest", trigger: str = AVAILABLE_NOW,
                   run_for: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Read what `group` has not read yet and write it to `out`; commit the new positions.
@@ -44,7 +44,7 @@ def consume_group(spark: SparkSession, topic_path: str, topic: str, commits: Com
     delivered once per group, with a new checkpoint too.  Groups are
     independent: each has its own checkpoint and commit rows.
     """
-    await_streams([start_group_read(spark, topic_path, topic, commits, group, out, checkpoint_root, start,
+    await_streams([start_group_read(spark, source, topic, commits, group, out, checkpoint_root, start,
                                     trigger, max_files_per_trigger)], run_for)
 
 

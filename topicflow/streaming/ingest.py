@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
 from topicflow.operators.groups import CommitLog
-from topicflow.operators.keyed_table import current_generation, replace_table, table_exists, upsert_table
+from topicflow.operators.keyed_table import (
+    compact_table, drop_generation, last_reset, replace_table, stored_batches, table_exists, upsert_table,
+)
+from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sinks import write_batch
 from topicflow.schemas import ENTITY_AMOUNT
 from topicflow.sources.catalog import TopicInfo
@@ -17,12 +21,13 @@ from topicflow.streaming.delivery import Reader, once_per_message
 from topicflow.streaming.runner import DEFAULT_TRIGGER, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
+_ORDER = ["timestamp", "partition", "offset"]
 _FLOOR = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def message_version() -> Column:
     """Which message wins per entity: the greatest (create time, partition, offset)."""
-    return F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
+    return F.struct(*_ORDER)
 
 
 def seed_version() -> Column:
@@ -45,49 +50,85 @@ def entity_amounts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _upsert_and_compact(spark: SparkSession, table: str, compact_after: int) -> Callable[[DataFrame, str], None]:
+    """Upserts into a keyed table folder that keep the number of writes a read has to merge bounded.
+
+    A compaction leaves the earlier generation to those still reading it and
+    removes the one before, if this run made it.
+    """
+    made: list[int] = []
+
+    def write(rows: DataFrame, batch: str) -> None:
+        upsert_table(rows, table, ["entity"], message_version(), batch_id=batch, values=["amount"])
+        if stored_batches(spark, table) > compact_after:
+            made.append(compact_table(spark, table))
+            if len(made) > 2:
+                drop_generation(spark, table, made.pop(0))
+
+    return write
+
+
 def ingest_transactions(
     spark: SparkSession,
-    topic_path: str,
+    source: str | DataFrame,
     info: TopicInfo,
-    table: str,
+    table: str | Callable[[DataFrame, str], None],
     checkpoint: str,
     quarantine: str,
     trigger: str = DEFAULT_TRIGGER,
     run_for: float | None = None,
+    until_drained: bool = False,
     reset: bool = False,
     seed: DataFrame | None = None,
     start: str = "earliest",
     commits: CommitLog | None = None,
     group: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_after: int = 100,
 ) -> None:
     """Stream the topic into the keyed table, one upsert per micro-batch.
 
     The value layout comes from the catalog and unsupported layouts are refused
     before anything starts.  Payloads that cannot be decoded go to
-    `quarantine`.  The table lives in generations: `reset` (or a missing
-    table) starts a new generation, seeded from `seed` when given, and every
-    generation has its own checkpoint under `checkpoint`, so a reset never
-    resumes an old position.  With `commits` and `group` the read starts at
-    the group's committed positions and each micro-batch commits new ones.
+    `quarantine`.  `reset` (or a missing table) empties the table, or fills it
+    from `seed` when given, and every reset has its own checkpoint under
+    `checkpoint`, so it never resumes an old position.  With `commits` and
+    `group` the read starts at the group's committed positions and each
+    micro-batch commits new ones.  After `compact_after` micro-batches the
+    table's visible rows are written anew.
+
+    `source` is a topic folder or any stream of envelope rows.  `table` is a
+    folder or, for a table kept elsewhere, a function that is given each
+    micro-batch's latest row per entity (entity, amount, timestamp, partition,
+    offset) and the micro-batch's name.  It must keep the row with the greatest
+    (timestamp, partition, offset), and may be given the same rows again; such
+    a table is reset by its owner, together with the checkpoint.
     """
     fields = info.avro_fields()
-    if reset or not table_exists(spark, table):
-        create_entity_table(spark, table, seed)
-    gen = current_generation(spark, table)
-    ckpt = f"{checkpoint.rstrip('/')}/gen={gen}"
-    run = run_id_for(ckpt)
-    reader = Reader(spark, topic_path, info.topic, ckpt, start, commits, group)
+    if isinstance(table, str):
+        if reset or not table_exists(spark, table):
+            create_entity_table(spark, table, seed)
+        checkpoint = f"{checkpoint.rstrip('/')}/reset={last_reset(spark, table)}"
+        write = _upsert_and_compact(spark, table, compact_after)
+    else:
+        if reset or seed is not None:
+            raise ValueError("a table kept elsewhere is reset and filled by its owner")
+
+        def write(rows: DataFrame, batch: str) -> None:
+            table(latest_by_key(rows, ["entity"], _ORDER, ["amount", *_ORDER]), batch)
+
+    run = run_id_for(checkpoint)
+    reader = Reader(spark, source, info.topic, checkpoint, start, commits, group)
 
     def upsert(messages: DataFrame, batch: str) -> None:
         decoded = decode_avro(messages, fields=fields, keep=["partition", "offset", "timestamp"],
                               with_reason=True, keep_value=True)
         with persisted(decoded) as b:
             write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"), quarantine, batch)
-            upsert_table(entity_amounts(b.filter(F.col("ok"))), table, ["entity"], message_version(),
-                         batch_id=batch, values=["amount"])
+            write(entity_amounts(b.filter(F.col("ok"))), batch)
 
     # copies of a message cannot change the table, so only a group keeps track of what it was given
     handle = (once_per_message(reader, run, upsert) if group is not None
               else lambda batch, batch_id: upsert(batch, f"{run}-{batch_id}"))
-    run_stream(topic_stream(spark, reader, max_files_per_trigger), handle, ckpt, trigger=trigger, run_for=run_for)
+    run_stream(topic_stream(spark, reader, max_files_per_trigger), handle, checkpoint, trigger=trigger,
+               run_for=run_for, until_drained=until_drained)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicflow.operators.sinks import write_batch
 from topicflow.sources.tables import path_exists
-from topicflow.sources.topics import read_topic
+from topicflow.sources.topics import ENVELOPE_COLUMNS, read_topic
 from topicflow.streaming.delivery import Reader, once_per_message
 from topicflow.streaming.runner import AVAILABLE_NOW, run_id_for, run_stream
 
@@ -22,7 +22,7 @@ def minute_of(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MINUTE_MICROS)))
 
 
-def message_rate_per_minute(spark: SparkSession, topic_paths: list[str], table: str, checkpoint: str,
+def message_rate_per_minute(spark: SparkSession, sources: list[str | DataFrame], table: str, checkpoint: str,
                             trigger: str = AVAILABLE_NOW, run_for: float | None = None,
                             max_files_per_trigger: int | None = None) -> None:
     """Count messages and value bytes per (topic, partition, minute), as a stream.
@@ -35,7 +35,8 @@ def message_rate_per_minute(spark: SparkSession, topic_paths: list[str], table:
     replayed micro-batch replaces its own folder.
     """
     root = checkpoint.rstrip("/")
-    streams = [read_topic(spark, p, streaming=True, max_files_per_trigger=max_files_per_trigger) for p in topic_paths]
+    streams = [read_topic(spark, s, streaming=True, max_files_per_trigger=max_files_per_trigger) if isinstance(s, str)
+               else s.select(*ENVELOPE_COLUMNS) for s in sources]
     stream = streams[0]
     for s in streams[1:]:
         stream = stream.unionByName(s)

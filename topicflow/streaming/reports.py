@@ -22,7 +22,7 @@ def _write_lines(b: DataFrame, out: str, batch: str) -> None:
     write_batch(b.select("partition", "offset", "line"), f"{out}/index", batch)
 
 
-def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo, out: str,
+def monitor_transactions(spark: SparkSession, source: str | DataFrame, info: TopicInfo, out: str,
                          checkpoint: str, quarantine: str, trigger: str = AVAILABLE_NOW,
                          run_for: float | None = None, start: str = "earliest",
                          commits: CommitLog | None = None, group: str | None = None,
@@ -35,7 +35,7 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
     """
     fields = info.avro_fields()
     run = run_id_for(checkpoint)
-    reader = Reader(spark, topic_path, info.topic, checkpoint, start, commits, group)
+    reader = Reader(spark, source, info.topic, checkpoint, start, commits, group)
 
     def report(fresh: DataFrame, batch: str) -> None:
         dec = decode_avro(fresh, fields=fields, keep=["partition", "offset"], with_reason=True,
@@ -53,7 +53,7 @@ def monitor_transactions(spark: SparkSession, topic_path: str, info: TopicInfo,
                trigger=trigger, run_for=run_for)
 
 
-def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits: CommitLog, group: str,
+def export_text_topic(spark: SparkSession, source: str | DataFrame, topic: str, commits: CommitLog, group: str,
                       out: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
                       run_for: float | None = None, start: str = "earliest",
                       max_files_per_trigger: int | None = None) -> None:
@@ -62,7 +62,7 @@ def export_text_topic(spark: SparkSession, topic_path: str, topic: str, commits:
     Resumes from the group's committed positions, commits the new positions
     after each micro-batch, and a rerun with nothing new reports nothing.
     """
-    reader = Reader(spark, topic_path, topic, checkpoint, start, commits, group)
+    reader = Reader(spark, source, topic, checkpoint, start, commits, group)
 
     def report(fresh: DataFrame, batch: str) -> None:
         lines = fresh.filter(F.col("value").isNotNull()).select(

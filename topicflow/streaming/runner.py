@@ -68,9 +68,16 @@ def _stop_between_batches(query: StreamingQuery) -> None:
 
 def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: str = AVAILABLE_NOW, run_for: float | None = None,
-               output_mode: str = "append", name: str | None = None) -> None:
-    """Run one query until it ends (or for `run_for` seconds), raising if it failed."""
-    await_streams([start_stream(stream, batch_fn, checkpoint, trigger, output_mode, name)], run_for)
+               output_mode: str = "append", name: str | None = None, until_drained: bool = False) -> None:
+    """Run one query until it ends, for `run_for` seconds, or until it has read all there is; raise if it failed."""
+    query = start_stream(stream, batch_fn, checkpoint, trigger, output_mode, name)
+    if until_drained:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        await_streams([query], run_for)
 
 
 def persisted(batch: DataFrame):
