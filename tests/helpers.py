@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -55,3 +55,22 @@ def assert_same(got: Counter, want: Counter):
     assert not missing and not extra, (
         f"missing {sum(missing.values())} rows, e.g. {list(missing)[:3]}; "
         f"extra {sum(extra.values())} rows, e.g. {list(extra)[:3]}")
+
+
+def ascii_lower(text):
+    return "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+
+
+def sessions_of(visits):
+    """Sessions of (ts_ms, site, ip) visits, one address after the other."""
+    out, by_ip = Counter(), defaultdict(list)
+    for ts, site, ip in visits:
+        by_ip[ip].append((ts, ascii_lower(site)))
+    for ip, seen in by_ip.items():
+        session = []
+        for visit in [*sorted(seen), None]:
+            if session and (visit is None or visit[0] - session[-1][0] > 1_800_000):
+                out[ip, session[0][0], session[-1][0], len(session), len({site for _, site in session})] += 1
+                session = []
+            session.append(visit)
+    return out

@@ -14,7 +14,7 @@ import pytest
 
 from topicflow.plans import audits, codecs, groups, keyed, moves, publishing, reports, stats, streams
 
-from helpers import assert_same, canon, spark_rows
+from helpers import ascii_lower, assert_same, canon, sessions_of, spark_rows
 from plain_codec import FIELDS, java_double, read
 
 SCALES = ["sf0.001", "odd"]
@@ -421,10 +421,6 @@ def visits_of(data_dir):
             yield key, int(parts[0]), parts[1], parts[2]
 
 
-def ascii_lower(text):
-    return "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_daily_shop_turnover(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
@@ -517,3 +513,10 @@ def test_migrate_topics(spark, data_root, scale, workdir):
     assert_same(new_topics(), envelopes)
     moves.migrate_topics(spark, data_dir, workdir)  # a rerun moves nothing twice
     assert_same(new_topics(), envelopes)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_visitor_sessions(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    want = sessions_of((ts, site, ip) for _, ts, site, ip in visits_of(data_dir))
+    assert_same(spark_rows(streams.visitor_sessions(spark, data_dir)), want)

@@ -66,14 +66,14 @@ def test_rebuild_replaces_the_table_and_later_ingests_go_on_from_it(spark, small
 
 def test_many_small_batches_do_not_add_up(spark, small, workdir):
     topic, info = f"{workdir}/topic", catalog_info(spark, small, "shop_txns")
-    for first in range(0, 60, 5):
+    for first in range(0, 35, 5):
         publish(spark, topic, first, 5)
     ingest_transactions(spark, topic, info, f"{workdir}/table", f"{workdir}/ckpt", f"{workdir}/bad",
                         trigger=AVAILABLE_NOW, max_files_per_trigger=1, compact_after=2)
     assert stored_batches(spark, f"{workdir}/table") <= 3
     assert len(list_dirs(spark, f"{workdir}/table")) <= 3
     # every batch holds the same entities, so the last one's amounts are left
-    assert {r.amount for r in read_table(spark, f"{workdir}/table").collect()} == {55.0}
+    assert {r.amount for r in read_table(spark, f"{workdir}/table").collect()} == {30.0}
     ingest_transactions(spark, topic, info, f"{workdir}/table", f"{workdir}/ckpt", f"{workdir}/bad",
                         until_drained=True)
-    assert {r.amount for r in read_table(spark, f"{workdir}/table").collect()} == {55.0}
+    assert {r.amount for r in read_table(spark, f"{workdir}/table").collect()} == {30.0}

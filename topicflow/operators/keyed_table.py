@@ -20,7 +20,7 @@ description is written, so a stopped rewrite leaves the table as it was.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,19 +98,24 @@ def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column
     write_batch(rows, path, batch_id)
 
 
-def read_table(spark: SparkSession, table: str, with_version: bool = False) -> DataFrame:
-    """The visible table: one row per key, from the write with the greatest version."""
+def read_table(spark: SparkSession, table: str, with_version: bool = False, where: Column | None = None) -> DataFrame:
+    """The visible table: one row per key, from the write with the greatest version.
+
+    `where` chooses among the stored rows, of which `batch` names the write,
+    before the latest is taken.
+    """
     path, keys, schema, _ = _table_meta(spark, table)
-    stored = spark.read.schema(schema).parquet(path).drop(BATCH_COL)
+    stored = spark.read.schema(schema).parquet(path)
+    stored = (stored if where is None else stored.filter(where)).drop(BATCH_COL)
     values = [c for c in stored.columns if c not in keys]
     visible = latest_by_key(stored, keys, [VERSION], values)
     return visible if with_version else visible.drop(VERSION)
 
 
-def compact_table(spark: SparkSession, table: str) -> int:
-    """Rewrite the visible rows into a new generation (same versions, same reset)."""
+def compact_table(spark: SparkSession, table: str, where: Column | None = None) -> int:
+    """Rewrite the visible rows into a new generation (same versions, same reset); `where` as in `read_table`."""
     _, keys, _, reset = _table_meta(spark, table)
-    visible = read_table(spark, table, with_version=True)
+    visible = read_table(spark, table, with_version=True, where=where)
     values = [c for c in visible.columns if c not in keys and c != VERSION]
     return replace_table(visible, table, keys, F.col(VERSION), values, reset)
 
@@ -132,5 +137,25 @@ def drop_generation(spark: SparkSession, table: str, gen: int) -> None:
     remove_folder(spark, _gen_path(table, gen))
 
 
+def compacting_upserts(spark: SparkSession, table: str, keys: Sequence[str], version: Column,
+                       values: Sequence[str] | None = None, compact_after: int = 100) -> Callable[[DataFrame, str], None]:
+    """Upserts named by their batch that keep the number of writes a read has to merge bounded.
+
+    A compaction leaves out what an earlier, stopped attempt at the same batch
+    wrote.  It leaves the generation before to those still reading it and
+    removes the one before that, if this run made it.
+    """
+    made: list[int] = []
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if stored_batches(spark, table) > compact_after:
+            made.append(compact_table(spark, table, F.col(BATCH_COL) != batch))
+            if len(made) > 2:
+                drop_generation(spark, table, made.pop(0))
+        upsert_table(rows, table, keys, version, batch_id=batch, values=values)
+
+    return write
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return path_exists(spark, table) and current_generation(spark, table) is not None

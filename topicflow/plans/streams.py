@@ -18,6 +18,8 @@ from topicflow.streaming.rates import read_rates
 from topicflow.streaming.reports import monitor_transactions as run_monitor
 from topicflow.streaming.reports import read_report
 from topicflow.streaming.runner import AVAILABLE_NOW, run_stream
+from topicflow.streaming.sessions import read_sessions
+from topicflow.streaming.sessions import visitor_sessions as run_sessions
 from topicflow.operators.sinks import write_batch
 
 
@@ -81,3 +83,11 @@ def message_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rates(spark, f"{root}/table")
 
 
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream page visits into a table of sessions: one address's visits with pauses of at most 30 minutes."""
+    root = new_run_dir(spark, "visitor-sessions")
+    run_sessions(spark, visit_topic_path(data_dir), catalog_info(spark, data_dir, VISIT_TOPIC), f"{root}/table",
+                 f"{root}/checkpoint", f"{root}/quarantine")
+    return read_sessions(spark, f"{root}/table").select("ip", "start_ms", "end_ms", "visits", "sites")

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
 from topicflow.operators.groups import CommitLog
-from topicflow.operators.keyed_table import (
-    compact_table, drop_generation, last_reset, replace_table, stored_batches, table_exists, upsert_table,
-)
+from topicflow.operators.keyed_table import compacting_upserts, last_reset, replace_table, table_exists
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sinks import write_batch
 from topicflow.schemas import ENTITY_AMOUNT
@@ -50,24 +48,6 @@ def entity_amounts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_and_compact(spark: SparkSession, table: str, compact_after: int) -> Callable[[DataFrame, str], None]:
-    """Upserts into a keyed table folder that keep the number of writes a read has to merge bounded.
-
-    A compaction leaves the earlier generation to those still reading it and
-    removes the one before, if this run made it.
-    """
-    made: list[int] = []
-
-    def write(rows: DataFrame, batch: str) -> None:
-        upsert_table(rows, table, ["entity"], message_version(), batch_id=batch, values=["amount"])
-        if stored_batches(spark, table) > compact_after:
-            made.append(compact_table(spark, table))
-            if len(made) > 2:
-                drop_generation(spark, table, made.pop(0))
-
-    return write
-
-
 def ingest_transactions(
     spark: SparkSession,
     source: str | DataFrame,
@@ -109,7 +89,7 @@ def ingest_transactions(
         if reset or not table_exists(spark, table):
             create_entity_table(spark, table, seed)
         checkpoint = f"{checkpoint.rstrip('/')}/reset={last_reset(spark, table)}"
-        write = _upsert_and_compact(spark, table, compact_after)
+        write = compacting_upserts(spark, table, ["entity"], message_version(), ["amount"], compact_after)
     else:
         if reset or seed is not None:
             raise ValueError("a table kept elsewhere is reset and filled by its owner")
