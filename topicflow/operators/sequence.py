@@ -118,22 +118,25 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """Add `before` and `after`: the greatest `col` of the group's earlier rows and the smallest of its later ones.
 
     Null values are passed over, so a row can look up the nearest row that has
-    a value when `col` rises along the order.
+    a value when `col` rises along the order.  Later rows are seen as earlier
+    ones of the reverse order: Spark computes a frame that ends at the last row
+    anew for every row, but keeps a running value for one that starts at the first.
     """
     keys = list(keys)
     inside = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
     earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
-    later = inside.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys, _B).orderBy(*(c.desc() for c in _cols(order))).rowsBetween(
+        Window.unboundedPreceding, -1)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = df.withColumn(_B, bucket).select(
         "*", F.max(col).over(earlier).alias("__before"), F.min(col).over(later).alias("__after"),
         F.max(col).over(whole).alias("__high"), F.min(col).over(whole).alias("__low"),
         (F.row_number().over(inside) == 1).alias("__is_first"))
     per_bucket = local.filter("__is_first").select(*keys, _B, "__low", "__high")
-    buckets = Window.partitionBy(*keys).orderBy(_B)
-    carried = per_bucket.select(
-        *keys, _B, F.max("__high").over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry_before"),
-        F.min("__low").over(buckets.rowsBetween(1, Window.unboundedFollowing)).alias("__carry_after"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, _B, F.max("__high").over(before).alias("__carry_before"),
+                                F.min("__low").over(after).alias("__carry_after"))
     return _join_summary(local, carried, [*keys, _B]).select(
         *[F.col(c) for c in df.columns],
         F.coalesce("__before", "__carry_before").alias("before"),
