@@ -12,7 +12,7 @@ from topicflow.operators.messages import distinct_messages
 from topicflow.plans.common import catalog_info
 from topicflow.schemas import ENVELOPE
 from topicflow.sources.generate import generate_transactions
-from topicflow.streaming import archive, groups, rates, reports
+from topicflow.streaming import archive, delivery, groups, rates, reports
 
 TIME = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -85,6 +85,26 @@ def test_a_position_stops_at_a_message_not_yet_read(spark, workdir):
     assert seen in ([{0: 0}, {0: 39}], [{0: 20}, {0: 39}])
 
 
+def test_a_micro_batch_reads_only_the_delivered_messages_near_its_own(spark, workdir, monkeypatch):
+    monkeypatch.setattr(delivery, "OFFSET_BUCKET", 10)
+    topic, read = f"{workdir}/topic", []
+    messages = transactions(spark, 120)
+    find = delivery.Reader._delivered
+
+    def watched(self, *args):
+        seen = find(self, *args)
+        read.append(0 if seen is None else len(seen.inputFiles()))
+        return seen
+
+    monkeypatch.setattr(delivery.Reader, "_delivered", watched)
+    for first in range(0, 120, 10):
+        # every step repeats half of the messages before it
+        messages.filter(F.col("offset").between(first - 5, first + 9)).coalesce(1).write.mode("append").parquet(topic)
+        rates.message_rate_per_minute(spark, [topic], f"{workdir}/rates", f"{workdir}/ckpt")
+    assert rates.read_rates(spark, f"{workdir}/rates").agg(F.sum("messages")).first()[0] == 120
+    assert len(read) == 12 and max(read[6:]) == max(read[1:6]) > 0
+
+
 def test_copies_keep_the_sign_of_zero(spark):
     rows = [(0, 1, -0.0), (0, 1, -0.0), (0, 2, 0.0), (0, 3, float("nan"))]
     got = {r.offset: r.amount for r in distinct_messages(

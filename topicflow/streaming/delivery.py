@@ -5,8 +5,9 @@ positions, at the topic's end, or at the beginning.  From then on the
 checkpoint decides which files are new, and no offset is taken as a sign that a
 message was read: files with lower offsets may become visible after files with
 higher ones.  Stored copies of a message that arrive in a later micro-batch are
-recognised by (topic, partition, offset) in a slim table of delivered messages,
-cut into offset buckets; a micro-batch reads only the buckets it touches.
+recognised by (topic, partition, offset) in a slim table of delivered messages.
+Its folders are offset buckets, of which a micro-batch lists and reads only
+those it touches, so a reader doesn't slow down with the age of its stream.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.messages import distinct_messages
 from topicflow.operators.sequence import OFFSET_BUCKET
-from topicflow.sources.tables import path_exists, read_text_file, write_text_file
+from topicflow.operators.sinks import write_batch
+from topicflow.sources.tables import list_dirs, path_exists, read_text_file, write_text_file
 from topicflow.sources.topics import end_offsets, read_topic
 
 _KEYS = ["topic", "partition", "offset"]
@@ -81,10 +83,11 @@ class Reader:
     def _delivered(self, spark: SparkSession, low: int, high: int) -> DataFrame | None:
         """Delivered messages in the buckets of the offsets `low` to `high`."""
         path = f"{self.folder}/delivered"
-        if not path_exists(spark, path):
+        kept = [d for d in list_dirs(spark, path)
+                if d.startswith("bucket=") and low // OFFSET_BUCKET <= int(d[7:]) <= high // OFFSET_BUCKET]
+        if not kept:
             return None
-        return spark.read.schema(_DELIVERED).parquet(path).filter(
-            F.col("bucket").between(low // OFFSET_BUCKET, high // OFFSET_BUCKET))
+        return spark.read.schema(_DELIVERED).option("basePath", path).parquet(*(f"{path}/{d}" for d in kept))
 
     def unread(self, batch: DataFrame, name: str) -> DataFrame:
         """Each message of micro-batch `name` once, without those of other micro-batches."""
@@ -95,17 +98,16 @@ class Reader:
 
     def record(self, fresh: DataFrame, name: str, run_id: str, batch_id: int) -> None:
         """Note the messages as delivered and, for a group, commit how far it has read without a hole."""
-        if fresh.isEmpty():
+        ends = _by_partition(end_offsets(fresh), "end_offset")
+        if not ends:
             return
         spark = fresh.sparkSession
         bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint").alias("bucket")
-        # A bucket holds a bounded number of offsets per partition.  The write goes to the batch's own folder:
-        # one to the whole table would drop the cached `fresh`, which was compared with that table.
-        (fresh.select(*_KEYS, bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.folder}/delivered/batch={name}"))
+        # A bucket holds a bounded number of offsets per partition.  This comes last: the write drops the cached
+        # `fresh`, which was compared with the same table.
+        write_batch(fresh.select(*_KEYS, bucket).repartition("bucket"), f"{self.folder}/delivered", name, ["bucket"])
         if self.group is None:
             return
-        ends = _by_partition(end_offsets(fresh), "end_offset")
         ends = {p: max(end, self.ends.get(p, 0)) for p, end in ends.items()}
         self.ends.update(ends)
         if isinstance(self.source, str):
@@ -118,7 +120,8 @@ class Reader:
         ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= self.positions.get(p, 0))
                              & (F.col("offset") < end) for p, end in sorted(ends.items())])
         seen = self._delivered(spark, min(self.positions.get(p, 0) for p in ends), max(ends.values()))
-        waiting = read_topic(spark, self.source).select(*_KEYS).filter(ahead).join(seen, _KEYS, "left_anti")
+        waiting = read_topic(spark, self.source).select(*_KEYS).filter(ahead)
+        waiting = waiting if seen is None else waiting.join(seen, _KEYS, "left_anti")
         holes = _by_partition(waiting.groupBy("partition").agg(F.min("offset").alias("first")), "first")
         return {p: holes.get(p, end) for p, end in ends.items()}
 
