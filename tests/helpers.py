@@ -7,6 +7,9 @@ import math
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow.parquet as pq
+
+from plain_codec import read
 
 TABLES = ["txn_topic", "visit_topic", "txn_records", "visit_records", "group_commits",
           "entity_amounts", "topic_catalog", "events"]
@@ -74,3 +77,27 @@ def sessions_of(visits):
                 session = []
             session.append(visit)
     return out
+
+
+def rows(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def messages(data_dir, name):
+    """Each stored message once, keyed by (partition, offset)."""
+    out = {}
+    for r in rows(data_dir, name):
+        out[(r["partition"], r["offset"])] = r
+    return out
+
+
+def utc(ts):
+    return canon(ts)
+
+
+def decoded(data_dir):
+    out = {}
+    for k, r in messages(data_dir, "txn_topic").items():
+        rec, reason = read(r["value"])
+        out[k] = (r, rec, reason)
+    return out

@@ -78,3 +78,22 @@ def java_double(x: float) -> str:
             return f"{sign}{ipart}.{fpart}"
         return f"{sign}0.{'0' * (-e10 - 1)}{digits}"
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{e10}"
+
+
+def encode_plain(r):
+    """Plain encoder: zigzag varint byte length + UTF-8 for strings, 8 little-endian bytes for doubles."""
+    out = bytearray()
+    for f, kind in zip(FIELDS, ["s", "s", "s", "s", "d", "d", "d", "s"]):
+        if kind == "s":
+            b = r[f].encode("utf-8")
+            n = len(b) << 1
+            while True:
+                byte = n & 0x7F
+                n >>= 7
+                out.append(byte | (0x80 if n else 0))
+                if not n:
+                    break
+            out += b
+        else:
+            out += struct.pack("<d", r[f])
+    return bytes(out)

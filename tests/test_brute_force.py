@@ -9,41 +9,16 @@ import struct
 import unicodedata
 from collections import Counter, defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from topicflow.plans import audits, codecs, groups, keyed, moves, publishing, reports, stats, streams
 
-from helpers import ascii_lower, assert_same, canon, sessions_of, spark_rows
-from plain_codec import FIELDS, java_double, read
+from helpers import ascii_lower, assert_same, decoded, messages, rows, sessions_of, spark_rows, utc
+from plain_codec import FIELDS, encode_plain, java_double, read
 
 SCALES = ["sf0.001", "odd"]
 
 
-def rows(data_dir, name):
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-
-
-def messages(data_dir, name):
-    """Each stored message once, keyed by (partition, offset)."""
-    out = {}
-    for r in rows(data_dir, name):
-        out[(r["partition"], r["offset"])] = r
-    return out
-
-
-def utc(ts):
-    return canon(ts)
-
-
-def decoded(data_dir):
-    out = {}
-    for k, r in messages(data_dir, "txn_topic").items():
-        rec, reason = read(r["value"])
-        out[k] = (r, rec, reason)
-    return out
-
-
 def latest(entries):
     """entries: iterable of (entity, order key, payload) -> {entity: payload of greatest order}."""
     best = {}
@@ -365,25 +340,6 @@ def test_partition_key_skew(spark, data_root, scale):
     assert_same(spark_rows(stats.partition_key_skew(spark, d)), want)
 
 
-def encode_plain(r):
-    """Plain encoder: zigzag varint byte length + UTF-8 for strings, 8 little-endian bytes for doubles."""
-    out = bytearray()
-    for f, kind in zip(FIELDS, ["s", "s", "s", "s", "d", "d", "d", "s"]):
-        if kind == "s":
-            b = r[f].encode("utf-8")
-            n = len(b) << 1
-            while True:
-                byte = n & 0x7F
-                n >>= 7
-                out.append(byte | (0x80 if n else 0))
-                if not n:
-                    break
-            out += b
-        else:
-            out += struct.pack("<d", r[f])
-    return bytes(out)
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_encode_avro_bytes(spark, data_root, scale):
     d = f"{data_root}/{scale}"

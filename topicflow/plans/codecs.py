@@ -62,17 +62,12 @@ def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_visit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-visit messages typed by the catalog's text layout; misfits are flagged and quarantined."""
     layout = catalog_info(spark, data_dir, VISIT_TOPIC).text_layout()
-    stored = visit_topic(spark, data_dir).select("partition", "offset", "timestamp", "value")
-    rows = parse_visits(distinct_messages(stored), layout)
+    rows = parse_visits(visit_topic(spark, data_dir).select("partition", "offset", "timestamp", "value"), layout)
+    misfits = distinct_messages(rows.filter(~F.col("ok")).select("partition", "offset", "timestamp", "value"))
+    write_folder(misfits, f"{new_run_dir(spark, 'decode-visits')}/quarantine")
     delay = F.floor(F.unix_micros("timestamp") / F.lit(1000)).cast("bigint") - F.col("ts_ms")
-    out = rows.select("partition", "offset", "ts_ms", "site", "ip",
-                      F.when(F.col("ok"), delay).alias("delay_ms"), "ok", "value", "timestamp")
-    path = new_run_dir(spark, "decode-visits")
-    write_folder(out, f"{path}/rows")
-    typed = spark.read.parquet(f"{path}/rows")
-    write_folder(typed.filter(~F.col("ok")).select("partition", "offset", "timestamp", "value"),
-                 f"{path}/quarantine")
-    return typed.drop("value", "timestamp")
+    return distinct_messages(rows.select("partition", "offset", "ts_ms", "site", "ip",
+                                         F.when(F.col("ok"), delay).alias("delay_ms"), "ok"))
 
 
 def project_entity_amount(spark: SparkSession, data_dir: str) -> DataFrame:
