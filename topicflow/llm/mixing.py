@@ -40,8 +40,9 @@ def source_rates(sizes: DataFrame, weights: Sequence[float], total_share: float,
             .withColumn("level", F.col("cap") / F.col("weight"))
             .withColumn("wanted", F.sum("source_size").over(every) * float(total_share)))
     rising = Window.orderBy("level", F.col("source").asc_nulls_last())
-    fill = (fill.withColumn("full", F.coalesce(F.sum("cap").over(rising.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-            .withColumn("open", F.sum("weight").over(rising.rowsBetween(0, Window.unboundedFollowing)))
+    lower = rising.rowsBetween(Window.unboundedPreceding, -1)
+    fill = (fill.withColumn("full", F.coalesce(F.sum("cap").over(lower), F.lit(0.0)))
+            .withColumn("open", F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(lower), F.lit(0.0)))
             # with the first k sources full, the rest would have to reach this level; the true level is the greatest
             .withColumn("reached", F.max((F.col("wanted") - F.col("full")) / F.col("open")).over(every)))
     target = F.least(F.col("cap"), F.col("reached") * F.col("weight"))
