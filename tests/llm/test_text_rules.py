@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +65,14 @@ def contained(text, notice):
     return len(own & block) / len(own)
 
 
+def text_blocks(text):
+    """Lines of 25 words or more, and from every other line the short ones among it and the three after it."""
+    lines = text.split("\n")
+    long = [len(re.findall(r"\w+", line)) >= 25 for line in lines]
+    for i, line in enumerate(lines):
+        yield line if long[i] else " ".join(x for x, is_long in zip(lines[i:i + 4], long[i:]) if not is_long)
+
+
 def test_licenses_match_a_plain_scan(spark):
     rng = random.Random(8)
     notices = list(NOTICES.values())
@@ -74,14 +83,16 @@ def test_licenses_match_a_plain_scan(spark):
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(len(words))] = rng.choice(["É", "the", "zzz", ""])
         rng.shuffle(words) if i % 5 == 0 else None
-        rows.append((i, "some line\n" + " ".join(words) + "\nMIT license " * (i % 3) + "the end"))
+        joined = textwrap.fill(" ".join(words), 60) if i % 3 else " ".join(words)
+        rows.append((i, "some line\n" + joined + "\nMIT license " * (i % 3) + "the end"))
     got = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[i]["labels"] != got[i]["base_labels"] for i, _ in rows[6:] if i % 3) > 20  # wrapped notices
     for i, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
         base = {label for _, label in places}
-        shares = {label: max(contained(line, notice) for line in (text or "").split("\n")) for label, notice in NOTICES.items()}
+        shares = {label: max(contained(b, notice) for b in text_blocks(text or "")) for label, notice in NOTICES.items()}
         more = {label for label, share in shares.items() if share >= 0.9}
         r = got[i]
         assert (r["n_words"], r["n_base"]) == (len(words), len(places))

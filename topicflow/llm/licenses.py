@@ -1,7 +1,7 @@
 """License scans: phrases that name a license, and text blocks that hold a license notice.
 
-The second part is an exact set-similarity join between text blocks (lines) and
-notice templates.  A block matches if it holds at least a given share of a
+The second part is an exact set-similarity join between text blocks (long lines,
+or runs of short ones, as notices are often wrapped) and notice templates.  A block matches if it holds at least a given share of a
 template's distinct words.  Words are ordered by how many blocks have them, the
 rarest first.  If a block may miss m of a template's words, one of the
 template's m + 1 rarest is in it (prefix filter); the word it meets first in
@@ -67,23 +67,37 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, id_col:
                                                for p, label in phrases.items())).alias("phrases")))
 
 
+def _text_blocks(docs: DataFrame, known: Column, id_col: str, text_col: str, short: int, run: int) -> DataFrame:
+    """Blocks with a word of `known`: (id, block, length in words, those words)."""
+    line_words = F.transform(F.split(text_col, "\n"),
+                             lambda line: F.regexp_extract_all(F.lower(line), F.lit(_WORD), F.lit(0)))
+    lines = docs.select(F.col(id_col).alias("id"), F.transform(line_words, lambda w: F.struct(
+        F.size(w).alias("length"), F.array_intersect(w, known).alias("words"))).alias("lines"))
+
+    def block(line: Column, at: Column) -> Column:
+        joined = F.filter(F.slice("lines", at + 1, run), lambda x: x["length"] < short)
+        return F.when(line["length"] >= short, line).otherwise(F.struct(
+            F.aggregate(joined, F.lit(0), lambda n, x: n + x["length"]).alias("length"),
+            F.array_distinct(F.flatten(F.transform(joined, lambda x: x["words"]))).alias("words")))
+
+    return (lines.select("id", F.posexplode(F.transform("lines", block)).alias("block", "found"))
+            .select("id", "block", "found.length", "found.words").filter(F.size("words") > 0))
+
+
 def match_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", short: int = 25, run: int = 4) -> DataFrame:
     """Pairs of text block and notice: (id, block, label, containment), the last at least `threshold`.
 
-    Blocks are the lines of a text, numbered from 0.  Words are compared in
-    lower case; `containment` is the share of the notice's distinct words that
-    the block has.
+    Every line, numbered from 0, starts a block.  A line of `short` words or
+    more is a block of its own; a shorter one is joined with the short ones
+    among the `run` - 1 lines after it.  Words are compared in lower case;
+    `containment` is the share of the notice's distinct words that the block has.
     """
     spark = docs.sparkSession
     words = {label: sorted({w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()})
              for label, text in notices.items()}
     known = F.array(*map(F.lit, sorted({w for own in words.values() for w in own})))
-    in_block = F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0))
-    blocks = stored(docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("block", "line"))
-                    .select("id", "block", in_block.alias("words"))
-                    .select("id", "block", F.size("words").alias("length"), F.array_intersect("words", known).alias("words"))
-                    .filter(F.size("words") > 0), "blocks")
+    blocks = stored(_text_blocks(docs, known, id_col, text_col, short, run), "blocks")
     # one row per word of the notices at most
     seen = {r["word"]: r["count"] for r in
             blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
