@@ -13,7 +13,7 @@ import pytest
 
 from topicflow.plans import audits, codecs, groups, keyed, moves, publishing, reports, stats, streams
 
-from helpers import ascii_lower, assert_same, decoded, messages, rows, sessions_of, spark_rows, utc
+from helpers import ascii_lower, assert_same, canon, decoded, messages, rows, sessions_of, spark_rows, utc
 from plain_codec import FIELDS, encode_plain, java_double, read
 
 SCALES = ["sf0.001", "odd"]
