@@ -52,6 +52,21 @@ def test_toxic_texts_are_found_among_unseen_ones(spark):
     assert got[0]["evidence"][0]["toxic"] > 0.5
 
 
+def test_copies_of_toxic_examples_are_found_by_all_their_words(spark):
+    rng = random.Random(14)
+    rows = made_up_docs(rng, 600)
+    # invented texts called toxic although no word marks them, each with an unlabelled copy
+    plain = [text for _, text, toxic in made_up_docs(rng, 30) if not toxic][:5]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(n + i, t) for n in (7000, 8000) for i, t in enumerate(plain)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows] + [(7000 + i, 1) for i in range(5)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    for i in range(5):
+        nearest = got[8000 + i]["evidence"][0]
+        assert nearest["example"] == str(7000 + i) and abs(nearest["cosine"] - 1) < 1e-9
+        assert got[8000 + i]["toxicity"] >= 0.3
+
+
 def test_models_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int, grade int")

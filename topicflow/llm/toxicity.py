@@ -1,11 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded set of labelled texts is indexed once: words and word beginnings that
-occur in one class far more than in the other, weighted by TF-IDF, in an
-inverted index whose blocks of examples carry the largest weight of each term.
+A bounded set of labelled texts is indexed once, with all their words weighted
+by TF-IDF, in an inverted index whose blocks of examples carry the largest
+weight of each term.  Words and word beginnings that occur in one class far more
+than in the other weigh more, so that a few of them count in a long text; texts
+without any are compared by their other words, and a copy always has cosine 1.
 A search visits blocks in order of the best cosine they could hold and stops when none can
 beat the neighbours found, so its result equals a full comparison.  Neighbours
-vote with weights that fall with distance, and a logistic curve fitted on the
+vote with weights that fall with the square of the distance, and a logistic curve fitted on the
 examples' own leave-one-out votes turns votes into probabilities.
 """
 
@@ -15,6 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,9 @@ from topicflow.llm.words import plain_words, text_bytes
 _STEMS = range(4, 9)
 _CACHED_WORDS = 200_000
 #: Added to a neighbour's distance, so that exact matches have a finite vote.
-_NEAR = 0.05
+_NEAR = 0.02
+#: Share of a text's squared length that its terms linked with a class get, if it has any.
+_LINKED_SHARE = 0.9
 
 
 def word_terms(word: str) -> list[str]:
@@ -41,17 +46,18 @@ def word_terms(word: str) -> list[str]:
 class BlockMaxIndex:
     """Postings of unit vectors by term, in blocks of `block` consecutive examples."""
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 64):
+    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 1024):
         self.size, self.block = len(vectors), block
-        n_blocks = -(-len(vectors) // block)
-        rows = sorted((t, e, w) for e, v in enumerate(vectors) for t, w in v.items())
-        terms = np.array([r[0] for r in rows], np.int64)
-        self.examples = np.array([r[1] for r in rows], np.int64)
-        self.weights = np.array([r[2] for r in rows])
-        cell = terms * n_blocks + self.examples // block
-        self.starts = np.searchsorted(cell, np.arange(n_terms * n_blocks + 1))
+        n_blocks, n = -(-len(vectors) // block), sum(map(len, vectors))
+        terms = np.fromiter(chain.from_iterable(vectors), np.int64, n)
+        examples = np.repeat(np.arange(len(vectors)), [len(v) for v in vectors])
+        weights = np.fromiter(chain.from_iterable(v.values() for v in vectors), float, n)
+        cell = terms * n_blocks + examples // block
+        order = np.argsort(cell, kind="stable")
+        self.places, self.weights = (examples % block)[order], weights[order]
+        self.starts = np.searchsorted(cell[order], np.arange(n_terms * n_blocks + 1))
         self.block_max = np.zeros(n_terms * n_blocks)
-        np.maximum.at(self.block_max, cell, self.weights)
+        np.maximum.at(self.block_max, cell, weights)
         self.block_max = self.block_max.reshape(n_terms, n_blocks)
 
     def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
@@ -60,107 +66,122 @@ class BlockMaxIndex:
             return []
         terms, weights = np.array(list(query), np.int64), np.array(list(query.values()))
         bounds = weights @ self.block_max[terms]
-        best: list[tuple[float, int]] = []
+        best, at = np.zeros(0), np.zeros(0, np.int64)
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1][0] - 1e-9:
+            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1] - 1e-9:
                 break
-            scores = np.zeros(self.block)
-            for t, w in zip(terms, weights):
-                cell = t * self.block_max.shape[1] + b
-                own = slice(self.starts[cell], self.starts[cell + 1])
-                scores[self.examples[own] - b * self.block] += w * self.weights[own]
+            cells = terms * self.block_max.shape[1] + b
+            first, n = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+            own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            scores = np.bincount(self.places[own], np.repeat(weights, n) * self.weights[own], self.block)
             found = np.flatnonzero(scores)
-            best = sorted([*best, *((round(float(scores[i]), 12), int(i + b * self.block)) for i in found)],
-                          key=lambda x: (-x[0], x[1]))[:k]
-        return best
+            if len(found) > k:  # those below the k-th greatest can't be among the nearest
+                found = found[scores[found] >= np.partition(scores[found], -k)[-k] - 1e-9]
+            best, at = np.append(best, np.round(scores[found], 12)), np.append(at, found + b * self.block)
+            order = np.lexsort((at, -best))[:k]
+            best, at = best[order], at[order]
+        return list(zip(best.tolist(), at.tolist()))
 
 
 @dataclass
 class ToxicityModel:
     """Distinct example vectors with the weight of clean and toxic texts behind each."""
 
-    vocabulary: dict[str, int]
-    idf: np.ndarray
+    linked: dict[str, int]  # codes from 0 of the terms linked with a class
+    vocabulary: dict[bytes, int]  # the codes after them, of all words of the examples
+    idf: np.ndarray  # by code, and last that of a word no text has
     index: BlockMaxIndex
     weights: np.ndarray  # per example: clean, toxic
     names: list[str]  # the id of one text of each example
-    blank: np.ndarray  # weights of the texts without any term of the vocabulary
+    blank: np.ndarray  # weights of the texts without words
     k: int
     slope: float = 1.0
     shift: float = 0.0
     seen: dict = field(default_factory=dict, repr=False)
-    codes: dict[bytes, list[int]] = field(default_factory=dict, repr=False)
+    codes: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
-    def terms(self, text: bytes | None) -> list[int]:
-        """Codes of the vocabulary's terms in a text, repeats included; few words have any."""
-        out, codes, code = [], self.codes, self.vocabulary
+    def terms(self, text: bytes | None) -> dict[int, int]:
+        """How often each known term stands in a text; words that no example has count under negative codes."""
+        out: dict[int, int] = {}
+        codes, linked = self.codes, self.linked
         if len(codes) > _CACHED_WORDS:
             codes.clear()
-        for word in plain_words(text):
+        for i, (word, n) in enumerate(Counter(plain_words(text)).items()):
             own = codes.get(word)
             if own is None:
-                own = codes[word] = [code[t] for t in word_terms(word.decode("utf-8", "replace")) if t in code]
-            if own:
-                out += own
+                stems = word_terms(word.decode("utf-8", "replace")) if linked else ()
+                own = codes[word] = (self.vocabulary.get(word, -1), *(linked[t] for t in stems if t in linked))
+            out[own[0] if own[0] >= 0 else -1 - i] = n
+            for t in own[1:]:
+                out[t] = out.get(t, 0) + n
         return out
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in sorted(counts.items())}
-        norm = math.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / norm for t, w in raw.items()} if norm else {}
+        """The unit vector of a text, without the words that no example has."""
+        codes = np.fromiter(counts, np.int64, len(counts))
+        raw = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[np.maximum(codes, -1)]
+        linked = (codes >= 0) & (codes < len(self.linked))
+        share = _LINKED_SHARE if linked.any() else 0.0
+        for part, size in ((linked, share), (~linked, 1 - share)):
+            if part.any():
+                raw[part] *= math.sqrt(size / (raw[part] ** 2).sum())
+        return dict(zip(codes[codes >= 0].tolist(), raw[codes >= 0].tolist()))
 
     def vote(self, near: list[tuple[float, int]], own: tuple[int, np.ndarray] | None = None) -> float:
         """Share of toxic votes; `own` (example, weights) is left out."""
         total = self.blank / self.blank.sum() * 1e-3 if self.blank.sum() else np.array([1e-3, 0.0])
         if not near:
             total = self.blank + np.array([1e-3, 0.0])
-        for cosine, e in near:
-            w = self.weights[e] - (own[1] if own and own[0] == e else 0)
-            total = total + np.maximum(w, 0) / (_NEAR + max(0.0, 1 - cosine))
+        else:
+            cosines, examples = np.array([c for c, _ in near]), np.array([e for _, e in near])
+            weights = self.weights[examples]
+            if own:
+                weights[examples == own[0]] -= own[1]
+            total = total + (_NEAR + np.maximum(0, 1 - cosines)) ** -2 @ np.maximum(weights, 0)
         return float(total[1] / total.sum())
 
     def score(self, text: bytes | None) -> tuple[float, list[tuple[float, int]]]:
-        counts = Counter(self.terms(text))
-        key = tuple(sorted(counts.items()))
+        key = xxhash.xxh3_128_digest(text or b"")
         if key not in self.seen:
             if len(self.seen) > 50_000:
                 self.seen.clear()
-            near = self.index.nearest(self.vector(counts), self.k)
+            near = self.index.nearest(self.vector(self.terms(text)), self.k)
             self.seen[key] = (1 / (1 + math.exp(-(self.slope * self.vote(near) + self.shift))), near[:3])
         return self.seen[key]
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per example its terms with their counts and a hash of the words around the first place of each."""
+    """Per example its text and terms, with a hash of the words around the first place of each term."""
     for batch in batches:
-        terms, counts, contexts = [], [], []
+        terms, contexts = [], []
         for text in text_bytes(batch.column(2)):
             words = plain_words(text)
-            found: Counter[str] = Counter()
             around: dict[str, int] = {}
             for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
                 own = word_terms(word.decode("utf-8", "replace"))
-                found.update(own)
                 if any(t not in around for t in own):
                     context = xxhash.xxh64_intdigest(before + b" " + after) >> 1
                     for t in own:
                         around.setdefault(t, context)
-            terms.append(list(found))
-            counts.append(list(found.values()))
-            contexts.append([around[w] for w in found])
+            terms.append(list(around))
+            contexts.append(list(around.values()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(terms, pa.list_(pa.string())),
-             pa.array(counts, pa.list_(pa.int32())), pa.array(contexts, pa.list_(pa.int64()))],
-            names=["name", "toxic", "terms", "counts", "contexts"])
+            [*batch.columns, pa.array(terms, pa.list_(pa.string())), pa.array(contexts, pa.list_(pa.int64()))],
+            names=["name", "toxic", "text", "terms", "contexts"])
 
 
-def _document_frequencies(model: ToxicityModel):
+def _document_frequencies(shared):
+    """How many texts have each term, by code; -1 counts all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(model.vocabulary) + 1, np.int64)
+        model = shared.value
+        seen = np.zeros(len(model.idf), np.int64)
         for batch in batches:
             for text in text_bytes(batch.column(0)):
-                seen[[*set(model.terms(text)), -1]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(seen)), pa.int32()), pa.array(seen)], names=["code", "n"])
+                seen[[t for t in model.terms(text) if t >= 0]] += 1
+            seen[-1] += batch.num_rows
+        codes = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.where(codes == len(seen) - 1, -1, codes), pa.int32()), pa.array(seen[codes])], names=["code", "n"])
     return run
 
 
@@ -180,16 +201,16 @@ def _platt(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[f
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2000, max_terms: int = 2048,
-                 false_terms: float = 0.1, min_contexts: int = 3, k: int = 16, id_col: str = "doc_id",
+                 false_terms: float = 0.1, min_contexts: int = 3, k: int = 64, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Index labelled texts as examples.
 
     At most `examples_per_class` texts of each class become examples, those of
-    smallest id hash; they and at most `max_terms` terms are all that the model
-    holds.  Document frequencies come from every text of `docs`.  Terms need
-    `min_contexts` different surroundings, counted instead of texts so that copies
-    of one text weigh no more than one, and a link with the class so strong that `false_terms` terms
-    would reach it by chance.
+    smallest id hash; the model holds all their words.  Document frequencies
+    come from every text of `docs`.  At most `max_terms` terms linked with a class
+    weigh more than others.  They need `min_contexts` different surroundings, counted instead of
+    texts so that copies of one text weigh no more than one, and a link so strong
+    that `false_terms` terms would reach it by chance.
 
     Labels that are null, or whose id is null or not in `docs`, are ignored.
     With labels of one class, or none, every text gets that class's share.
@@ -203,7 +224,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
     texts = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id")
              .select(F.col("_id").cast("string").alias("name"), "toxic", "text"))
     examples = stored(texts.mapInArrow(
-        _example_terms, "name string, toxic int, terms array<string>, counts array<int>, contexts array<long>"), "examples")
+        _example_terms, "name string, toxic int, text string, terms array<string>, contexts array<long>"), "examples")
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     c, t = sizes.get(0, 0), sizes.get(1, 0)
     each = examples.select("toxic", F.inline(F.arrays_zip("terms", "contexts")))
@@ -220,25 +241,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
     chance = 2 * math.log(max(per_term.count(), 1) / false_terms)
     terms = [r["term"] for r in per_term.withColumn("ratio", ratio).filter(F.col("ratio") >= chance)
              .orderBy(F.desc("ratio"), "term").limit(max_terms).collect()]
-    vocabulary = {term: i for i, term in enumerate(terms)}
-    model = ToxicityModel(vocabulary, np.ones(len(terms)), BlockMaxIndex([], 0), np.zeros((0, 2)), [], np.zeros(2), k)
-    seen = np.zeros(len(terms) + 1)
-    for r in (docs.select(F.col(text_col).alias("text")).mapInArrow(_document_frequencies(model), "code int, n long")
+    # at most 2 * examples_per_class texts
+    rows = [(r["name"], r["toxic"], (r["text"] or "").encode())
+            for r in examples.select("name", "toxic", "text").orderBy("name").toLocalIterator()]
+    words = dict.fromkeys(w for *_, text in rows for w in set(plain_words(text)))
+    model = ToxicityModel({term: i for i, term in enumerate(terms)}, {w: i for i, w in enumerate(words, len(terms))},
+                          np.ones(len(terms) + len(words) + 1), BlockMaxIndex([], 0), np.zeros((0, 2)), [], np.zeros(2), k)
+    seen = np.zeros(len(model.idf))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    for r in (docs.select(F.col(text_col).alias("text")).mapInArrow(_document_frequencies(shared), "code int, n long")
               .groupBy("code").agg(F.sum("n").alias("n")).collect()):
         seen[r["code"]] = r["n"]
-    model.idf = np.log((seen[-1] + 1) / (seen[:-1] + 1)) + 1
+    model.idf = np.log((seen[-1] + 1) / (np.append(seen[:-1], 0) + 1)) + 1
 
-    pairs = F.filter(F.arrays_zip("terms", "counts"), lambda p: F.array_contains(F.lit(terms), p["terms"])) \
-        if terms else F.array()
     share = {0: totals.get(0, 0) / max(c, 1), 1: totals.get(1, 0) / max(t, 1)}
     merged: dict[tuple, list] = {}
-    for r in examples.select("name", "toxic", pairs.alias("pairs")).orderBy("name").toLocalIterator():
-        counts = tuple(sorted((vocabulary[p["terms"]], p["counts"]) for p in r["pairs"]))
-        entry = merged.setdefault(counts, [r["name"], np.zeros(2)])
-        entry[1][r["toxic"]] += share[r["toxic"]]
+    for name, toxic, text in rows:
+        entry = merged.setdefault(tuple(sorted(model.terms(text).items())), [name, np.zeros(2)])
+        entry[1][toxic] += share[toxic]
     model.blank = merged.pop((), [None, np.zeros(2)])[1]
     vectors = [model.vector(dict(key)) for key in merged]
-    model.index = BlockMaxIndex(vectors, len(terms))
+    model.index = BlockMaxIndex(vectors, len(terms) + len(words))
     model.names = [name for name, _ in merged.values()]
     model.weights = np.array([w for _, w in merged.values()]).reshape(-1, 2)
     votes = []
@@ -251,6 +274,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
                 votes.append((model.vote(near, (e, one)), toxic, total[toxic]))
     if votes:
         model.slope, model.shift = _platt(*np.array(votes).T)
+    model.codes.clear()
     return model
 
 
@@ -258,8 +282,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Every row of `docs` with `toxicity` (a probability) and `evidence`.
 
     `evidence` names up to three nearest examples with cosine and toxic share.
-    Null and empty texts, and texts without any term of the vocabulary, get the
-    share of toxic texts among examples without one.  Columns of these names
+    Null and empty texts, and texts without any word of an example, get the
+    share of toxic texts among examples without words.  Columns of these names
     are replaced; others pass through.
     """
     docs = docs.drop("toxicity", "evidence")
