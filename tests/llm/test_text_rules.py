@@ -60,6 +60,20 @@ def test_bands_reject_texts_unlike_their_language(spark, vocabulary):
     assert sum(r["kept"] for r in got.values()) >= 195
 
 
+def test_copies_of_a_text_do_not_narrow_the_band(spark, vocabulary):
+    rng = random.Random(15)
+    common = "people water house time great small world school never between country under while story".split()
+    long = "international responsibility communication understanding administration environmental".split()
+    rows = [(i, " ".join(rng.choices(common, k=200 - i) + rng.choices(long, k=i)), "en") for i in range(150)]
+    copies = [(1000 + i, rows[75][1], "en") for i in range(1000)]
+    kept = []
+    for docs in (rows, rows + copies):
+        got = apply_quality_rules(spark.createDataFrame(docs, "doc_id long, text string, lang string"), vocabulary,
+                                  max_repeat_percent=100).filter("doc_id < 1000 AND kept").collect()
+        kept.append({r["doc_id"] for r in got})
+    assert kept[0] == kept[1] and len(kept[0]) > 140
+
+
 def contained(text, notice):
     own, block = ({w for w in re.findall(r"\w+", t.lower())} for t in (notice, text))
     return len(own & block) / len(own)

@@ -2,8 +2,8 @@
 
 Text that a general vocabulary knows well has many characters per token, few
 bytes spelled out one by one, and tokens spread evenly.  What is usual differs
-by language, so the accepted band of each measure is taken from all texts of
-the same language.  Plain rules on length and repetition come first.
+by language, so the accepted band of each measure is taken from all distinct
+texts of the same language.  Plain rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,24 +83,27 @@ class WordTokens:
 
 def measure_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
-    """Per row of `docs`: id, `lang`, the counts of `text_counts` and the measures of `WordTokens`."""
+    """Per row of `docs`: id, `lang`, `text_hash`, the counts of `text_counts` and the measures of `WordTokens`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(shared.value)
         for batch in batches:
-            counts, measures = [], []
+            counts, measures, hashes = [], [], []
             for text in text_bytes(batch.column(2)):
                 words = spaced_words(text)
+                hashes.append(xxhash.xxh3_128_digest(text or b""))
                 counts.append(text_counts(text, words))
                 measures.append(tokens.measures(words, counts[-1][1]))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *(pa.array([c[i] for c in counts], pa.int64()) for i in range(len(_FIELDS))),
+                [*batch.columns[:2], pa.array(hashes, pa.binary()),
+                 *(pa.array([c[i] for c in counts], pa.int64()) for i in range(len(_FIELDS))),
                  *(pa.array([m[i] for m in measures], pa.float64()) for i in range(len(MEASURES)))],
-                names=["id", "lang", *_FIELDS, *MEASURES])
+                names=["id", "lang", "text_hash", *_FIELDS, *MEASURES])
 
     return docs.select(F.col(id_col), F.col(lang_col), F.col(text_col)).mapInArrow(run, T.StructType(
         [T.StructField("id", docs.schema[id_col].dataType), T.StructField("lang", docs.schema[lang_col].dataType),
+         T.StructField("text_hash", T.BinaryType()),
          *(T.StructField(c, T.LongType()) for c in _FIELDS), *(T.StructField(c, T.DoubleType()) for c in MEASURES)]))
 
 
@@ -112,8 +116,9 @@ def apply_quality_rules(docs: DataFrame, model: bytes, min_words: int = 50, max_
     marks texts under `min_words` words or with over `max_repeat_percent`
     percent of them in repeated three-word sequences.  For texts that pass, a
     language's band of each measure reaches `fence` times the distance between
-    quartiles beyond them, and further for short texts.  `kept` is true within all bands.  `rejected_by`
-    names the measures outside.
+    quartiles beyond them, and further for short texts; copies of a text count
+    once in the quartiles.  `kept` is true within all bands.  `rejected_by` names
+    the measures outside.
 
     Null and empty texts have no words and fail; null is a language of its own.
     """
@@ -122,7 +127,9 @@ def apply_quality_rules(docs: DataFrame, model: bytes, min_words: int = 50, max_
     measured = measured.withColumn("base_failed", failed)
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES]
     quartiles.append(F.percentile_approx("n_words", 0.5, 1000).alias("_usual_words"))
-    bands = stored(measured.filter("NOT base_failed").groupBy(F.col("lang").alias("_lang")).agg(*quartiles), "bands")
+    distinct = (measured.filter("NOT base_failed").select("lang", "text_hash", "n_words", *MEASURES)
+                .dropDuplicates())  # equal texts have equal measures
+    bands = stored(distinct.groupBy(F.col("lang").alias("_lang")).agg(*quartiles), "bands")
     outside = []
     for m in MEASURES:
         low, high = F.col(f"_{m}")[0], F.col(f"_{m}")[1]
