@@ -17,9 +17,12 @@ def split_lines(text: str) -> Pieces:
 
 
 def line_windows(pieces: Pieces, lines: int) -> Iterator[tuple[int, int, str]]:
-    """Every `lines` consecutive lines that are not blank; blank lines between them belong to the window."""
+    """Every `lines` consecutive lines that are not blank; blank lines between them belong to the window.
+
+    A text of fewer such lines is one window.
+    """
     full = [(k, s) for k, p in enumerate(pieces) if (s := p.strip())]
-    for i in range(len(full) - lines + 1):
+    for i in range(max(1, len(full) - lines + 1) if full else 0):
         window = full[i:i + lines]
         yield window[0][0], window[-1][0] - window[0][0] + 1, "\n".join(s for _, s in window)
 
@@ -33,10 +36,10 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3, id_col: str = "doc_id
     under a window that a smaller document id, or an earlier place of the same
     text, also has are removed.  Adds `n_lines` and `n_removed`.
 
-    A text of fewer lines stays as it is, as do null and empty texts and rows
-    with a null id; a text all of which was seen before becomes empty.  Rows
-    that share an id count as copies of one document.  Other columns pass
-    through.
+    A text of fewer lines is compared as a whole with others of as few.  Null,
+    empty and blank texts and rows with a null id stay as they are; a text all
+    of which was seen before becomes empty.  Rows that share an id count as
+    copies of one document.  Other columns pass through.
     """
     return cut_later_copies(docs, split_lines, partial(line_windows, lines=lines), id_col, text_col,
                             "n_lines", "n_removed")
