@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 
+import xxhash
 from pyspark.sql import DataFrame
 
 from topicflow.llm.repeats import Pieces, cut_later_copies
@@ -15,18 +16,38 @@ _SENTENCE = re.compile(r"[^.!?\n。！？]*(?:[.!?](?!\s)[^.!?\n。！？]*)*(?:
 _WORD = re.compile(r"\S+\s*")
 
 
+def cut_places(words: list[str], window: int) -> list[int]:
+    """Places after which to cut: the last word of least hash in every `window` consecutive words.
+
+    They depend on the words nearby only, so they are the same wherever a
+    passage stands, and no two are more than `window` words apart.
+    """
+    hashes = [xxhash.xxh3_64_intdigest(w.strip()) for w in words]
+    places, at = [], -1
+    for end in range(window - 1, len(words)):
+        before, start = at, end - window + 1
+        if at < start:
+            own = hashes[start:end + 1]
+            at = end - own[::-1].index(min(own))
+        elif hashes[end] <= hashes[at]:
+            at = end
+        if at != before:
+            places.append(at + 1)
+    return places
+
+
 def split_sentences(text: str, max_words: int) -> Pieces:
-    """Sentences in order; one longer than `max_words` is cut every `max_words` words from its start."""
+    """Sentences in order; one longer than `max_words` is cut where its words say so, into no longer pieces."""
     pieces: Pieces = []
     for sentence in _SENTENCE.findall(text):
-        if sentence.count(" ") < max_words:
+        if len(sentence.split()) <= max_words:
             if sentence:
                 pieces.append(sentence)
             continue
         words = _WORD.findall(sentence)
-        lead = sentence[:len(sentence) - sum(map(len, words))]
-        parts = ["".join(words[i:i + max_words]) for i in range(0, len(words), max_words)] or [""]
-        pieces += [lead + parts[0], *parts[1:]]
+        words[0] = sentence[:len(sentence) - sum(map(len, words))] + words[0]
+        places = cut_places(words, max_words)
+        pieces += [part for i, j in zip([0, *places], [*places, len(words)]) if (part := "".join(words[i:j]))]
     return pieces
 
 
