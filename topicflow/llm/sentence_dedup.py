@@ -13,7 +13,14 @@ from topicflow.llm.repeats import Pieces, cut_later_copies
 
 #: A sentence with the white space after it: up to an end mark followed by white space, or a line end.
 _SENTENCE = re.compile(r"[^.!?\n。！？]*(?:[.!?](?!\s)[^.!?\n。！？]*)*(?:[.!?。！？]+\s*|\n\s*|$)")
-_WORD = re.compile(r"\S+\s*")
+#: Scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = "\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+#: A word with the white space after it; in those scripts every character counts as one.
+_WORD = re.compile(rf"[{_UNSPACED}][^\w\s]*\s*|[^\s{_UNSPACED}]+\s*")
+
+
+def count_words(text: str) -> int:
+    return len(text.split()) if text.isascii() else len(_WORD.findall(text))
 
 
 def cut_places(words: list[str], window: int) -> list[int]:
@@ -40,7 +47,7 @@ def split_sentences(text: str, max_words: int) -> Pieces:
     """Sentences in order; one longer than `max_words` is cut where its words say so, into no longer pieces."""
     pieces: Pieces = []
     for sentence in _SENTENCE.findall(text):
-        if len(sentence.split()) <= max_words:
+        if count_words(sentence) <= max_words:
             if sentence:
                 pieces.append(sentence)
             continue
@@ -54,7 +61,7 @@ def split_sentences(text: str, max_words: int) -> Pieces:
 def sentence_runs(pieces: Pieces, sentences: int, min_words: int) -> Iterator[tuple[int, int, str]]:
     """From every sentence the shortest run of at least `sentences` sentences and `min_words` words."""
     keys = [" ".join(p.split()) for p in pieces]
-    sizes = [k.count(" ") + 1 if k else 0 for k in keys]
+    sizes = [count_words(k) for k in keys]
     end = words = 0
     for start in range(len(pieces)):
         while end < len(pieces) and (end - start < sentences or words < min_words):
@@ -71,7 +78,8 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 3, min_words: in
     """Every row of `docs` with repeated sentence runs cut from its text.
 
     Runs of `sentences` consecutive sentences (and at least `min_words` words)
-    slide over every text; white space does not matter.  All sentences under a
+    slide over every text; white space does not matter, and in scripts without
+    spaces every character counts as a word.  All sentences under a
     run that a smaller document id, or an earlier place of the same text, also
     has are removed.  Adds `n_sentences` and `n_removed`.
 
