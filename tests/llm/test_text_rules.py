@@ -1,5 +1,6 @@
 """Word rules, license scans and chat formatting, against plain Python."""
 
+import math
 import os
 import random
 import re
@@ -79,12 +80,21 @@ def contained(text, notice):
     return len(own & block) / len(own)
 
 
-def text_blocks(text):
-    """Lines of 25 words or more, and from every other line the short ones among it and the three after it."""
-    lines = text.split("\n")
-    long = [len(re.findall(r"\w+", line)) >= 25 for line in lines]
-    for i, line in enumerate(lines):
-        yield line if long[i] else " ".join(x for x, is_long in zip(lines[i:i + 4], long[i:]) if not is_long)
+def word_windows(text, notice):
+    """All runs of half as many words again as the notice has."""
+    words, size = re.findall(r"\w+", text), math.ceil(1.5 * len(re.findall(r"\w+", notice)))
+    return [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
+
+
+def test_notices_are_found_wherever_lines_end(spark):
+    notice = NOTICES["bsd"]
+    spread = "This article is free to read. And so is software, which was released long ago, " \
+             "into what some call the unencumbered realm of public life, a domain of its own"
+    filler = "word " * 30
+    texts = [textwrap.fill(notice, 16), notice.replace(" ", "\n\n"), f"{filler}{notice[:60]}\n{notice[60:]}",
+             filler + notice + filler, spread]
+    rows = scan_licenses(spark.createDataFrame([*enumerate(texts), (None, notice)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == {0: "bsd", 1: "bsd", 2: "bsd", 3: "bsd", 4: "", None: "bsd"}
 
 
 def test_licenses_match_a_plain_scan(spark):
@@ -106,7 +116,7 @@ def test_licenses_match_a_plain_scan(spark):
         places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
         base = {label for _, label in places}
-        shares = {label: max(contained(b, notice) for b in text_blocks(text or "")) for label, notice in NOTICES.items()}
+        shares = {label: max(contained(b, notice) for b in word_windows(text or "", notice)) for label, notice in NOTICES.items()}
         more = {label for label, share in shares.items() if share >= 0.9}
         r = got[i]
         assert (r["n_words"], r["n_base"]) == (len(words), len(places))

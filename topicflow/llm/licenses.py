@@ -1,25 +1,20 @@
 """License scans: phrases that name a license, and text blocks that hold a license notice.
 
-The second part is an exact set-similarity join between text blocks (long lines,
-or runs of short ones, as notices are often wrapped) and notice templates.  A block matches if it holds at least a given share of a
-template's distinct words.  Words are ordered by how many blocks have them, the
-rarest first.  If a block may miss m of a template's words, one of the
-template's m + 1 rarest is in it (prefix filter); the word it meets first in
-that order leaves only the words after it to be found (positional filter); and
-a block of fewer distinct words than needed cannot match (length filter).
+The second part looks at windows of consecutive words, wherever lines end, a bit
+longer than the notice, as names and version numbers may stand in between.  A window
+matches if it holds at least a given share of the notice's distinct words.  Only
+texts that hold so many of them at all are searched window by window.
 Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.store import stored
-
 #: Words that name a license wherever they stand consecutively, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -67,58 +62,44 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, id_col:
                                                for p, label in phrases.items())).alias("phrases")))
 
 
-def _text_blocks(docs: DataFrame, known: Column, id_col: str, text_col: str, short: int, run: int) -> DataFrame:
-    """Blocks with a word of `known`: (id, block, length in words, those words)."""
-    line_words = F.transform(F.split(text_col, "\n"),
-                             lambda line: F.regexp_extract_all(F.lower(line), F.lit(_WORD), F.lit(0)))
-    lines = docs.select(F.col(id_col).alias("id"), F.transform(line_words, lambda w: F.struct(
-        F.size(w).alias("length"), F.array_intersect(w, known).alias("words"))).alias("lines"))
-
-    def block(line: Column, at: Column) -> Column:
-        joined = F.filter(F.slice("lines", at + 1, run), lambda x: x["length"] < short)
-        return F.when(line["length"] >= short, line).otherwise(F.struct(
-            F.aggregate(joined, F.lit(0), lambda n, x: n + x["length"]).alias("length"),
-            F.array_distinct(F.flatten(F.transform(joined, lambda x: x["words"]))).alias("words")))
-
-    return (lines.select("id", F.posexplode(F.transform("lines", block)).alias("block", "found"))
-            .select("id", "block", "found.length", "found.words").filter(F.size("words") > 0))
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)` with `value` computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
 
 
-def match_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9,
-                  id_col: str = "doc_id", text_col: str = "text", short: int = 25, run: int = 4) -> DataFrame:
-    """Pairs of text block and notice: (id, block, label, containment), the last at least `threshold`.
+def match_notices(text: Column, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9,
+                  stretch: float = 1.5) -> Column:
+    """The notices in a text as an array of (label, containment), the last at least `threshold`.
 
-    Every line, numbered from 0, starts a block.  A line of `short` words or
-    more is a block of its own; a shorter one is joined with the short ones
-    among the `run` - 1 lines after it.  Words are compared in lower case;
-    `containment` is the share of the notice's distinct words that the block has.
+    `containment` is the greatest share of the notice's distinct words, in lower
+    case, that `stretch` times as many consecutive words as the notice has hold.
     """
-    spark = docs.sparkSession
-    words = {label: sorted({w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()})
-             for label, text in notices.items()}
-    known = F.array(*map(F.lit, sorted({w for own in words.values() for w in own})))
-    blocks = stored(_text_blocks(docs, known, id_col, text_col, short, run), "blocks")
-    # one row per word of the notices at most
-    seen = {r["word"]: r["count"] for r in
-            blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
-    heads = []
-    for label, own in words.items():
-        ranked = sorted(own, key=lambda w: (seen.get(w, 0), w))
-        need = math.ceil(threshold * len(ranked) - 1e-9)
-        heads += [F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(need).alias("need"),
-                           F.array(*map(F.lit, ranked)).alias("notice"), F.lit(at).alias("at"))
-                  for at, word in enumerate(ranked[:len(ranked) - need + 1])]
-    prefixes = spark.range(1).select(F.inline(F.array(*heads)))
-    rare = F.array(*(h["word"] for h in heads))
-    before = F.size(F.array_intersect(F.expr("slice(notice, 1, at)"), F.col("words")))
-    found = F.size(F.array_intersect("notice", "words"))
-    return (blocks.select("*", F.explode(F.array_intersect("words", rare)).alias("word"))
-            .join(F.broadcast(prefixes), "word")  # as many rows as the notices have rare words
-            .filter(F.col("length") >= F.col("need"))
-            # a pair is looked at once, at its rarest common word; the words after it must suffice
-            .filter((before == 0) & (F.size("notice") - F.col("at") >= F.col("need")))
-            .filter(found >= F.col("need"))
-            .select("id", "block", "label", (found / F.size("notice")).alias("containment")))
+    templates, known = [], set()
+    for label, notice in notices.items():
+        words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
+        own = sorted(set(words))
+        known |= set(own)
+        templates.append(F.struct(
+            F.lit(label).alias("label"), F.array(*map(F.lit, own)).alias("words"),
+            F.lit(math.ceil(threshold * len(own) - 1e-9)).alias("need"),
+            F.lit(math.ceil(stretch * len(words))).alias("length")))
+    every = F.array(*map(F.lit, sorted(known)))
+
+    def most(words: Column, notice: Column) -> Column:
+        # a window that starts at another word holds no more than the one from the next word of the notice
+        held = F.transform(words, lambda w, i: F.when(
+            F.array_contains(notice["words"], w),
+            F.size(F.array_intersect(notice["words"], F.slice(words, i + 1, notice["length"])))))
+        return F.struct(notice["label"].alias("label"),
+                        (F.array_max(held) / F.size(notice["words"])).alias("containment"),
+                        (F.array_max(held) >= notice["need"]).alias("enough"))
+
+    def search(words: Column) -> Column:
+        possible = _bound(F.array_intersect(words, every), lambda own: F.filter(
+            F.array(*templates), lambda n: F.size(F.array_intersect(n["words"], own)) >= n["need"]))
+        return F.filter(F.transform(possible, lambda n: most(words, n)), lambda m: m["enough"])
+
+    return _bound(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), F.lit(0)), search)
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
@@ -131,20 +112,19 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     the notices), and `score`: 1 where a phrase stands, else the greatest
     containment of a notice that reached the threshold, else 0.
 
-    Null and empty texts have no words and no labels.  Rows that share an id
-    share the labels of their notices; rows with a null id get none.
+    Null and empty texts have no words and no labels.
     """
-    base = find_phrases(docs, phrases, id_col, text_col)
+    # the notices travel with the id through the search for phrases
+    noted = docs.select(F.struct(F.col(id_col).alias("id"), match_notices(F.col(text_col), notices, threshold).alias("notes"))
+                        .alias("_row"), F.col(text_col).alias("_text"))
+    base = find_phrases(noted, phrases, "_row", "_text")
     places = F.flatten(F.transform("phrases", lambda p: p["at"]))
     own = F.transform(F.filter("phrases", lambda p: F.size(p["at"]) > 0), lambda p: p["label"])
-    notes = (match_notices(docs, notices, threshold, id_col, text_col).groupBy(F.col("id").alias("_id"))
-             .agg(F.collect_set("label").alias("more"), F.max("containment").alias("most")))
-    more = F.coalesce("more", F.array().cast("array<string>"))
-    return (base.select("id", "n_words", places.alias("places"), own.alias("own"))
-            .join(notes, F.col("id") == F.col("_id"), "left")
+    return (base.select("id.id", "n_words", places.alias("places"), own.alias("own"),
+                        F.col("id.notes.label").alias("more"), F.array_max("id.notes.containment").alias("most"))
             .select(F.col("id").alias(id_col), "n_words", F.size("places").cast("long").alias("n_base"),
                     F.array_min("places").cast("long").alias("first_word"),
                     F.array_max("places").cast("long").alias("last_word"),
                     F.array_join(F.array_sort(F.array_distinct("own")), ",").alias("base_labels"),
-                    F.array_join(F.array_sort(F.array_union("own", more)), ",").alias("labels"),
+                    F.array_join(F.array_sort(F.array_union("own", "more")), ",").alias("labels"),
                     F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("most", F.lit(0.0))).alias("score")))
