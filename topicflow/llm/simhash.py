@@ -191,7 +191,12 @@ def group_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_c
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose id is the smallest of their component; rows with a null id stay."""
-    copies = (group_near_copies(docs, shingle, distance, id_col, text_col)
-              .filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")))
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+    """One row of each component of near copies: that of the smallest id, null ids last.
+
+    Of rows that share this id one stays.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    copies = (group_near_copies(rows.select(key.alias("_key"), F.col(text_col).alias("_text")), shingle, distance, "_key", "_text")
+              .filter(F.col("_key.row") != F.col("component_id.row")).select(F.col("_key.row").alias("_copy")))
+    return rows.join(copies, F.col("_row") == F.col("_copy"), "left_anti").drop("_row")
