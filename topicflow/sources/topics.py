@@ -18,7 +18,7 @@ from topicflow.sources.tables import is_file, path_exists
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
-def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A streaming file source needs a folder; a single file is read through a glob filter."""
     if is_file(spark, path):
         return os.path.dirname(path.rstrip("/")) or "/", os.path.basename(path.rstrip("/"))
@@ -52,7 +52,7 @@ def read_topic(
         if start == "latest" or not path_exists(spark, path):
             return spark.createDataFrame([], ENVELOPE)
         return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
-    location, glob = _stream_location(spark, path)
+    location, glob = stream_location(spark, path)
     reader = spark.readStream.schema(ENVELOPE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
