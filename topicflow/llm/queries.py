@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicflow.llm.decontaminate import find_passages
 from topicflow.llm.fertility import apply_quality_rules
+from topicflow.llm.filter_audit import audit_filters
 from topicflow.llm.licenses import scan_licenses
 from topicflow.llm.line_dedup import remove_repeated_lines
 from topicflow.llm.mixing import plan_copies
@@ -16,7 +17,9 @@ from topicflow.llm.quality import fit_quality, score_quality
 from topicflow.llm.sentence_dedup import remove_repeated_sentences
 from topicflow.llm.simhash import group_near_copies
 from topicflow.llm.toxicity import fit_toxicity, score_toxicity
-from topicflow.sources.tables import load_table
+from topicflow.llm.vector_search import nearest_vectors, whole_vector
+from topicflow.session import new_run_dir
+from topicflow.sources.tables import load_table, table_path
 
 #: A text is called toxic from this probability up.
 TOXIC_FROM = 0.3
@@ -104,3 +107,15 @@ def token_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that every document names or quotes."""
     return scan_licenses(load_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, by inner product of their components in 256ths."""
+    rows = load_table(spark, data_dir, "embeddings").select("vec_id", whole_vector(F.col("embedding")).alias("vector"))
+    return nearest_vectors(rows, F.col("vec_id") % every == 0)
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of every language, in every order of the filters."""
+    return audit_filters(spark, table_path(data_dir, "documents"), load_table(spark, data_dir, "labels"),
+                         new_run_dir(spark, "filter-audit"))
