@@ -5,31 +5,35 @@ positions, at the topic's end, or at the beginning.  From then on the
 checkpoint decides which files are new, and no offset is taken as a sign that a
 message was read: files with lower offsets may become visible after files with
 higher ones.  Stored copies of a message that arrive in a later micro-batch are
-recognised by (topic, partition, offset) in a slim table of delivered messages.
-Its folders are offset buckets, of which a micro-batch lists and reads only
-those it touches, so a reader doesn't slow down with the age of its stream.
+recognised by (topic, partition, offset) in a table of the offsets delivered so
+far.  It holds ranges, so a contiguous stream leaves one range per partition and
+offset bucket, however many messages and micro-batches it had.  A micro-batch
+lists, reads and rewrites only the buckets of each partition that it touches.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators.groups import CommitLog
 from topicflow.operators.messages import distinct_messages
+from topicflow.operators.offset_ranges import RANGES, as_ranges, merge_ranges, split_by_ranges
 from topicflow.operators.sequence import OFFSET_BUCKET
-from topicflow.operators.sinks import write_batch
-from topicflow.sources.tables import list_dirs, path_exists, read_text_file, write_text_file
+from topicflow.operators.sinks import BATCH_COL, write_batch
+from topicflow.sources.tables import list_dirs, path_exists, read_text_file, remove_folder, write_text_file
 from topicflow.sources.topics import end_offsets, read_topic
 
 _KEYS = ["topic", "partition", "offset"]
-_DELIVERED = "topic string, partition int, offset bigint, bucket bigint, batch string"
+_DELIVERED = f"{RANGES}, {BATCH_COL} string"
+
+Cell = tuple[int, int]
 
 
 def _by_partition(rows: DataFrame, column: str) -> dict[int, int]:
@@ -79,49 +83,85 @@ class Reader:
         committed = {} if group is None else _by_partition(commits.positions(spark, group, topic), "position")
         self.positions = {**self.starts, **committed}
         self.ends = dict(self.positions)
+        self._spans: list[Row] = []
+        self._near: DataFrame | None = None
+        self._written: dict[Cell, str] = {}
+        self._replaced: tuple[str, list[str]] = ("", [])
 
-    def _delivered(self, spark: SparkSession, low: int, high: int) -> DataFrame | None:
-        """Delivered messages in the buckets of the offsets `low` to `high`."""
+    def _delivered(self, spark: SparkSession, buckets: dict[int, Container[int]]) -> DataFrame | None:
+        """Ranges of delivered offsets in the given buckets of each partition."""
         path = f"{self.folder}/delivered"
-        kept = [d for d in list_dirs(spark, path)
-                if d.startswith("bucket=") and low // OFFSET_BUCKET <= int(d[7:]) <= high // OFFSET_BUCKET]
-        if not kept:
-            return None
-        return spark.read.schema(_DELIVERED).option("basePath", path).parquet(*(f"{path}/{d}" for d in kept))
+        kept = [f"{path}/partition={p}/{d}" for p, wanted in sorted(buckets.items())
+                for d in list_dirs(spark, f"{path}/partition={p}") if d.startswith("bucket=") and int(d[7:]) in wanted]
+        return spark.read.schema(_DELIVERED).option("basePath", path).parquet(*kept) if kept else None
 
     def unread(self, batch: DataFrame, name: str) -> DataFrame:
         """Each message of micro-batch `name` once, without those of other micro-batches."""
-        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-        seen = None if low is None else self._delivered(batch.sparkSession, low, high)
-        fresh = distinct_messages(batch)
-        return fresh if seen is None else fresh.join(seen.filter(F.col("batch") != name), _KEYS, "left_anti")
+        spark, fresh = batch.sparkSession, distinct_messages(batch)
+        self._drop_replaced(spark, name)
+        bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint").alias("bucket")
+        self._spans = batch.groupBy("partition", bucket).agg(
+            F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        touched: dict[int, set[int]] = {}
+        for r in self._spans:
+            touched.setdefault(r["partition"], set()).add(r["bucket"])
+        seen = self._delivered(spark, touched)
+        self._near = None if seen is None else seen.filter(F.col(BATCH_COL) != name).drop(BATCH_COL)
+        if self._near is None:
+            return fresh
+        met = self._near.join(spark.createDataFrame(self._spans, "partition int, bucket bigint, low bigint, high bigint"),
+                              ["partition", "bucket"]).filter("first <= high AND last >= low")
+        if met.isEmpty():  # as for every new part of a topic
+            return fresh
+        again = split_by_ranges(batch.select(*_KEYS), met.select(*self._near.columns), OFFSET_BUCKET).filter("inside")
+        return fresh.join(again.select(*_KEYS), _KEYS, "left_anti")
 
     def record(self, fresh: DataFrame, name: str, run_id: str, batch_id: int) -> None:
         """Note the messages as delivered and, for a group, commit how far it has read without a hole."""
-        ends = _by_partition(end_offsets(fresh), "end_offset")
-        if not ends:
+        if not self._spans:
             return
-        spark = fresh.sparkSession
-        bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint").alias("bucket")
-        # A bucket holds a bounded number of offsets per partition.  This comes last: the write drops the cached
-        # `fresh`, which was compared with the same table.
-        write_batch(fresh.select(*_KEYS, bucket).repartition("bucket"), f"{self.folder}/delivered", name, ["bucket"])
+        # This comes last: the write drops the cached `fresh`, which was compared with the same table.
+        self._note(fresh, name)
         if self.group is None:
             return
-        ends = {p: max(end, self.ends.get(p, 0)) for p, end in ends.items()}
+        spark, ends = fresh.sparkSession, {}
+        for r in self._spans:
+            ends[r["partition"]] = max(r["high"] + 1, ends.get(r["partition"], self.ends.get(r["partition"], 0)))
         self.ends.update(ends)
         if isinstance(self.source, str):
             ends = self._without_holes(spark, ends)
         self.positions.update(ends)
         self.commits.commit(spark, ends, self.group, self.topic, run_id, batch_id)
 
+    def _note(self, fresh: DataFrame, name: str) -> None:
+        """Write the touched buckets anew, with the micro-batch's offsets merged in."""
+        path, ranges = f"{self.folder}/delivered", as_ranges(fresh, OFFSET_BUCKET)
+        if self._near is not None:
+            ranges = ranges.unionByName(self._near)
+        write_batch(merge_ranges(ranges), path, name, ["partition", "bucket"])
+        cells = [(r["partition"], r["bucket"]) for r in self._spans]
+        self._replaced = name, [f"{path}/partition={p}/bucket={b}/{BATCH_COL}={self._written[p, b]}" for p, b in cells
+                                if self._written.get((p, b), name) != name]
+        self._written.update(dict.fromkeys(cells, name))
+
+    def _drop_replaced(self, spark: SparkSession, name: str) -> None:
+        """Remove what the micro-batch before `name` replaced, if this reader wrote it; that one is done for good."""
+        by, folders = self._replaced
+        if by != name:
+            for folder in folders:
+                remove_folder(spark, folder)
+            self._replaced = by, []
+
     def _without_holes(self, spark: SparkSession, ends: dict[int, int]) -> dict[int, int]:
         """The ends, or where a stored message below them is still unread, that message."""
-        ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= self.positions.get(p, 0))
-                             & (F.col("offset") < end) for p, end in sorted(ends.items())])
-        seen = self._delivered(spark, min(self.positions.get(p, 0) for p in ends), max(ends.values()))
+        starts = {p: self.positions.get(p, 0) for p in ends}
+        ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= starts[p]) & (F.col("offset") < end)
+                             for p, end in sorted(ends.items())])
+        seen = self._delivered(spark, {p: range(starts[p] // OFFSET_BUCKET, end // OFFSET_BUCKET + 1)
+                                       for p, end in ends.items()})
         waiting = read_topic(spark, self.source).select(*_KEYS).filter(ahead)
-        waiting = waiting if seen is None else waiting.join(seen, _KEYS, "left_anti")
+        if seen is not None:
+            waiting = split_by_ranges(waiting, seen.drop(BATCH_COL), OFFSET_BUCKET).filter("NOT inside")
         holes = _by_partition(waiting.groupBy("partition").agg(F.min("offset").alias("first")), "first")
         return {p: holes.get(p, end) for p, end in ends.items()}
 
