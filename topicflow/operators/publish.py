@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import encode_avro
 from topicflow.functions.routing import route_by_key_suffix
+from topicflow.operators.publish_log import PublishLog
 from topicflow.operators.sequence import rank_within
 from topicflow.schemas import TRANSACTION_FIELDS
-from topicflow.sources.topics import append_messages, end_offsets, read_topic
+from topicflow.sources.topics import FILE_MESSAGES, append_in_order, end_offsets, per_partition, read_topic
 
 SEQ_BUCKET = 1 << 18
 
@@ -77,14 +78,17 @@ def assign_offsets(messages: DataFrame, ends: Mapping[int, int], order_by: str =
     """offset = E(partition) + 0-based rank of the message within its partition; E is 0 where `ends` has none."""
     ranked = rank_within(messages, ["partition"], [order_by],
                          F.floor(F.col(order_by) / F.lit(SEQ_BUCKET)).cast("bigint"), "__rank")
-    end = F.lit(0).cast("bigint")
-    for partition, offset in sorted(ends.items()):
-        end = F.when(F.col("partition") == partition, F.lit(offset).cast("bigint")).otherwise(end)
-    return ranked.withColumn("offset", end + F.col("__rank")).drop("__rank")
+    return ranked.withColumn("offset", per_partition(ends) + F.col("__rank")).drop("__rank")
+
+
+def partition_sizes(messages: DataFrame) -> dict[int, int]:
+    """Messages per topic partition."""
+    return {r["partition"]: r["count"] for r in messages.groupBy("partition").count().collect()}
 
 
 def publish(spark: SparkSession, messages: DataFrame, topic_path: str, topic: str,
-            timestamp: Column | None = None, order_by: str = "seq", stored: DataFrame | None = None) -> DataFrame:
+            timestamp: Column | None = None, order_by: str = "seq", stored: DataFrame | None = None,
+            log: str | None = None, per_file: int = FILE_MESSAGES) -> DataFrame:
     """Append `messages` (seq, key, value, partition) to a topic folder.
 
     Offsets continue each partition's end; the message timestamp is the
@@ -93,14 +97,31 @@ def publish(spark: SparkSession, messages: DataFrame, topic_path: str, topic: st
     only their partitions and offsets are read.  The partition ends, one number
     each, are known before anything is written, so the
     returned rows (seq, key, value, partition, offset, timestamp) are exactly
-    the appended ones even when recomputed.  `messages` is read twice (to
-    count and to number); pass a checkpointed or cheap DataFrame.  Existing
-    files are never rewritten.
+    the appended ones even when recomputed.  `messages` is read several times
+    (to count and to number); pass a checkpointed or cheap DataFrame.  Existing
+    files are never rewritten, and a new one holds up to `per_file` messages of
+    one partition.
+
+    `log` names a folder in which the runs for these records are noted.  With
+    it, records that an earlier run published are left out, also if that run was
+    stopped, and a run without anything to add leaves no trace.
     """
     before = read_topic(spark, topic_path) if stored is None else stored
+    if log is not None:
+        messages = messages.join(PublishLog(log).written(spark, before).select("seq"), "seq", "left_anti")
     ends = {r["partition"]: r["end_offset"] for r in end_offsets(before.select("partition", "offset")).collect()}
     numbered = assign_offsets(messages, ends, order_by)
     ts = timestamp if timestamp is not None else F.lit(dt.datetime.now(dt.timezone.utc))
     numbered = numbered.withColumn("timestamp", ts)
-    append_messages(numbered.withColumn("topic", F.lit(topic)), topic_path)
+    sizes = partition_sizes(messages)
+    run = PublishLog(log).start(numbered) if log is not None and sizes else None
+    append_in_order(numbered.withColumn("topic", F.lit(topic)), topic_path, ends, sizes, per_file)
+    if run is not None:
+        PublishLog(log).finish(spark, run)
     return numbered
+
+
+def published_messages(spark: SparkSession, topic_path: str, log: str) -> DataFrame:
+    """The stored messages of all runs in `log`, with their record's `seq` and the `run` that wrote them."""
+    topic = read_topic(spark, topic_path)
+    return topic.join(PublishLog(log).written(spark, topic), ["partition", "offset"])

@@ -9,7 +9,7 @@ from topicflow.functions.routing import route_by_key_suffix
 from topicflow.functions.text import utf8_text
 from topicflow.operators.keyed_table import read_table
 from topicflow.operators.messages import distinct_messages
-from topicflow.operators.publish import publish, transaction_messages, visit_messages
+from topicflow.operators.publish import partition_sizes, publish, transaction_messages, visit_messages
 from topicflow.operators.sequence import rank_within, time_bucket
 from topicflow.operators.sinks import write_folder
 from topicflow.plans.common import (
@@ -18,7 +18,7 @@ from topicflow.plans.common import (
 from topicflow.session import new_run_dir
 from topicflow.sources.catalog import topic_info
 from topicflow.sources.tables import load_table
-from topicflow.sources.topics import append_messages
+from topicflow.sources.topics import append_in_order
 from topicflow.streaming.ingest import ingest_transactions
 from topicflow.streaming.runner import AVAILABLE_NOW
 
@@ -26,24 +26,26 @@ _OUT = ["seq", "key", "value", "partition", "offset"]
 
 
 def publish_page_visits(spark: SparkSession, data_dir: str, num_partitions: int = VISIT_PARTITIONS,
-                        topic_path: str | None = None) -> DataFrame:
+                        topic_path: str | None = None, log: str | None = None) -> DataFrame:
     """Publish valid page-visit records as keyed text messages, routed by address suffix.
 
     Invalid records go to a quarantine folder with their reason.  Offsets
     continue from each partition's end when the topic folder already holds
-    messages.
+    messages.  With a `log` folder, a later run publishes only what earlier
+    ones, stopped or not, did not.
     """
     root = new_run_dir(spark, "publish-visits")
     topic_path = topic_path or f"{root}/topic"
     msgs = visit_messages(load_table(spark, data_dir, "visit_records"), num_partitions).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "ip", "reason"), f"{root}/quarantine")
     out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), topic_path,
-                  VISIT_TOPIC)
+                  VISIT_TOPIC, log=log)
     return out.select(*_OUT)
 
 
-def publish_transactions(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
-    """Publish complete transaction records as unkeyed Avro messages in seq order."""
+def publish_transactions(spark: SparkSession, data_dir: str, topic_path: str | None = None,
+                         log: str | None = None) -> DataFrame:
+    """Publish complete transaction records as unkeyed Avro messages in seq order; `log` as for page visits."""
     root = new_run_dir(spark, "publish-transactions")
     topic_path = topic_path or f"{root}/topic"
     info = catalog_info(spark, data_dir, TXN_TOPIC)
@@ -51,7 +53,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, topic_path: str | N
                                 info.avro_fields()).checkpoint(eager=True)
     write_folder(msgs.filter(~F.col("ok")).select("seq", "null_fields"), f"{root}/quarantine")
     out = publish(spark, msgs.filter(F.col("ok")).select("seq", "key", "value", "partition"), topic_path,
-                  TXN_TOPIC)
+                  TXN_TOPIC, log=log)
     return out.select(*_OUT)
 
 
@@ -100,7 +102,8 @@ def repartition_visit_topic(spark: SparkSession, data_dir: str, target: str = WI
     ranked = rank_within(routed.filter(F.col("partition").isNotNull()), ["partition"],
                          ["timestamp", "source_partition", "source_offset"], time_bucket(), "offset")
     out = ranked.select("source_partition", "source_offset", "key", "value", "timestamp", "partition", "offset")
-    append_messages(out.withColumn("topic", F.lit(target)), f"{root}/topic")
+    append_in_order(out.withColumn("topic", F.lit(target)), f"{root}/topic", {},
+                    partition_sizes(routed.filter(F.col("partition").isNotNull())))
     return out
 
 

@@ -8,14 +8,17 @@ files, so a streaming reader picks up exactly the new messages.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.schemas import ENVELOPE
 from topicflow.sources.tables import is_file, path_exists
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
+#: Most messages in one file of a published topic.
+FILE_MESSAGES = 1 << 20
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -78,3 +81,30 @@ def read_topic(
 def append_messages(messages: DataFrame, path: str) -> None:
     """Append envelope rows to a topic folder (existing files are never rewritten)."""
     messages.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(path)
+
+
+def per_partition(numbers: Mapping[int, int]) -> Column:
+    """The number given for a row's topic partition, 0 where there is none."""
+    zero = F.lit(0).cast("bigint")
+    if not numbers:
+        return zero
+    pairs = [F.lit(x) for p, n in sorted(numbers.items()) for x in (p, n)]
+    return F.coalesce(F.create_map(*pairs)[F.col("partition")].cast("bigint"), zero)
+
+
+def append_in_order(messages: DataFrame, path: str, starts: Mapping[int, int], sizes: Mapping[int, int],
+                    per_file: int = FILE_MESSAGES) -> None:
+    """Append envelope rows so that each file holds consecutive messages of one partition.
+
+    A reader that starts at some offset then skips all files before it.
+    `starts` has each partition's first new offset (default 0) and `sizes` its
+    number of new messages, whose offsets are consecutive.  A partition of more
+    than `per_file` messages becomes several files, written side by side.
+    """
+    files, first = 0, {}
+    for partition, size in sorted(sizes.items()):
+        first[partition] = files
+        files += -(-size // per_file)
+    if files:
+        place = per_partition(first) + F.floor((F.col("offset") - per_partition(starts)) / per_file)
+        append_messages(messages.repartitionById(files, place.cast("int")).sortWithinPartitions("offset"), path)
