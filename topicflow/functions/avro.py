@@ -16,7 +16,7 @@ ignored on read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,12 +88,15 @@ def _make_binary(out_off: np.ndarray, out_data: np.ndarray, valid: np.ndarray) -
     return arr.cast(pa.binary()) if typ != pa.binary() else arr
 
 
-def decode_batch(values: pa.Array, fields: list[tuple[str, str]]) -> dict[str, pa.Array]:
+def decode_batch(values: pa.Array, fields: list[tuple[str, str]],
+                 only: Collection[str] | None = None) -> dict[str, pa.Array]:
     """Decode a batch of bare Avro datums.
 
-    Returns one array per field (binary for strings, float64 for doubles; null
-    where the datum fails), an `ok` flag, the first failure `reason` and
-    `left_over`, the number of bytes after the datum.
+    All fields are walked, as each starts where the one before it ends, but
+    only those named in `only` (default all) are built.  Returns one array per
+    such field (binary for strings, float64 for doubles; null where the datum
+    fails), an `ok` flag, the first failure `reason` and `left_over`, the number
+    of bytes after the datum.
     """
     n = len(values)
     start, end, data = _binary_parts(values)
@@ -133,16 +136,17 @@ def decode_batch(values: pa.Array, fields: list[tuple[str, str]]) -> dict[str, p
             status[short] = _TRUNC
             alive = status == _OK
             length = np.where(alive, length, 0)
-            parts[name] = ("string", pos.copy(), length)
+            if only is None or name in only:
+                parts[name] = ("string", pos.copy(), length)
             pos = pos + length
         else:
             short = alive & ((end - pos) < 8)
             status[short] = _TRUNC
             alive = status == _OK
-            idx = np.where(alive, pos, 0)[:, None] + np.arange(8, dtype=np.int64)
-            raw = data[np.minimum(idx, maxpos)] if len(data) else np.zeros((n, 8), np.uint8)
-            dbl = np.ascontiguousarray(raw).view("<f8").reshape(n)
-            parts[name] = ("double", dbl)
+            if only is None or name in only:
+                idx = np.where(alive, pos, 0)[:, None] + np.arange(8, dtype=np.int64)
+                raw = data[np.minimum(idx, maxpos)] if len(data) else np.zeros((n, 8), np.uint8)
+                parts[name] = ("double", np.ascontiguousarray(raw).view("<f8").reshape(n))
             pos = pos + 8
     ok = status == _OK
     out: dict[str, pa.Array] = {}
@@ -233,6 +237,7 @@ def decode_avro(
     with_reason: bool = False,
     keep_value: bool = False,
     with_left_over: bool = False,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """Decode a binary column of bare Avro datums into typed columns.
 
@@ -241,8 +246,9 @@ def decode_avro(
     or malformed length, too few bytes); FAILFAST stops the job at the first
     such payload.  `with_reason` adds the first failure met, `keep_value` keeps
     the payload itself (for quarantine) and `with_left_over` adds the number of
-    bytes that follow the record.  Works on batch and streaming
-    DataFrames alike.
+    bytes that follow the record.  `only` names the fields wanted, by default all;
+    a payload is judged by the whole record either way.  Works on batch and
+    streaming DataFrames alike.
     """
     keep = list(keep or [])
     mode = mode.upper()
@@ -252,13 +258,14 @@ def decode_avro(
     keep_schema = T.StructType([src.schema[c] for c in keep])
     if keep_value:
         keep_schema = keep_schema.add(T.StructField("__value", T.BinaryType()))
-    out_schema = _decoded_schema(keep_schema, fields, with_reason, with_left_over)
+    wanted = [(name, ftype) for name, ftype in fields if only is None or name in only]
+    out_schema = _decoded_schema(keep_schema, wanted, with_reason, with_left_over)
     names = [f.name for f in out_schema.fields]
     n_keep = len(keep_schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dec = decode_batch(batch.column(len(keep)), fields)
+            dec = decode_batch(batch.column(len(keep)), fields, only)
             cols = [batch.column(i) for i in range(n_keep)]
             cols += [dec[name] for name in names[n_keep:]]
             yield pa.RecordBatch.from_arrays(cols, names=names)
@@ -274,7 +281,7 @@ def decode_avro(
     select = [F.col(c) for c in keep]
     if keep_value:
         select.append(F.col("__value").alias(value_col))
-    for name, ftype in fields:
+    for name, ftype in wanted:
         if ftype == "string":
             select.append(F.make_valid_utf8(F.col(_RAW + name).cast("string")).alias(name))
         else:

@@ -81,13 +81,15 @@ def _table_meta(spark: SparkSession, table: str) -> tuple[str, list[str], T.Stru
 
 
 def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column,
-                 batch_id: str | None = None, values: Sequence[str] | None = None) -> None:
+                 batch_id: str | None = None, values: Sequence[str] | None = None,
+                 watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Insert new keys and overwrite existing ones; keys not in `df` keep their rows.
 
     Within the batch the row with the greatest version wins per key; against
     the table, the greater version wins.  `batch_id` makes the write
     idempotent (`<query id>-<micro-batch id>` for a stream); by default the
-    next free write number.
+    next free write number.  `watch` is handed the rows as they are written, one
+    per key, and may observe them.
     """
     spark = df.sparkSession
     path, *_ = _table_meta(spark, table)
@@ -95,7 +97,7 @@ def upsert_table(df: DataFrame, table: str, keys: Sequence[str], version: Column
         names = [d.split("=", 1)[1] for d in list_dirs(spark, path) if d.startswith(f"{BATCH_COL}=w")]
         batch_id = f"w{max((int(n[1:]) for n in names if n[1:].isdigit()), default=0) + 1:08d}"
     rows = latest_by_key(df.withColumn(VERSION, version), keys, [VERSION], _values(df, keys, values))
-    write_batch(rows, path, batch_id)
+    write_batch(watch(rows), path, batch_id)
 
 
 def read_table(spark: SparkSession, table: str, with_version: bool = False, where: Column | None = None) -> DataFrame:
@@ -138,21 +140,21 @@ def drop_generation(spark: SparkSession, table: str, gen: int) -> None:
 
 
 def compacting_upserts(spark: SparkSession, table: str, keys: Sequence[str], version: Column,
-                       values: Sequence[str] | None = None, compact_after: int = 100) -> Callable[[DataFrame, str], None]:
+                       values: Sequence[str] | None = None, compact_after: int = 100) -> Callable[..., None]:
     """Upserts named by their batch that keep the number of writes a read has to merge bounded.
 
     A compaction leaves out what an earlier, stopped attempt at the same batch
     wrote.  It leaves the generation before to those still reading it and
-    removes the one before that, if this run made it.
+    removes the one before that, if this run made it.  Options go to `upsert_table`.
     """
     made: list[int] = []
 
-    def write(rows: DataFrame, batch: str) -> None:
+    def write(rows: DataFrame, batch: str, **options) -> None:
         if stored_batches(spark, table) > compact_after:
             made.append(compact_table(spark, table, F.col(BATCH_COL) != batch))
             if len(made) > 2:
                 drop_generation(spark, table, made.pop(0))
-        upsert_table(rows, table, keys, version, batch_id=batch, values=values)
+        upsert_table(rows, table, keys, version, batch_id=batch, values=values, **options)
 
     return write
 

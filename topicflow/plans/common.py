@@ -45,10 +45,10 @@ def decoded_transactions(spark: SparkSession, data_dir: str, keep=("partition",
     Copies of a message are identical, so messages are decoded where they are
     read (no shuffle before the codec) and the identity dedupe runs last, on
     the decoded columns the caller keeps; `only_bad` filters to undecodable
-    payloads before that dedupe, so it shuffles only those.
+    payloads before that dedupe, so it shuffles only those, and builds no field.
     """
     dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep), with_reason=with_reason,
-                      keep_value=keep_value)
+                      keep_value=keep_value, only=() if only_bad else None)
     if only_bad:
         dec = dec.filter(~F.col("ok"))
     return distinct_messages(dec)
@@ -62,5 +62,5 @@ def decodable_transactions(spark: SparkSession, data_dir: str, fields: Sequence[
     `dedupe=False` skips it for callers whose result cannot change with
     stored copies (a latest-by-key reduction, a set of keys).
     """
-    dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep)).filter(F.col("ok")).select(*keep, *fields)
+    dec = decode_avro(txn_topic(spark, data_dir), keep=list(keep), only=fields).filter("ok").select(*keep, *fields)
     return distinct_messages(dec) if dedupe else dec

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
 from topicflow.operators.groups import CommitLog
-from topicflow.operators.keyed_table import read_table, replace_table
+from topicflow.operators.keyed_table import VERSION, read_table, replace_table
 from topicflow.operators.keyed_table import upsert_table as upsert
 from topicflow.operators.latest import latest_by_key
 from topicflow.plans.common import TXN_TOPIC, catalog_info, decodable_transactions, txn_topic, txn_topic_path
 from topicflow.session import new_run_dir
 from topicflow.sources.tables import load_table
+from topicflow.streaming.figures import read_figures
 from topicflow.streaming.ingest import ingest_transactions as run_ingest
 from topicflow.streaming.runner import AVAILABLE_NOW
 
@@ -42,6 +43,25 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/table")
 
 
+def ingest_run_report(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """What the ingest read, set aside and changed, per partition of the transaction topic.
+
+    An entity counts where its latest message is stored: as inserted if the
+    table did not have it before the run, else as overwritten.
+    """
+    root = new_run_dir(spark, "ingest-report")
+    info, seed = catalog_info(spark, data_dir, TXN_TOPIC), load_table(spark, data_dir, "entity_amounts")
+    run_ingest(spark, txn_topic_path(data_dir), info, f"{root}/table", f"{root}/checkpoint", f"{root}/quarantine",
+               trigger=AVAILABLE_NOW, seed=seed, max_files_per_trigger=max_files_per_trigger, figures=f"{root}/figures")
+    read = read_figures(spark, f"{root}/figures").groupBy("partition").agg(
+        *(F.sum(c).alias(c) for c in ("rows_read", "messages", "set_aside"))).filter("rows_read > 0")
+    written = read_table(spark, f"{root}/table", with_version=True).select(
+        "entity", F.col(f"{VERSION}.partition").alias("partition")).filter("partition >= 0")
+    changed = written.join(seed.select("entity", F.lit(True).alias("known")), "entity", "left").groupBy("partition").agg(
+        F.count_if(F.col("known").isNull()).alias("inserted"), F.count_if("known").alias("overwritten"))
+    return read.join(changed, "partition", "left").na.fill(0)
+
+
 def ingest_resume_from_commits(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP) -> DataFrame:
     """Restart the ingest from the ingest group's committed positions and bring the table up to date."""
     root = new_run_dir(spark, "ingest-resume")
@@ -68,7 +88,7 @@ def rebuild_entity_table(spark: SparkSession, data_dir: str, root: str | None =
 def entity_amounts_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """The keyed table as it stood at `at`, from the messages created by then."""
     msgs = txn_topic(spark, data_dir).filter(F.col("timestamp") <= F.lit(at))
-    dec = decode_avro(msgs, keep=["partition", "offset", "timestamp"]).filter(F.col("ok"))
+    dec = decode_avro(msgs, keep=["partition", "offset", "timestamp"], only=["Entity", "Amount"]).filter("ok")
     return latest_amounts(dec).select("entity", "amount", F.col("timestamp").alias("last_ts"))
 
 

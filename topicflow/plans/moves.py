@@ -36,7 +36,8 @@ def unframed(messages: DataFrame) -> DataFrame:
     """
     may_be = F.substring("value", 1, 1) == F.lit(b"\x00")
     parts = messages.select(*ENVELOPE_COLUMNS, F.when(may_be, F.substring("value", FRAME_BYTES + 1, _REST)).alias("body"))
-    read = decode_avro(parts, value_col="body", keep=ENVELOPE_COLUMNS, keep_value=True, with_left_over=True)
+    read = decode_avro(parts, value_col="body", keep=ENVELOPE_COLUMNS, keep_value=True, with_left_over=True,
+                       only=["Entity", "Amount"])
     framed = F.col("ok") & (F.col("left_over") == 0)
     return read.select(
         "key", F.when(framed, F.col("body")).otherwise(F.col("value")).alias("value"), "topic", "partition", "offset",

@@ -27,7 +27,7 @@ def daily_shop_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions but add nothing to the turnover.
     """
     messages = txn_topic(spark, data_dir).select("timestamp", "value", F.sha2("value", 256).alias("digest"))
-    sent = decode_avro(messages, keep=["timestamp", "digest"]).filter("ok")
+    sent = decode_avro(messages, keep=["timestamp", "digest"], only=["Entity", "Amount", "Currency"]).filter("ok")
     once = sent.groupBy("timestamp", "digest", "Entity", "Currency").agg(F.first("Amount").alias("amount"))
     finite = F.when(F.abs("amount") < F.lit(float("inf")), F.col("amount"))
     report = once.groupBy(

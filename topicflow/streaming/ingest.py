@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.avro import decode_avro
 from topicflow.operators.groups import CommitLog
-from topicflow.operators.keyed_table import compacting_upserts, last_reset, replace_table, table_exists
+from topicflow.operators.keyed_table import VERSION, compacting_upserts, last_reset, replace_table, table_exists
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sinks import write_batch
 from topicflow.schemas import ENTITY_AMOUNT
 from topicflow.sources.catalog import TopicInfo
 from topicflow.streaming.delivery import Reader, once_per_message
+from topicflow.streaming.figures import BatchFigures
 from topicflow.streaming.runner import DEFAULT_TRIGGER, persisted, run_id_for, run_stream
 from topicflow.streaming.source import topic_stream
 
@@ -65,6 +66,7 @@ def ingest_transactions(
     group: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_after: int = 100,
+    figures: str | None = None,
 ) -> None:
     """Stream the topic into the keyed table, one upsert per micro-batch.
 
@@ -83,6 +85,10 @@ def ingest_transactions(
     offset) and the micro-batch's name.  It must keep the row with the greatest
     (timestamp, partition, offset), and may be given the same rows again; such
     a table is reset by its owner, together with the checkpoint.
+
+    `figures` names a folder for each micro-batch's own figures per partition
+    (see `figures.read_figures`): rows read, messages not seen before, those set
+    aside, entities upserted, and the seconds it took.
     """
     fields = info.avro_fields()
     if isinstance(table, str):
@@ -94,21 +100,33 @@ def ingest_transactions(
         if reset or seed is not None:
             raise ValueError("a table kept elsewhere is reset and filled by its owner")
 
-        def write(rows: DataFrame, batch: str) -> None:
-            table(latest_by_key(rows, ["entity"], _ORDER, ["amount", *_ORDER]), batch)
+        def write(rows: DataFrame, batch: str, watch: Callable[[DataFrame], DataFrame]) -> None:
+            table(watch(latest_by_key(rows, ["entity"], _ORDER, ["amount", *_ORDER])), batch)
 
     run = run_id_for(checkpoint)
     reader = Reader(spark, source, info.topic, checkpoint, start, commits, group)
 
-    def upsert(messages: DataFrame, batch: str) -> None:
+    def upsert(messages: DataFrame, batch: str, counts: BatchFigures | None = None) -> None:
         decoded = decode_avro(messages, fields=fields, keep=["partition", "offset", "timestamp"],
-                              with_reason=True, keep_value=True)
+                              with_reason=True, keep_value=True, only=["Entity", "Amount"])
+        def watch(rows: DataFrame) -> DataFrame:
+            at = F.col(f"{VERSION}.partition" if VERSION in rows.columns else "partition")
+            return rows if counts is None else counts.watch(rows, at, upserted=F.lit(True))
+
+        if counts is not None:
+            decoded = counts.watch(decoded, messages=F.lit(True), set_aside=~F.col("ok"))
         with persisted(decoded) as b:
             write_batch(b.filter(~F.col("ok")).select("partition", "offset", "value", "reason"), quarantine, batch)
-            write(entity_amounts(b.filter(F.col("ok"))), batch)
+            write(entity_amounts(b.filter(F.col("ok"))), batch, watch=watch)
+
+    def counted(batch: DataFrame, batch_id: int) -> None:
+        counts = BatchFigures(info.partitions)
+        once_per_message(reader, run, lambda fresh, name: upsert(fresh, name, counts))(
+            counts.watch(batch, rows_read=F.lit(True)), batch_id)
+        counts.write(batch.sparkSession, figures, f"{run}-{batch_id}")
 
-    # copies of a message cannot change the table, so only a group keeps track of what it was given
-    handle = (once_per_message(reader, run, upsert) if group is not None
+    # copies of a message cannot change the table, so only a group and the figures keep track of what was read
+    handle = (counted if figures is not None else once_per_message(reader, run, upsert) if group is not None
               else lambda batch, batch_id: upsert(batch, f"{run}-{batch_id}"))
     run_stream(topic_stream(spark, reader, max_files_per_trigger), handle, checkpoint, trigger=trigger,
                run_for=run_for, until_drained=until_drained)

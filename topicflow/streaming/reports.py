@@ -39,7 +39,7 @@ def monitor_transactions(spark: SparkSession, source: str | DataFrame, info: Top
 
     def report(fresh: DataFrame, batch: str) -> None:
         dec = decode_avro(fresh, fields=fields, keep=["partition", "offset"], with_reason=True,
-                          keep_value=True).persist()
+                          keep_value=True, only=["Entity", "Amount"]).persist()
         try:
             write_batch(dec.filter(~F.col("ok")).select("partition", "offset", "value", "reason"),
                         quarantine, batch)
