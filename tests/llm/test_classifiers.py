@@ -18,13 +18,13 @@ def test_block_search_equals_a_full_comparison():
         return {t: w / norm for t, w in raw.items()}
 
     vectors = [vector() for _ in range(700)]
-    index = BlockMaxIndex(vectors, 30, block=16)
-    for _ in range(100):
-        query = vector()
+    index = BlockMaxIndex(vectors, 30, block=16, common=8)
+    queries = [vector() for _ in range(100)]
+    for query, near in zip(queries, index.nearest(queries, 12)):
         full = sorted(((round(sum(w * v.get(t, 0) for t, w in query.items()), 9), -e) for e, v in enumerate(vectors)), reverse=True)
-        got = [(round(s, 9), -e) for s, e in index.nearest(query, 12)]
+        got = [(round(s, 9), -e) for s, e in near]
         assert [s for s, _ in got] == [s for s, _ in full[:12] if s > 0]
-    assert index.nearest({}, 5) == [] and BlockMaxIndex([], 3).nearest({1: 1.0}, 5) == []
+    assert index.nearest([{}], 5) == [[]] and BlockMaxIndex([], 3).nearest([{1: 1.0}], 5) == [[]]
 
 
 def made_up_docs(rng, n):
@@ -93,3 +93,24 @@ def test_quality_grades_of_unseen_texts(spark):
     got = {r["doc_id"]: r for r in score_quality(docs, fit_quality(docs, ratings, "grade", 3)).collect()}
     assert np.mean([abs(got[i]["expected_grade"] - g) < 0.5 for i, _, g in rows if i % 5 == 0]) > 0.95
     assert np.mean([got[i]["selected"] == (g >= 1) for i, _, g in rows if i % 5 == 0]) > 0.95
+
+
+def test_cosines_equal_plain_tf_idf_over_all_words(spark):
+    """Without labels to link words with, the evidence is a plain TF-IDF cosine."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 30))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    got = score_toxicity(docs, fit_toxicity(docs, labels, max_terms=0)).collect()
+    idf = {w: math.log((len(texts) + 1) / (sum(w in t.split() for t in texts) + 1)) + 1 for w in "abcdefghijklmnop"}
+
+    def vector(text):
+        raw = {w: (1 + math.log(text.split().count(w))) * idf[w] for w in set(text.split())}
+        norm = math.sqrt(sum(x * x for x in raw.values()))
+        return {w: x / norm for w, x in raw.items()}
+
+    vectors = [vector(t) for t in texts]
+    for r in got:
+        own = vectors[r["doc_id"]]
+        best = max(sum(x * v.get(w, 0) for w, x in own.items()) for v in vectors[:40])
+        assert abs(r["evidence"][0]["cosine"] - best) < 1e-9

@@ -2,20 +2,21 @@
 
 A bounded set of labelled texts is indexed once, with all their words weighted
 by TF-IDF, in an inverted index whose blocks of examples carry the largest
-weight of each term.  Words and word beginnings that occur in one class far more
-than in the other weigh more, so that a few of them count in a long text; texts
-without any are compared by their other words, and a copy always has cosine 1.
-A search visits blocks in order of the best cosine they could hold and stops when none can
-beat the neighbours found, so its result equals a full comparison.  Neighbours
-vote with weights that fall with the square of the distance, and a logistic curve fitted on the
-examples' own leave-one-out votes turns votes into probabilities.
+weight of each term; the most common terms are a matrix beside it.  Words and
+word beginnings that occur in one class far more than in the other weigh more,
+so that a few of them count in a long text; texts without any are compared by
+their other words, and a copy always has cosine 1.  A search leaves out the
+blocks that can't hold a nearer example than those found, so its result equals a
+full comparison.  Neighbours vote with weights that fall with the square of the
+distance, and a logistic curve fitted on the examples' own leave-one-out votes
+turns votes into probabilities.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -32,6 +33,8 @@ from topicflow.llm.words import plain_words, text_bytes
 #: Lengths of word beginnings that are terms of their own, so that inflected forms count together.
 _STEMS = range(4, 9)
 _CACHED_WORDS = 200_000
+#: Texts compared with the examples at a time.
+_GROUP = 64
 #: Added to a neighbour's distance, so that exact matches have a finite vote.
 _NEAR = 0.02
 #: Share of a text's squared length that its terms linked with a class get, if it has any.
@@ -44,43 +47,78 @@ def word_terms(word: str) -> list[str]:
 
 
 class BlockMaxIndex:
-    """Postings of unit vectors by term, in blocks of `block` consecutive examples."""
+    """Unit vectors of examples by term, in blocks of `block` examples.
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 1024):
-        self.size, self.block = len(vectors), block
-        n_blocks, n = -(-len(vectors) // block), sum(map(len, vectors))
+    The `common` terms with most postings are kept as a matrix, so that a group
+    of queries meets them in one product; all others have postings.  Examples
+    are put in order by how usual their common terms are, which sets apart those
+    that a query can't be near to.
+    """
+
+    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 256, common: int = 512):
+        self.size, self.block, self.n_blocks = len(vectors), block, -(-len(vectors) // block)
+        n = sum(map(len, vectors))
         terms = np.fromiter(chain.from_iterable(vectors), np.int64, n)
-        examples = np.repeat(np.arange(len(vectors)), [len(v) for v in vectors])
+        examples = np.repeat(np.arange(self.size), [len(v) for v in vectors])
         weights = np.fromiter(chain.from_iterable(v.values() for v in vectors), float, n)
-        cell = terms * n_blocks + examples // block
+        often = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
+        self.column = np.full(n_terms, -1)
+        self.column[often] = np.arange(len(often))
+        dense = self.column[terms] >= 0
+        self.matrix = np.zeros((len(often), self.size))
+        self.matrix[self.column[terms[dense]], examples[dense]] = weights[dense]
+        length = np.sqrt((self.matrix ** 2).sum(axis=0))
+        self.examples = np.argsort(-(self.matrix.sum(axis=1) @ self.matrix) / np.maximum(length, 1e-9), kind="stable")
+        self.matrix = self.matrix[:, self.examples]
+        place = np.argsort(self.examples)[examples[~dense]]
+        cell = terms[~dense] * self.n_blocks + place // block
         order = np.argsort(cell, kind="stable")
-        self.places, self.weights = (examples % block)[order], weights[order]
-        self.starts = np.searchsorted(cell[order], np.arange(n_terms * n_blocks + 1))
-        self.block_max = np.zeros(n_terms * n_blocks)
-        np.maximum.at(self.block_max, cell, weights)
-        self.block_max = self.block_max.reshape(n_terms, n_blocks)
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """The `k` examples of greatest cosine above zero as (cosine, example); ties go to the smaller example."""
-        if not query or not self.size:
-            return []
-        terms, weights = np.array(list(query), np.int64), np.array(list(query.values()))
-        bounds = weights @ self.block_max[terms]
-        best, at = np.zeros(0), np.zeros(0, np.int64)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1] - 1e-9:
-                break
-            cells = terms * self.block_max.shape[1] + b
-            first, n = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
-            own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            scores = np.bincount(self.places[own], np.repeat(weights, n) * self.weights[own], self.block)
-            found = np.flatnonzero(scores)
-            if len(found) > k:  # those below the k-th greatest can't be among the nearest
-                found = found[scores[found] >= np.partition(scores[found], -k)[-k] - 1e-9]
-            best, at = np.append(best, np.round(scores[found], 12)), np.append(at, found + b * self.block)
-            order = np.lexsort((at, -best))[:k]
-            best, at = best[order], at[order]
-        return list(zip(best.tolist(), at.tolist()))
+        self.places, self.weights = place[order].astype(np.int32), weights[~dense][order]
+        self.starts = np.searchsorted(cell[order], np.arange(n_terms * self.n_blocks + 1))
+        self.block_max = np.zeros(n_terms * self.n_blocks)
+        np.maximum.at(self.block_max, cell, weights[~dense])
+        self.block_max = self.block_max.reshape(n_terms, self.n_blocks)
+
+    def nearest(self, queries: list[dict[int, float]], k: int) -> list[list[tuple[float, int]]]:
+        """Per query the `k` examples of greatest cosine above zero as (cosine, example); ties go to the smaller example."""
+        if not self.size:
+            return [[] for _ in queries]
+        terms = [np.fromiter(q, np.int64, len(q)) for q in queries]
+        weights = [np.fromiter(q.values(), float, len(q)) for q in queries]
+        common = np.zeros((len(queries), len(self.matrix)))
+        for row, t, w in zip(common, terms, weights):
+            own = self.column[t]
+            row[own[own >= 0]] = w[own >= 0]
+        return [self._search(scores, t[self.column[t] < 0], w[self.column[t] < 0], k)
+                for scores, t, w in zip(common @ self.matrix, terms, weights)]
+
+    def _search(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """Add the postings to the scores of the common terms, in those blocks only that can hold a near example.
+
+        The blocks that promise most come first, and their k-th example tells which others matter.
+        """
+        bounds = weights @ self.block_max[terms] + np.maximum.reduceat(scores, np.arange(0, self.size, self.block))
+        blocks, first = np.argsort(-bounds, kind="stable"), -(-k // self.block)
+        at = self._add_postings(scores, terms, weights, blocks[:first])
+        enough = np.partition(scores[at], -k)[-k] - 1e-9 if len(at) >= k else 0.0
+        rest = blocks[first:][bounds[blocks[first:]] >= max(enough, 1e-12)]
+        if len(rest):
+            at = np.append(at, self._add_postings(scores, terms, weights, rest))
+        at = at[scores[at] > 0]
+        if len(at) > k:  # those below the k-th greatest can't be among the nearest
+            at = at[scores[at] >= np.partition(scores[at], -k)[-k] - 1e-9]
+        cosines, examples = np.round(scores[at], 12), self.examples[at]
+        order = np.lexsort((examples, -cosines))[:k]
+        return list(zip(cosines[order].tolist(), examples[order].tolist()))
+
+    def _add_postings(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Complete the scores of all examples in some blocks; returns their places."""
+        cells = (terms[:, None] * self.n_blocks + blocks).ravel()
+        first, n = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+        own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        scores += np.bincount(self.places[own], np.repeat(np.repeat(weights, len(blocks)), n) * self.weights[own], self.size)
+        at = (blocks[:, None] * self.block + np.arange(self.block)).ravel()
+        return at[at < self.size]
 
 
 @dataclass
@@ -98,24 +136,39 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
     seen: dict = field(default_factory=dict, repr=False)
-    codes: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    looked_up: set[bytes] = field(default_factory=set, repr=False)
+    linked_in: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
+
+    def look_up(self, words: set[bytes]) -> None:
+        """Afterwards `linked_in` has the linked terms of those words that have any."""
+        if len(self.looked_up) > _CACHED_WORDS:
+            self.looked_up.clear()
+            self.linked_in.clear()
+        new = words.difference(self.looked_up)
+        for word in new:
+            own = tuple(self.linked[t] for t in word_terms(word.decode("utf-8", "replace")) if t in self.linked)
+            if own:
+                self.linked_in[word] = own
+        self.looked_up.update(new)
 
     def terms(self, text: bytes | None) -> dict[int, int]:
         """How often each known term stands in a text; words that no example has count under negative codes."""
-        out: dict[int, int] = {}
-        codes, linked = self.codes, self.linked
-        if len(codes) > _CACHED_WORDS:
-            codes.clear()
-        for i, (word, n) in enumerate(Counter(plain_words(text)).items()):
-            own = codes.get(word)
-            if own is None:
-                stems = word_terms(word.decode("utf-8", "replace")) if linked else ()
-                own = codes[word] = (self.vocabulary.get(word, -1), *(linked[t] for t in stems if t in linked))
-            out[own[0] if own[0] >= 0 else -1 - i] = n
-            for t in own[1:]:
-                out[t] = out.get(t, 0) + n
+        words = Counter(plain_words(text))
+        self.look_up(set(words))
+        codes = map(self.vocabulary.get, words, range(-1, -1 - len(words), -1))
+        out = dict(zip(codes, words.values()))
+        for word in sorted(self.linked_in.keys() & words.keys()):
+            for t in self.linked_in[word]:
+                out[t] = out.get(t, 0) + words[word]
         return out
 
+    def known(self, text: bytes | None) -> list[int]:
+        """The known terms in a text, each once."""
+        words = set(plain_words(text))
+        self.look_up(words)
+        return list({*map(self.vocabulary.get, words),
+                     *chain.from_iterable(map(self.linked_in.get, self.linked_in.keys() & words))} - {None})
+
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
         """The unit vector of a text, without the words that no example has."""
         codes = np.fromiter(counts, np.int64, len(counts))
@@ -140,14 +193,16 @@ class ToxicityModel:
             total = total + (_NEAR + np.maximum(0, 1 - cosines)) ** -2 @ np.maximum(weights, 0)
         return float(total[1] / total.sum())
 
-    def score(self, text: bytes | None) -> tuple[float, list[tuple[float, int]]]:
-        key = xxhash.xxh3_128_digest(text or b"")
-        if key not in self.seen:
-            if len(self.seen) > 50_000:
-                self.seen.clear()
-            near = self.index.nearest(self.vector(self.terms(text)), self.k)
+    def scores(self, texts: list[bytes | None]) -> list[tuple[float, list[tuple[float, int]]]]:
+        """The probability of being toxic and the three nearest examples of every text."""
+        keys = [xxhash.xxh3_128_digest(text or b"") for text in texts]
+        if len(self.seen) > 50_000:
+            self.seen.clear()
+        new = {key: text for key, text in zip(keys, texts) if key not in self.seen}
+        vectors = [self.vector(self.terms(text)) for text in new.values()]
+        for key, near in zip(new, self.index.nearest(vectors, self.k)):
             self.seen[key] = (1 / (1 + math.exp(-(self.slope * self.vote(near) + self.shift))), near[:3])
-        return self.seen[key]
+        return [self.seen[key] for key in keys]
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +232,7 @@ def _document_frequencies(shared):
         seen = np.zeros(len(model.idf), np.int64)
         for batch in batches:
             for text in text_bytes(batch.column(0)):
-                seen[[t for t in model.terms(text) if t >= 0]] += 1
+                seen[model.known(text)] += 1
             seen[-1] += batch.num_rows
         codes = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays(
@@ -185,8 +240,8 @@ def _document_frequencies(shared):
     return run
 
 
-def _platt(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve through weighted votes, with a light ridge on the slope."""
+def _platt(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
+    """Mean loss, slope and shift of a logistic curve through weighted votes, with a light ridge on the slope."""
     x, beta = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     weights = weights / weights.sum() * len(weights)
     ridge = np.diag([0.05, 1e-3])
@@ -197,16 +252,20 @@ def _platt(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[f
         beta += np.clip(step, -3, 3)
         if abs(step).max() < 1e-6:
             break
-    return float(beta[0]), float(beta[1])
+    p = np.clip(1 / (1 + np.exp(-np.clip(x @ beta, -30, 30))), 1e-12, 1 - 1e-12)
+    return -float(weights @ np.log(np.where(toxic == 1, p, 1 - p))) / len(weights), float(beta[0]), float(beta[1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2000, max_terms: int = 2048,
-                 false_terms: float = 0.1, min_contexts: int = 3, k: int = 64, id_col: str = "doc_id",
-                 text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+                 false_terms: float = 0.1, min_contexts: int = 3, neighbours: Sequence[int] = (16, 32, 64),
+                 example_bytes: int = 1 << 17, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic") -> ToxicityModel:
     """Index labelled texts as examples.
 
     At most `examples_per_class` texts of each class become examples, those of
-    smallest id hash; the model holds all their words.  Document frequencies
+    smallest id hash, but for those of over `example_bytes` bytes; the model
+    holds all their words.  The number of `neighbours` that vote is the one by
+    which the examples themselves are predicted best.  Document frequencies
     come from every text of `docs`.  At most `max_terms` terms linked with a class
     weigh more than others.  They need `min_contexts` different surroundings, counted instead of
     texts so that copies of one text weigh no more than one, and a link so strong
@@ -222,6 +281,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
               .unionAll(labels.filter("toxic = 1").orderBy(*order).limit(examples_per_class)))
     # at most 2 * examples_per_class ids, whatever the size of the labels
     texts = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id")
+             .filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= example_bytes)
              .select(F.col("_id").cast("string").alias("name"), "toxic", "text"))
     examples = stored(texts.mapInArrow(
         _example_terms, "name string, toxic int, text string, terms array<string>, contexts array<long>"), "examples")
@@ -241,12 +301,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
     chance = 2 * math.log(max(per_term.count(), 1) / false_terms)
     terms = [r["term"] for r in per_term.withColumn("ratio", ratio).filter(F.col("ratio") >= chance)
              .orderBy(F.desc("ratio"), "term").limit(max_terms).collect()]
-    # at most 2 * examples_per_class texts
+    # at most 2 * examples_per_class texts of example_bytes
     rows = [(r["name"], r["toxic"], (r["text"] or "").encode())
             for r in examples.select("name", "toxic", "text").orderBy("name").toLocalIterator()]
     words = dict.fromkeys(w for *_, text in rows for w in set(plain_words(text)))
     model = ToxicityModel({term: i for i, term in enumerate(terms)}, {w: i for i, w in enumerate(words, len(terms))},
-                          np.ones(len(terms) + len(words) + 1), BlockMaxIndex([], 0), np.zeros((0, 2)), [], np.zeros(2), k)
+                          np.ones(len(terms) + len(words) + 1), BlockMaxIndex([], 0), np.zeros((0, 2)), [], np.zeros(2),
+                          max(neighbours))
     seen = np.zeros(len(model.idf))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     for r in (docs.select(F.col(text_col).alias("text")).mapInArrow(_document_frequencies(shared), "code int, n long")
@@ -264,17 +325,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
     model.index = BlockMaxIndex(vectors, len(terms) + len(words))
     model.names = [name for name, _ in merged.values()]
     model.weights = np.array([w for _, w in merged.values()]).reshape(-1, 2)
-    votes = []
-    for e, v in enumerate([*vectors, {}]):
-        near = model.index.nearest(v, k)
-        total = model.weights[e] if v else model.blank
-        for toxic in (0, 1):
-            one = np.eye(2)[toxic] * share[toxic]
-            if total[toxic] > 0:
-                votes.append((model.vote(near, (e, one)), toxic, total[toxic]))
-    if votes:
-        model.slope, model.shift = _platt(*np.array(votes).T)
-    model.codes.clear()
+    near = [*chain.from_iterable(model.index.nearest(vectors[i:i + _GROUP], model.k)
+                                 for i in range(0, len(vectors), _GROUP)), []]
+    # every example's own weight is left out of the vote on it
+    cases = [(e, toxic, np.eye(2)[toxic] * share[toxic], total[toxic])
+             for e, total in enumerate([*model.weights, model.blank]) for toxic in (0, 1) if total[toxic] > 0]
+    if cases:
+        toxic, weights = (np.array([c[i] for c in cases]) for i in (1, 3))
+        curves = [(*_platt(np.array([model.vote(near[e][:k], (e, one)) for e, _, one, _ in cases]), toxic, weights), k)
+                  for k in sorted(neighbours)]
+        _, model.slope, model.shift, model.k = min(curves)
+    model.looked_up.clear()
+    model.linked_in.clear()
     return model
 
 
@@ -295,7 +357,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         own = shared.value
         toxic = own.weights[:, 1] / own.weights.sum(axis=1)
         for batch in batches:
-            found = [own.score(text) for text in text_bytes(batch.column(at))]
+            texts = text_bytes(batch.column(at))
+            found = [f for i in range(0, len(texts), _GROUP) for f in own.scores(texts[i:i + _GROUP])]
             evidence = [[{"example": own.names[e], "cosine": s, "toxic": float(toxic[e])} for s, e in near]
                         for _, near in found]
             yield pa.RecordBatch.from_arrays(
