@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from topicflow.llm.chat import CONTROLS, PART, escape, format_chats, read_turns, text_part, unescape
+from topicflow.llm.chat import CONTROLS, PART, escape, format_chats, format_turns, read_turns, text_part, unescape
 from topicflow.llm.fertility import apply_quality_rules
 from topicflow.llm.licenses import NOTICES, PHRASES, scan_licenses
 
@@ -75,19 +75,19 @@ def test_copies_of_a_text_do_not_narrow_the_band(spark, vocabulary):
     assert kept[0] == kept[1] and len(kept[0]) > 140
 
 
-def contained(text, notice):
-    own, block = ({w for w in re.findall(r"\w+", t.lower())} for t in (notice, text))
-    return len(own & block) / len(own)
-
-
-def word_windows(text, notice):
-    """All runs of half as many words again as the notice has."""
-    words, size = re.findall(r"\w+", text), math.ceil(1.5 * len(re.findall(r"\w+", notice)))
-    return [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
+def containment(text, notice):
+    """The greatest share of a notice's words in a run of half as many words again that fits the notice's terms."""
+    words, own = re.findall(r"\w+", text.lower()), re.findall(r"\w+", notice.text.lower())
+    size, best = math.ceil(1.5 * len(own)), 0.0
+    for i in range(len(words)):
+        window, after = set(words[i:i + size]), set(words[i:i + size + 3])
+        if words[i] in own and window.issuperset(notice.needs) and not after & set(notice.rules_out):
+            best = max(best, len(window & set(own)) / len(set(own)))
+    return best
 
 
 def test_notices_are_found_wherever_lines_end(spark):
-    notice = NOTICES["bsd"]
+    notice = next(n.text for n in NOTICES if n.label == "bsd")
     spread = "This article is free to read. And so is software, which was released long ago, " \
              "into what some call the unencumbered realm of public life, a domain of its own"
     filler = "word " * 30
@@ -99,7 +99,7 @@ def test_notices_are_found_wherever_lines_end(spark):
 
 def test_licenses_match_a_plain_scan(spark):
     rng = random.Random(8)
-    notices = list(NOTICES.values())
+    notices = [n.text for n in NOTICES]
     rows = [(1, None), (2, ""), (3, "MIT License, mit-license"), (4, "permit license"), (5, "mit\n\nlicense"),
             (6, "GNU General Public License general public")]
     for i in range(10, 150):
@@ -116,7 +116,9 @@ def test_licenses_match_a_plain_scan(spark):
         places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
         base = {label for _, label in places}
-        shares = {label: max(contained(b, notice) for b in word_windows(text or "", notice)) for label, notice in NOTICES.items()}
+        shares = {}
+        for notice in NOTICES:
+            shares[notice.label] = max(shares.get(notice.label, 0), containment(text or "", notice))
         more = {label for label, share in shares.items() if share >= 0.9}
         r = got[i]
         assert (r["n_words"], r["n_base"]) == (len(words), len(places))
@@ -125,6 +127,19 @@ def test_licenses_match_a_plain_scan(spark):
         assert r["score"] == pytest.approx(1.0 if places else max((shares[m] for m in more), default=0.0))
 
 
+def test_each_variant_of_a_license_gets_its_own_label_only(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 3.0 International License": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Licensed under CC BY-ND": "cc-by-nd", "licensed under cc-by 4.0": "cc-by",
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 # made-up texts out of control strings, their fragments and backslashes
 tricky = st.lists(st.sampled_from([*CONTROLS, "<", "\\", "|im_end|>", "/s>", "[", "INST]", "\n", "é", "a"]), max_size=12).map("".join)
 
@@ -149,6 +164,20 @@ def test_chats_read_back(spark):
         assert learned == "".join(text for role, text in read_turns(r["text"]) if role == "assistant")
 
 
+# made-up messages whose parts split control strings
+@settings(max_examples=300, deadline=None)
+@given(tricky, st.lists(st.integers(0, 60), max_size=4), st.booleans())
+def test_control_strings_split_over_parts_are_escaped(text, cuts, attached):
+    cuts = [0, *sorted(cuts), len(text)]
+    parts = [{"kind": "text", "text": text[i:j]} for i, j in zip(cuts, cuts[1:])]
+    if attached:
+        parts.insert(1, {"kind": "image", "ref": "i", "width": 1, "height": 1})
+    formatted, spans, attachments = format_turns([{"role": "user", "parts": parts}, {"role": "assistant", "parts": parts}], "assistant")
+    said = text[:cuts[1]] + "<|image|>" * attached + text[cuts[1]:]
+    assert read_turns(formatted) == [("user", said), ("assistant", said)]
+    assert unescape(formatted[spans[0]["start"]:spans[0]["end"]]) == said and len(attachments) == 2 * attached
+
+
 def test_attachments_become_placeholders_in_order(spark):
     part = lambda **own: tuple(own.get(f.name) for f in PART.fields)
     parts = [part(kind="text", text="See "), part(kind="image", ref="i.png", width=57, height=28), part(kind="text", text=" and <|image|>"),

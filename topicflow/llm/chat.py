@@ -67,6 +67,7 @@ class PartVisitor:
     out: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
     length: int = 0
+    said: list[str] = field(default_factory=list)
 
     def write(self, text: str) -> None:
         self.out.append(text)
@@ -76,7 +77,12 @@ class PartVisitor:
         getattr(self, f"visit_{part['kind']}", self.visit_other)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.write(escape(part["text"] or ""))
+        self.said.append(part["text"] or "")
+
+    def end_text(self) -> None:
+        """Write the text parts since the last attachment; escaped together, as a control string may lie across them."""
+        self.write(escape("".join(self.said)))
+        self.said.clear()
 
     def visit_image(self, part: dict) -> None:
         sides = [math.ceil((part[s] or 0) / self.patch) for s in ("width", "height")]
@@ -92,6 +98,7 @@ class PartVisitor:
         self.attach("attachment", part, 0)
 
     def attach(self, kind: str, part: dict, tokens: int) -> None:
+        self.end_text()
         self.attachments.append({"start": self.length, "kind": kind, "ref": part["ref"], "tokens": tokens})
         self.write(f"<|{kind}|>")
 
@@ -105,6 +112,7 @@ def format_turns(turns: Iterable[dict], learn_role: str) -> tuple[str, list[dict
         start = visitor.length
         for part in turn["parts"] or ():
             visitor.visit(part)
+        visitor.end_text()
         if role == learn_role:
             spans.append({"start": start, "end": visitor.length})
         visitor.write("<|im_end|>\n")
