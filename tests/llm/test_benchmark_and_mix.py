@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from topicflow.llm import decontaminate
 from topicflow.llm.decontaminate import drop_contaminated, find_passages
 from topicflow.llm.mixing import mix_sources, plan_copies
 
@@ -26,7 +27,9 @@ def plain_hits(text, items):
     return len(own), hit, found
 
 
-def test_passages_match_a_plain_search(spark):
+@pytest.mark.parametrize("block_words", [1 << 19, 2000])
+def test_passages_match_a_plain_search(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontaminate, "_BLOCK_WORDS", block_words)
     rng = random.Random(4)
     text = lambda n: " ".join(rng.choices(["the", "of", "Öl", "a-b", "x1", "<b>", "."], k=n))
     items = [("i1", text(40)), ("i2", text(12)), ("i3", "Tiny item"), ("i4", None), ("i5", "..."), ("i2", text(11)),

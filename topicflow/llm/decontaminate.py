@@ -31,7 +31,8 @@ from topicflow.llm.words import plain_words, text_bytes
 
 _SEGMENT_WORDS = 1 << 20
 _CHUNK_WORDS = 4096
-_CHUNKS_PER_BLOCK = 128
+#: Benchmark words that are looked for in one scan of the documents.
+_BLOCK_WORDS = 1 << 19
 #: Places compared at a time in a task.
 _CANDIDATES = 1 << 21
 
@@ -51,14 +52,15 @@ def _chunks(window: int):
     """Item texts as word lists of bounded length that share no window start and miss none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, chunks = [], []
+            names, chunks, sizes = [], [], []
             for name, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 words = plain_words(text)
                 for start in range(0, max(1, len(words) - window + 1) if words else 0, _CHUNK_WORDS):
                     names.append(name)
                     chunks.append(b" ".join(words[start:start + _CHUNK_WORDS + window - 1]))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(chunks, pa.binary())],
-                                             names=["item", "words"])
+                    sizes.append(min(len(words) - start, _CHUNK_WORDS + window - 1))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(chunks, pa.binary()), pa.array(sizes, pa.int64())],
+                                             names=["item", "words", "n"])
     return run
 
 
@@ -202,11 +204,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     """
     spark, id_type = docs.sparkSession, docs.schema[id_col].dataType
     chunks = stored(benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col))
-                    .mapInArrow(_chunks(window), "item string, words binary").distinct(), "benchmark")
-    blocks = max(1, -(-chunks.count() // _CHUNKS_PER_BLOCK))
+                    .mapInArrow(_chunks(window), "item string, words binary, n long").distinct(), "benchmark")
+    blocks = max(1, -(-(chunks.agg(F.sum("n")).first()[0] or 0) // _BLOCK_WORDS))
     sizes, matches = None, []
     for block in range(blocks):
-        # about _CHUNKS_PER_BLOCK chunks of at most _CHUNK_WORDS words
+        # about _BLOCK_WORDS words, whatever the number of items
         rows = chunks.filter(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(_query_block(sorted(rows, key=lambda r: (r["item"] or "", r["words"])), window))
         index = stored(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(

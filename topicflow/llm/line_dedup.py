@@ -38,8 +38,9 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3, id_col: str = "doc_id
 
     A text of fewer lines is compared as a whole with others of as few.  Null,
     empty and blank texts and rows with a null id stay as they are; a text all
-    of which was seen before becomes empty.  Rows that share an id count as
-    copies of one document.  Other columns pass through.
+    of which was seen before becomes empty.  Rows that share an id are
+    documents of their own unless they are equal.  Columns of these two names are
+    replaced; others pass through.
     """
     return cut_later_copies(docs, split_lines, partial(line_windows, lines=lines), id_col, text_col,
                             "n_lines", "n_removed")

@@ -77,10 +77,18 @@ def _cut(split: Splitter, text_at: int):
 
 def cut_later_copies(docs: DataFrame, split: Splitter, windows: Windows, id_col: str, text_col: str,
                      total_col: str, removed_col: str) -> DataFrame:
-    """`docs` with later copies cut from the text, plus the number of pieces and of those removed."""
-    id_type = docs.schema[id_col].dataType
+    """`docs` with later copies cut from the text, plus the number of pieces and of those removed.
+
+    Where several rows share an id, their texts tell them apart; rows equal in
+    both are one document and stay alike.
+    """
+    docs = docs.drop(total_col, removed_col)
+    key = F.col(id_col)
+    if not docs.groupBy(id_col).count().filter(F.col(id_col).isNotNull() & (F.col("count") > 1)).isEmpty():
+        key = F.struct(F.col(id_col), F.xxhash64(text_col).alias("content"))
+    id_type = docs.select(key.alias("id")).schema["id"].dataType
     spans = stored(docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-                   .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .select(key.alias("id"), F.col(text_col).alias("text"))
                    .mapInArrow(_hash_windows(split, windows), T.StructType([
                        T.StructField("id", id_type), T.StructField("hash", T.LongType()),
                        T.StructField("at", T.IntegerType()), T.StructField("n", T.IntegerType()),
@@ -90,7 +98,7 @@ def cut_later_copies(docs: DataFrame, split: Splitter, windows: Windows, id_col:
     later = (spans.filter("NOT again").join(firsts, "hash").filter("id > first_id").select("id", "at", "n")
              .unionAll(spans.filter("again").select("id", "at", "n")))
     covered = later.groupBy(F.col("id").alias("_of")).agg(F.collect_list(F.struct("at", "n")).alias("_spans"))
-    joined = docs.join(covered, docs[id_col] == covered["_of"], "left").drop("_of")
+    joined = docs.join(covered, key == F.col("_of"), "left").drop("_of")
     schema = T.StructType([*docs.schema.fields, T.StructField("_pieces", T.IntegerType()),
                            T.StructField("_removed", T.IntegerType())])
     return (joined.mapInArrow(_cut(split, docs.columns.index(text_col)), schema)

@@ -85,8 +85,8 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 3, min_words: in
 
     A text of fewer sentences or words stays as it is, as do null and empty
     texts and rows with a null id; a text all of which was seen before becomes
-    empty.  Rows that share an id count as copies of one document.  Other
-    columns pass through.
+    empty.  Rows that share an id are documents of their own unless they are
+    equal.  Columns of these two names are replaced; others pass through.
     """
     return cut_later_copies(docs, partial(split_sentences, max_words=max_words),
                             partial(sentence_runs, sentences=sentences, min_words=min_words),
