@@ -113,6 +113,22 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     )
 
 
+def sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+               bucket: Column, col: str, name: str) -> DataFrame:
+    """Add `name` = the sum of `col` over the earlier rows of the group (0 for the first)."""
+    keys = list(keys)
+    b = df.withColumn(_B, bucket)
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = b.groupBy(*keys, _B).agg(F.sum(col).alias("__sum")).select(*keys, _B, F.sum("__sum").over(earlier).alias("__carry"))
+    inside = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    return (
+        _join_summary(b.withColumn("__in", F.sum(col).over(inside)), carried, [*keys, _B])
+        .withColumn(name, F.coalesce("__in", zero) + F.coalesce("__carry", zero))
+        .drop(_B, "__in", "__carry")
+    )
+
+
 def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,
                col: str) -> DataFrame:
     """Add `before` and `after`: the greatest `col` of the group's earlier rows and the smallest of its later ones.

@@ -1,4 +1,4 @@
-"""Business reports from the topics: shop turnover by day, site traffic by hour."""
+"""Business reports from the topics: shop turnover by day, site traffic by hour, unusual amounts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicflow.functions.avro import decode_avro
 from topicflow.functions.text import ascii_lower, parse_delimited, utf8_text
 from topicflow.operators.messages import distinct_messages
+from topicflow.operators.sequence import rank_within
 from topicflow.operators.sinks import write_folder
 from topicflow.plans.common import txn_topic, visit_topic
 from topicflow.schemas import PAGE_VISIT_LAYOUT
@@ -38,6 +39,30 @@ def daily_shop_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(_TURNOVER).parquet(path).select("day", "entity", "currency", "transactions", "turnover")
 
 
+def unusual_transactions(spark: SparkSession, data_dir: str, times: float = 20.0, least: int = 20) -> DataFrame:
+    """Transactions of at least `times` the shop's usual amount in that currency, refunds included.
+
+    Usual is the exact median of the amounts' sizes, for shops with at least
+    `least` transactions.  A message sent again counts once.  A busy shop's
+    amounts are ranked in ranges of size, so no task sorts them all.
+    """
+    messages = txn_topic(spark, data_dir).select("partition", "offset", "timestamp", "value", F.sha2("value", 256).alias("digest"))
+    sent = decode_avro(messages, keep=["partition", "offset", "timestamp", "digest"], only=["Entity", "Amount", "Currency"]).filter("ok")
+    shop = ["entity", "currency"]
+    once = (
+        sent.filter(F.abs("Amount") < F.lit(float("inf")))
+        .groupBy("timestamp", "digest", F.col("Entity").alias("entity"), F.col("Currency").alias("currency"))
+        .agg(F.min(F.struct("partition", "offset")).alias("at"), F.first("Amount").alias("amount"))
+        .select("at.*", "timestamp", *shop, "amount", F.abs("amount").alias("size")).checkpoint()
+    )
+    sizes = once.groupBy(*shop).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    in_order = rank_within(once.select(*shop, "size"), shop, ["size"], F.floor(F.log2(F.col("size") + 1) * 64), "rank")
+    middle = (F.col("rank") == F.floor((F.col("n") - 1) / 2)) | (F.col("rank") == F.floor(F.col("n") / 2))
+    usual = in_order.join(sizes, shop).filter(middle).groupBy(*shop).agg(F.avg("size").alias("usual")).filter("usual > 0")
+    return once.join(usual, shop).filter(F.col("size") >= times * F.col("usual")).select(
+        "partition", "offset", "timestamp", *shop, "amount", "usual")
+
+
 def site_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, distinct visitors and first-time visitors per site and hour of visit time.
 

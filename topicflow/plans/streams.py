@@ -13,6 +13,7 @@ from topicflow.sources.topics import read_topic as topic_reader
 from topicflow.streaming.archive import archive_transactions as run_txn_archive
 from topicflow.streaming.archive import archive_visits_by_day as run_visit_archive
 from topicflow.streaming.archive import read_archive
+from topicflow.streaming.directory import keep_directory, read_directory
 from topicflow.streaming.rates import message_rate_per_minute as run_rates
 from topicflow.streaming.rates import read_rates
 from topicflow.streaming.reports import monitor_transactions as run_monitor
@@ -83,6 +84,12 @@ def message_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rates(spark, f"{root}/table")
 
 
+def shop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream transactions into a directory: one entry per shop, with its current address and location."""
+    root = new_run_dir(spark, "shop-directory")
+    keep_directory(spark, txn_topic_path(data_dir), catalog_info(spark, data_dir, TXN_TOPIC), f"{root}/table",
+                   f"{root}/checkpoint", f"{root}/quarantine")
+    return read_directory(spark, f"{root}/table")
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

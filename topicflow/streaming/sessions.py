@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from topicflow.streaming.runner import AVAILABLE_NOW, persisted, run_id_for, run
 from topicflow.streaming.source import topic_stream
 
 PAUSE_MS = 1_800_000
+DAY_MS = 86_400_000
 _PART = ["ip", "start_ms", "site"]
 _PARTS = "ip string, start_ms bigint, site string, end_ms bigint, visits bigint"
 _SESSIONS = "ip string, start_ms bigint, end_ms bigint, visits bigint, sites bigint, removed boolean"
@@ -34,6 +37,24 @@ def visit_parts(visits: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
+def touched_times(visits: DataFrame, most: int = 64) -> list[tuple[int, int]]:
+    """The spans of time in which sessions can meet the visits, at most `most`.
+
+    Visits of one day make one span, so a single visit with a wrong time adds a
+    short span of its own.  Where there are more, the nearest ones are joined.
+    """
+    days = visits.groupBy(F.floor(F.col("ts_ms") / DAY_MS).alias("day")).agg(F.min("ts_ms").alias("low"), F.max("ts_ms").alias("high"))
+    spans = [(r["low"] - PAUSE_MS, r["high"] + PAUSE_MS) for r in days.orderBy("low").collect()]
+    gaps = sorted((after[0] - before[1] for before, after in zip(spans, spans[1:])), reverse=True)
+    least = max(gaps[most - 1] if len(gaps) >= most else 0, 0)
+    joined: list[tuple[int, int]] = []
+    for low, high in spans:
+        if joined and low - joined[-1][1] <= least:
+            low = joined.pop()[0]
+        joined.append((low, high))
+    return joined
+
+
 def joined_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
     """New parts and those of stored sessions, each with the session it belongs to now (`first_ms`, `last_ms`).
 
@@ -99,11 +120,11 @@ def visitor_sessions(spark: SparkSession, source: str | DataFrame, info: TopicIn
         with persisted(parse_visits(fresh, layout)) as read:
             write_batch(read.filter("NOT ok").select("partition", "offset", "value"), quarantine, batch)
             visits = read.filter("ok")
-            low, high = visits.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-            if low is None:
+            times = touched_times(visits)
+            if not times:
                 return
             # a session's end only grows, so its newest rows are among those that reach the visits
-            near = (F.col("end_ms") >= low - PAUSE_MS) & (F.col("start_ms") <= high + PAUSE_MS)
+            near = reduce(or_, ((F.col("end_ms") >= low) & (F.col("start_ms") <= high) for low, high in times))
             stored = read_table(spark, state, where=near & (F.col(BATCH_COL) != batch)).filter("visits > 0")
             stored = stored.join(visits.select("ip").distinct(), "ip", "left_semi")
             with persisted(joined_sessions(visit_parts(visits), stored)) as parts:
