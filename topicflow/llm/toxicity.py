@@ -55,7 +55,7 @@ class BlockMaxIndex:
     that a query can't be near to.
     """
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 256, common: int = 512):
+    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 512, common: int = 512):
         self.size, self.block, self.n_blocks = len(vectors), block, -(-len(vectors) // block)
         n = sum(map(len, vectors))
         terms = np.fromiter(chain.from_iterable(vectors), np.int64, n)
@@ -74,7 +74,7 @@ class BlockMaxIndex:
         cell = terms[~dense] * self.n_blocks + place // block
         order = np.argsort(cell, kind="stable")
         self.places, self.weights = place[order].astype(np.int32), weights[~dense][order]
-        self.starts = np.searchsorted(cell[order], np.arange(n_terms * self.n_blocks + 1))
+        self.starts = np.searchsorted(cell[order], np.arange(n_terms * self.n_blocks + 1)).astype(np.int32)
         self.block_max = np.zeros(n_terms * self.n_blocks)
         np.maximum.at(self.block_max, cell, weights[~dense])
         self.block_max = self.block_max.reshape(n_terms, self.n_blocks)
