@@ -36,9 +36,10 @@ _CACHED_WORDS = 200_000
 #: Texts compared with the examples at a time.
 _GROUP = 64
 #: Added to a neighbour's distance, so that exact matches have a finite vote.
-_NEAR = 0.02
-#: Share of a text's squared length that its terms linked with a class get, if it has any.
-_LINKED_SHARE = 0.9
+_NEAR = 0.005
+#: Share of a text's squared length that its terms linked with a class get, if it has any.  The examples predict each
+#: other about equally well with any share from 0.2; the larger it is, the more blocks a search leaves out.
+_LINKED_SHARE = 0.95
 
 
 def word_terms(word: str) -> list[str]:
