@@ -7,7 +7,7 @@ import pytest
 
 from topicflow.llm import decontaminate
 from topicflow.llm.decontaminate import drop_contaminated, find_passages
-from topicflow.llm.mixing import mix_sources, plan_copies
+from topicflow.llm.mixing import mix_sources, plan_copies, source_rates
 
 
 def words(text):
@@ -103,6 +103,22 @@ def test_mix_meets_its_targets(spark, seed):
     assert counts == {i: r["copies"] for i, r in plan.items() if r["copies"]}
 
 
+def test_many_sources_are_ranked_by_ranges(spark):
+    spread = "spark.sql.adaptive.coalescePartitions.enabled"
+    rng = random.Random(5)
+    sizes = {f"host-{i:03}": rng.choice([0, 10, 10, 500, rng.randint(1, 9999)]) for i in range(300)} | {None: 700}
+    frame = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    spark.conf.set(spread, "false")
+    try:
+        got = {r["source"]: r for r in source_rates(frame, (5, 2, 1), 1.5, 2.0).collect()}
+    finally:
+        spark.conf.unset(spread)
+    want = plain_targets(sizes, (5, 2, 1), 1.5, 2.0)
+    assert got.keys() == sizes.keys()
+    for source, row in got.items():
+        assert row["source_size"] == sizes[source] and row["target"] == pytest.approx(want[source])
+
+
 def test_empty_and_wordless_sources(spark):
     schema = "doc_id long, text string, source string"
     assert plan_copies(spark.createDataFrame([], schema)).count() == 0

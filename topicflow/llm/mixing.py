@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.llm.store import stored
+from topicflow.operators.sequence import rank_within, sum_before
 
 #: A word is a run of characters other than the space and the control characters 0x09 to 0x0D.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,6 +21,11 @@ def _draw(id_col: Column, seed: Column) -> Column:
     return F.pmod(F.xxhash64(id_col, seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows with `range`, a number that never falls along the order, so that no task has to hold them all."""
+    return stored(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+
+
 def source_rates(sizes: DataFrame, weights: Sequence[float], total_share: float, max_rate: float) -> DataFrame:
     """Per source its `source_size`, `target` and `rate` (target over size).
 
@@ -28,24 +34,21 @@ def source_rates(sizes: DataFrame, weights: Sequence[float], total_share: float,
     at `max_rate` times its source's size and the others share the excess by
     weight.  Filling all sources at one speed per weight gives that split at
     once: sources are full in order of size over weight, and one division finds
-    the level at which the total is reached.  The windows below run over one
-    row per source.
+    the level at which the total is reached.  Sources are put in order by
+    ranges, so there may be very many.
     """
-    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (turn % len(weights) + 1).cast("int"))
-    every = Window.partitionBy()
-    fill = (per_source.withColumn("weight", weight)
-            .withColumn("cap", F.col("source_size") * float(max_rate))
-            .withColumn("level", F.col("cap") / F.col("weight"))
-            .withColumn("wanted", F.sum("source_size").over(every) * float(total_share)))
-    rising = Window.orderBy("level", F.col("source").asc_nulls_last())
-    lower = rising.rowsBetween(Window.unboundedPreceding, -1)
-    fill = (fill.withColumn("full", F.coalesce(F.sum("cap").over(lower), F.lit(0.0)))
-            .withColumn("open", F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(lower), F.lit(0.0)))
-            # with the first k sources full, the rest would have to reach this level; the true level is the greatest
-            .withColumn("reached", F.max((F.col("wanted") - F.col("full")) / F.col("open")).over(every)))
-    target = F.least(F.col("cap"), F.col("reached") * F.col("weight"))
+    by_name, bucket = [F.col("source").asc_nulls_last()], F.col("range")
+    turns = rank_within(_in_ranges(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), by_name),
+                        [], by_name, bucket, "turn").drop("range")
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("turn") % len(weights) + 1).cast("int"))
+    fill = turns.withColumn("weight", weight).withColumn("cap", F.col("source_size") * float(max_rate))
+    by_level = [F.col("level"), *by_name]
+    fill = _in_ranges(fill.withColumn("level", F.col("cap") / F.col("weight")), by_level)
+    size, weight_sum = fill.agg(F.sum("source_size"), F.sum("weight")).first()
+    fill = sum_before(sum_before(fill, [], by_level, bucket, "cap", "full"), [], by_level, bucket, "weight", "before")
+    # with the first k sources full, the rest would have to reach this level; the true level is the greatest
+    reached = fill.agg(F.max((F.lit(float(size or 0) * total_share) - F.col("full")) / (F.lit(weight_sum) - F.col("before")))).first()[0]
+    target = F.least(F.col("cap"), F.lit(reached) * F.col("weight"))
     return fill.select("source", "source_size", target.alias("target"),
                        F.when(F.col("source_size") > 0, target / F.col("source_size")).otherwise(0.0).alias("rate"))
 
