@@ -58,10 +58,10 @@ def repair_framed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "schema_id", "value", "entity", "amount"))
 
 
-def renumbered(messages: DataFrame) -> DataFrame:
-    """Each message once, with `new_offset` counting from 0 in every partition in the order of the old offsets."""
-    return rank_within(distinct_messages(messages.select(*ENVELOPE_COLUMNS)), ["topic", "partition"], ["offset"],
-                       offset_bucket(), "new_offset")
+def new_offsets(messages: DataFrame) -> DataFrame:
+    """Each message's place and time once, with `new_offset` counting from 0 in every partition in the order of the old offsets."""
+    return rank_within(distinct_messages(messages.select("topic", "partition", "offset", "timestamp")),
+                       ["topic", "partition"], ["offset"], offset_bucket(), "new_offset")
 
 
 def moved_positions(moved: DataFrame, commits: DataFrame) -> DataFrame:
@@ -86,10 +86,16 @@ def moved_positions(moved: DataFrame, commits: DataFrame) -> DataFrame:
         end.alias("new_end"), F.col("next.timestamp").alias("next_timestamp"))
 
 
-def move_topic(moved: DataFrame, there: DataFrame, write: Callable[[DataFrame], None]) -> None:
-    """Send renumbered messages to their new topic, but for those that are `there` since an earlier, stopped run."""
-    new = moved.drop("offset").withColumnRenamed("new_offset", "offset").select(*ENVELOPE_COLUMNS)
-    write(new.join(there.select("topic", "partition", "offset").distinct(), ["topic", "partition", "offset"], "left_anti"))
+def move_topic(messages: DataFrame, moved: DataFrame, there: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Send messages to their new topic at their new offsets, but for those that are `there` since an earlier, stopped run.
+
+    Copies are dropped by the columns that the join needs, so payloads are shuffled once.
+    """
+    where = ["topic", "partition"]
+    missing = moved.drop("timestamp").join(
+        there.select(*where, F.col("offset").alias("new_offset")).distinct(), [*where, "new_offset"], "left_anti")
+    write(messages.select(*ENVELOPE_COLUMNS).dropDuplicates([*where, "offset"]).join(missing, [*where, "offset"])
+          .drop("offset").withColumnRenamed("new_offset", "offset").select(*ENVELOPE_COLUMNS))
 
 
 def migrate_topics(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -107,9 +113,8 @@ def migrate_topics(spark: SparkSession, data_dir: str, target: str | None = None
     write = write or (lambda messages, name: append_messages(messages, f"{target}/{name}"))
     moved = []
     for name, stored in (("txn_topic", txn_topic(spark, data_dir)), ("visit_topic", visit_topic(spark, data_dir))):
-        messages = renumbered(stored)
-        move_topic(messages, read(name), lambda new, name=name: write(new, name))
-        moved.append(messages.select("topic", "partition", "offset", "new_offset", "timestamp"))
+        moved.append(new_offsets(stored).checkpoint())
+        move_topic(stored, moved[-1], read(name), lambda new, name=name: write(new, name))
     commits = load_table(spark, data_dir, "group_commits")
     positions = moved_positions(moved[0].unionByName(moved[1]), commits).checkpoint()
     write_folder(positions.select("group_id", "topic", "partition", F.col("new_position").alias("offset"),
