@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -56,12 +56,12 @@ class BlockMaxIndex:
     that a query can't be near to.
     """
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 512, common: int = 512):
-        self.size, self.block, self.n_blocks = len(vectors), block, -(-len(vectors) // block)
-        n = sum(map(len, vectors))
-        terms = np.fromiter(chain.from_iterable(vectors), np.int64, n)
-        examples = np.repeat(np.arange(self.size), [len(v) for v in vectors])
-        weights = np.fromiter(chain.from_iterable(v.values() for v in vectors), float, n)
+    def __init__(self, vectors: Iterable[dict[int, float]], n_terms: int, block: int = 512, common: int = 512):
+        parts = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), float, len(v))) for v in vectors]
+        self.size, self.block, self.n_blocks = len(parts), block, -(-len(parts) // block)
+        terms = np.concatenate([np.empty(0, np.int64), *(t for t, _ in parts)])
+        examples = np.repeat(np.arange(self.size), [len(t) for t, _ in parts])
+        weights = np.concatenate([np.empty(0), *(w for _, w in parts)])
         often = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:common]
         self.column = np.full(n_terms, -1)
         self.column[often] = np.arange(len(often))
@@ -302,32 +302,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
     chance = 2 * math.log(max(per_term.count(), 1) / false_terms)
     terms = [r["term"] for r in per_term.withColumn("ratio", ratio).filter(F.col("ratio") >= chance)
              .orderBy(F.desc("ratio"), "term").limit(max_terms).collect()]
-    # at most 2 * examples_per_class texts of example_bytes
-    rows = [(r["name"], r["toxic"], (r["text"] or "").encode())
-            for r in examples.select("name", "toxic", "text").orderBy("name").toLocalIterator()]
-    words = dict.fromkeys(w for *_, text in rows for w in set(plain_words(text)))
-    model = ToxicityModel({term: i for i, term in enumerate(terms)}, {w: i for i, w in enumerate(words, len(terms))},
-                          np.ones(len(terms) + len(words) + 1), BlockMaxIndex([], 0), np.zeros((0, 2)), [], np.zeros(2),
-                          max(neighbours))
-    seen = np.zeros(len(model.idf))
+    model = ToxicityModel({term: i for i, term in enumerate(terms)}, {}, np.empty(0), BlockMaxIndex([], 0),
+                          np.zeros((0, 2)), [], np.zeros(2), max(neighbours))
+    share = {0: totals.get(0, 0) / max(c, 1), 1: totals.get(1, 0) / max(t, 1)}
+    # at most 2 * examples_per_class texts of example_bytes, of which only packed term counts are kept
+    merged: dict[bytes, list] = {}
+    for r in examples.select("name", "toxic", "text").orderBy("name").toLocalIterator():
+        text = (r["text"] or "").encode()
+        for word in plain_words(text):
+            model.vocabulary.setdefault(word, len(terms) + len(model.vocabulary))
+        packed = np.array(sorted(model.terms(text).items()), np.int32).tobytes()
+        merged.setdefault(packed, [r["name"], np.zeros(2)])[1][r["toxic"]] += share[r["toxic"]]
+    model.blank = merged.pop(b"", [None, np.zeros(2)])[1]
+    model.looked_up.clear()
+    model.linked_in.clear()
+
+    n_terms = len(terms) + len(model.vocabulary)
+    model.idf, seen = np.ones(n_terms + 1), np.zeros(n_terms + 1)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     for r in (docs.select(F.col(text_col).alias("text")).mapInArrow(_document_frequencies(shared), "code int, n long")
               .groupBy("code").agg(F.sum("n").alias("n")).collect()):
         seen[r["code"]] = r["n"]
     model.idf = np.log((seen[-1] + 1) / (np.append(seen[:-1], 0) + 1)) + 1
 
-    share = {0: totals.get(0, 0) / max(c, 1), 1: totals.get(1, 0) / max(t, 1)}
-    merged: dict[tuple, list] = {}
-    for name, toxic, text in rows:
-        entry = merged.setdefault(tuple(sorted(model.terms(text).items())), [name, np.zeros(2)])
-        entry[1][toxic] += share[toxic]
-    model.blank = merged.pop((), [None, np.zeros(2)])[1]
-    vectors = [model.vector(dict(key)) for key in merged]
-    model.index = BlockMaxIndex(vectors, len(terms) + len(words))
+    def vector(packed: bytes) -> dict[int, float]:
+        return model.vector(dict(np.frombuffer(packed, np.int32).reshape(-1, 2).tolist()))
+
+    examples_packed = list(merged)
+    model.index = BlockMaxIndex(map(vector, examples_packed), n_terms)
     model.names = [name for name, _ in merged.values()]
     model.weights = np.array([w for _, w in merged.values()]).reshape(-1, 2)
-    near = [*chain.from_iterable(model.index.nearest(vectors[i:i + _GROUP], model.k)
-                                 for i in range(0, len(vectors), _GROUP)), []]
+    near = [*chain.from_iterable(model.index.nearest([*map(vector, examples_packed[i:i + _GROUP])], model.k)
+                                 for i in range(0, len(examples_packed), _GROUP)), []]
     # every example's own weight is left out of the vote on it
     cases = [(e, toxic, np.eye(2)[toxic] * share[toxic], total[toxic])
              for e, total in enumerate([*model.weights, model.blank]) for toxic in (0, 1) if total[toxic] > 0]
@@ -336,8 +342,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
         curves = [(*_platt(np.array([model.vote(near[e][:k], (e, one)) for e, _, one, _ in cases]), toxic, weights), k)
                   for k in sorted(neighbours)]
         _, model.slope, model.shift, model.k = min(curves)
-    model.looked_up.clear()
-    model.linked_in.clear()
     return model
 
 
