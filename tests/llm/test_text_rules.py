@@ -5,14 +5,16 @@ import os
 import random
 import re
 import textwrap
+from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from topicflow.llm.chat import CONTROLS, PART, escape, format_chats, format_turns, read_turns, text_part, unescape
-from topicflow.llm.fertility import apply_quality_rules
+from topicflow.llm.fertility import WordTokens, apply_quality_rules, repeated_words
 from topicflow.llm.licenses import NOTICES, PHRASES, scan_licenses
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +52,26 @@ def test_word_counts_match_their_definitions(spark, vocabulary):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_words_cut_together_have_the_tokens_they_have_alone(vocabulary):
+    tokens = WordTokens(vocabulary)
+    # invented words, some like the vocabulary's own marks
+    words = ["house", "▁▁", "▁a", "<0x0A>", "</s>", "日本語", "\x1c", "\x00", "é\u00a0\u2028b", "⠓⠔", "-" * 40, "a"]
+    alone = [tokens.model.encode(w) for w in words]
+    assert tokens.has_line_ends
+    for together in (True, False):
+        tokens.has_line_ends = together
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in tokens.cut([w.encode() for w in words])] == alone
+
+
+def test_repeated_words_in_long_windows():
+    rng = random.Random(16)
+    words = [str(rng.randrange(3000)).encode() for _ in range(6000)]
+    words[4000:4020] = words[100:120]
+    windows = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    assert repeated_words(words, 8) == len({k + j for k, w in enumerate(windows) if w in often for j in range(8)}) == 40
+
+
 def test_bands_reject_texts_unlike_their_language(spark, vocabulary):
     rng = random.Random(7)
     common = "people water house time great small world school never between country under while story".split()

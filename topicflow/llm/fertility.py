@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from topicflow.llm.words import spaced_words, text_bytes
 
 MEASURES = ("chars_per_token", "byte_share", "evenness")
 _SYMBOLS = b"#*$%&|<>"
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 400_000
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -35,10 +34,17 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
         return 0
     seen: dict[bytes, int] = {}
     codes = np.array([seen.setdefault(w, len(seen)) for w in words])
-    key = codes[:len(codes) - window + 1]
+    key, most = codes[:len(codes) - window + 1], len(seen)
     for i in range(1, window):
-        _, key = np.unique(key * len(seen) + codes[i:len(codes) - window + 1 + i], return_inverse=True)
-    starts = np.flatnonzero(np.bincount(key)[key] > 1)
+        if most > (1 << 62) // len(seen):  # the next product could overflow
+            distinct, key = np.unique(key, return_inverse=True)
+            most = len(distinct)
+        key, most = key * len(seen) + codes[i:len(codes) - window + 1 + i], most * len(seen)
+    in_order = np.sort(key)
+    twice = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(twice):
+        return 0
+    starts = np.flatnonzero(np.isin(key, twice))
     covered = np.zeros(len(words), bool)
     for i in range(window):
         covered[starts + i] = True
@@ -62,7 +68,21 @@ class WordTokens:
         self.model = SentencePieceProcessor(model_proto=model)
         self.size = self.model.vocab_size()
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.size)])
-        self.cache: dict[bytes, list[int]] = {}
+        self.cache: dict[bytes, bytes] = {}  # ids as packed 32-bit integers
+        one, self.line_end = self.model.encode("a"), self.model.encode("\n")[-1:]
+        # no token reaches over a line end, if the vocabulary keeps line ends and has them in no longer piece
+        self.has_line_ends = (self.line_end != [self.model.unk_id()]
+                              and self.model.encode("a\n a") == [*one, *self.line_end, *one]
+                              and not any("\n" in piece != "\n" for piece in map(self.model.id_to_piece, range(self.size))))
+
+    def cut(self, words: list[bytes]) -> list[bytes]:
+        """The packed token ids of every word; one call cuts them all where line ends keep them apart."""
+        if not self.has_line_ends:
+            return [np.array(ids, np.int32).tobytes()
+                    for ids in self.model.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)]
+        ids = np.array(self.model.encode(b"\n ".join(words).decode("utf-8", "replace")), np.int32)
+        ends, packed = np.flatnonzero(ids == self.line_end[0]) * ids.itemsize, ids.tobytes()
+        return [packed[i:j] for i, j in zip([0, *(ends + ids.itemsize).tolist()], [*ends.tolist(), len(packed)])]
 
     def measures(self, words: list[bytes], chars: int) -> tuple[float | None, ...]:
         """Characters per token, share of tokens that are single bytes, entropy over its maximum."""
@@ -71,13 +91,14 @@ class WordTokens:
         cache = self.cache
         if len(cache) > _CACHED_WORDS:
             cache.clear()
-        new = [w for w in set(words) if w not in cache]
-        cache.update(zip(new, self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1)))
-        ids = np.fromiter(chain.from_iterable(map(cache.__getitem__, words)), np.int64)
-        counts = np.bincount(ids, minlength=self.size)
-        shares = counts[counts > 0] / max(1, len(ids))
+        new = list(set(words).difference(cache))
+        if new:
+            cache.update(zip(new, self.cut(new), strict=True))
+        ids = np.sort(np.frombuffer(b"".join(map(cache.__getitem__, words)), np.int32))
+        counts = np.diff(np.flatnonzero(np.diff(ids, prepend=-1, append=self.size)))
+        shares = counts / max(1, len(ids))
         entropy = float(-(shares * np.log2(shares)).sum())
-        return (chars / max(1, len(ids)), float(counts[self.is_byte].sum() / max(1, len(ids))),
+        return (chars / max(1, len(ids)), float(self.is_byte[ids].sum() / max(1, len(ids))),
                 entropy / math.log2(len(ids)) if len(ids) > 1 else 0.0)
 
 
