@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 
+from topicflow.llm import toxicity
 from topicflow.llm.quality import fit_ordinal, fit_quality, score_quality
-from topicflow.llm.toxicity import BlockMaxIndex, fit_toxicity, score_toxicity
+from topicflow.llm.toxicity import BlockMaxIndex, ToxicityModel, fit_toxicity, score_toxicity, word_terms
 
 
 def test_block_search_equals_a_full_comparison():
@@ -39,6 +40,24 @@ def made_up_docs(rng, n):
     return rows
 
 
+def test_only_words_that_begin_like_a_linked_term_are_looked_at_closely(monkeypatch):
+    # invented words of several lengths and scripts
+    linked = {t: i for i, t in enumerate(["zo", "zork*", "zorkish", "grumpo*", "ölig*", "日本語の*", "日本"])}
+    words = "zo zork zorka Zorkish zorkishly grump grumpole grumpy ölig öligen öl 日本 日本語の 日本語の本 house water zebra z".split()
+    model = ToxicityModel(linked, {}, np.empty(0), BlockMaxIndex([], 0), np.zeros((0, 2)), [], np.zeros(2), 1)
+    expected = {}
+    for word in words:
+        for term in word_terms(word.lower()):
+            if term in linked:
+                expected[linked[term]] = expected.get(linked[term], 0) + 1
+    looked_at = []
+    monkeypatch.setattr(toxicity, "word_terms", lambda word: looked_at.append(word) or word_terms(word))
+    for _ in range(2):
+        assert {t: n for t, n in model.terms(" ".join(words).encode()).items() if t >= 0} == expected
+    assert sorted(model.known(" ".join(words).encode())) == sorted(expected) == list(range(7))
+    assert len(looked_at) == len(set(looked_at)) and not {"house", "water", "zebra", "z"} & set(looked_at)
+
+
 def test_toxic_texts_are_found_among_unseen_ones(spark):
     rows = made_up_docs(random.Random(11), 1200)
     docs = spark.createDataFrame([r[:2] + ("x",) for r in rows] + [(5000, None, "x"), (5001, "", None)],

@@ -137,38 +137,40 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
     seen: dict = field(default_factory=dict, repr=False)
-    looked_up: set[bytes] = field(default_factory=set, repr=False)
+    heads: frozenset[bytes] = field(init=False, repr=False)  # the first bytes of the linked terms
     linked_in: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
-    def look_up(self, words: set[bytes]) -> None:
-        """Afterwards `linked_in` has the linked terms of those words that have any."""
-        if len(self.looked_up) > _CACHED_WORDS:
-            self.looked_up.clear()
-            self.linked_in.clear()
-        new = words.difference(self.looked_up)
-        for word in new:
-            own = tuple(self.linked[t] for t in word_terms(word.decode("utf-8", "replace")) if t in self.linked)
-            if own:
-                self.linked_in[word] = own
-        self.looked_up.update(new)
+    def __post_init__(self):
+        self.heads = frozenset(term.encode()[:_STEMS.start] for term in self.linked)
+
+    def with_linked(self, words: Iterable[bytes]) -> list[tuple[bytes, tuple[int, ...]]]:
+        """Those of some distinct words that may have linked terms, with these terms.
+
+        No word beginning among the terms is shorter than a head, so few words need a closer look.
+        """
+        heads, known, head = self.heads, self.linked_in, _STEMS.start
+        found = [word for word in words if word[:head] in heads]
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        for word in found:
+            if word not in known:
+                known[word] = tuple(self.linked[t] for t in word_terms(word.decode("utf-8", "replace")) if t in self.linked)
+        return [(word, known[word]) for word in found]
 
     def terms(self, text: bytes | None) -> dict[int, int]:
         """How often each known term stands in a text; words that no example has count under negative codes."""
         words = Counter(plain_words(text))
-        self.look_up(set(words))
         codes = map(self.vocabulary.get, words, range(-1, -1 - len(words), -1))
         out = dict(zip(codes, words.values()))
-        for word in sorted(self.linked_in.keys() & words.keys()):
-            for t in self.linked_in[word]:
+        for word, own in sorted(self.with_linked(words)):
+            for t in own:
                 out[t] = out.get(t, 0) + words[word]
         return out
 
     def known(self, text: bytes | None) -> list[int]:
         """The known terms in a text, each once."""
         words = set(plain_words(text))
-        self.look_up(words)
-        return list({*map(self.vocabulary.get, words),
-                     *chain.from_iterable(map(self.linked_in.get, self.linked_in.keys() & words))} - {None})
+        return list({*map(self.vocabulary.get, words), *chain.from_iterable(own for _, own in self.with_linked(words))} - {None})
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
         """The unit vector of a text, without the words that no example has."""
@@ -314,7 +316,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2
         packed = np.array(sorted(model.terms(text).items()), np.int32).tobytes()
         merged.setdefault(packed, [r["name"], np.zeros(2)])[1][r["toxic"]] += share[r["toxic"]]
     model.blank = merged.pop(b"", [None, np.zeros(2)])[1]
-    model.looked_up.clear()
     model.linked_in.clear()
 
     n_terms = len(terms) + len(model.vocabulary)
