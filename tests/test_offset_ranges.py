@@ -78,3 +78,15 @@ def test_a_repeated_micro_batch_is_delivered_again(spark, workdir):
     again = once_per_message(Reader(spark, None, None, workdir), "run", lambda fresh, name: handle.append(fresh.count()))
     again(parts[1], 1)  # as after a stop before the checkpoint noted it
     assert handle == [4]
+
+
+def test_a_micro_batch_is_read_once_from_its_source(spark, workdir):
+    reader, read = Reader(spark, None, None, workdir), spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    parts = [spark.createDataFrame(stored(spark, 0, first, last).rdd.map(seen), ENVELOPE) for first, last in ((0, 5), (3, 9))]
+    assert read_all(reader, parts) == [[(0, o) for o in range(5)], [(0, o) for o in range(5, 9)]]
+    assert read.value == 5 + 6

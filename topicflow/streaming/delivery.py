@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Container
+from contextlib import nullcontext
 from functools import reduce
 from operator import or_
 
@@ -29,6 +30,7 @@ from topicflow.operators.sequence import OFFSET_BUCKET
 from topicflow.operators.sinks import BATCH_COL, write_batch
 from topicflow.sources.tables import list_dirs, path_exists, read_text_file, remove_folder, write_text_file
 from topicflow.sources.topics import end_offsets, read_topic
+from topicflow.streaming.runner import persisted
 
 _KEYS = ["topic", "partition", "offset"]
 _DELIVERED = f"{RANGES}, {BATCH_COL} string"
@@ -95,12 +97,12 @@ class Reader:
                 for d in list_dirs(spark, f"{path}/partition={p}") if d.startswith("bucket=") and int(d[7:]) in wanted]
         return spark.read.schema(_DELIVERED).option("basePath", path).parquet(*kept) if kept else None
 
-    def unread(self, batch: DataFrame, name: str) -> DataFrame:
-        """Each message of micro-batch `name` once, without those of other micro-batches."""
-        spark, fresh = batch.sparkSession, distinct_messages(batch)
+    def unread(self, messages: DataFrame, name: str) -> DataFrame:
+        """Of the distinct messages of micro-batch `name`, those that no other micro-batch had."""
+        spark = messages.sparkSession
         self._drop_replaced(spark, name)
         bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint").alias("bucket")
-        self._spans = batch.groupBy("partition", bucket).agg(
+        self._spans = messages.groupBy("partition", bucket).agg(
             F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
         touched: dict[int, set[int]] = {}
         for r in self._spans:
@@ -108,13 +110,13 @@ class Reader:
         seen = self._delivered(spark, touched)
         self._near = None if seen is None else seen.filter(F.col(BATCH_COL) != name).drop(BATCH_COL)
         if self._near is None:
-            return fresh
+            return messages
         met = self._near.join(spark.createDataFrame(self._spans, "partition int, bucket bigint, low bigint, high bigint"),
                               ["partition", "bucket"]).filter("first <= high AND last >= low")
         if met.isEmpty():  # as for every new part of a topic
-            return fresh
-        again = split_by_ranges(batch.select(*_KEYS), met.select(*self._near.columns), OFFSET_BUCKET).filter("inside")
-        return fresh.join(again.select(*_KEYS), _KEYS, "left_anti")
+            return messages
+        again = split_by_ranges(messages.select(*_KEYS), met.select(*self._near.columns), OFFSET_BUCKET).filter("inside")
+        return messages.join(again.select(*_KEYS), _KEYS, "left_anti")
 
     def record(self, fresh: DataFrame, name: str, run_id: str, batch_id: int) -> None:
         """Note the messages as delivered and, for a group, commit how far it has read without a hole."""
@@ -168,15 +170,18 @@ class Reader:
 
 def once_per_message(reader: Reader, run: str,
                      process: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """A micro-batch function that hands `process` only unread messages, then records them."""
+    """A micro-batch function that hands `process` only unread messages, then records them.
+
+    The micro-batch is read from its source once; everything after that uses
+    its cached messages.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"{run}-{batch_id}"
-        fresh = reader.unread(batch, name).persist()
-        try:
-            process(fresh, name)
-            reader.record(fresh, name, run, batch_id)
-        finally:
-            fresh.unpersist()
+        with persisted(distinct_messages(batch)) as messages:
+            fresh = reader.unread(messages, name)
+            with nullcontext() if fresh is messages else persisted(fresh):
+                process(fresh, name)
+                reader.record(fresh, name, run, batch_id)
 
     return handle
