@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from topicflow.plans.common import catalog_info
 from topicflow.schemas import ENVELOPE
 from topicflow.sources.topics import append_messages, read_topic
+from topicflow.streaming import sessions
 from topicflow.streaming.delivery import Reader
 from topicflow.streaming.sessions import read_sessions, visitor_sessions
 
@@ -47,3 +48,30 @@ def test_late_visits_join_sessions(spark, small, workdir, monkeypatch):
                          lambda changes, batch: removed.extend(changes.filter("removed").collect()),
                          f"{workdir}/other", f"{workdir}/bad")
     assert removed
+
+
+def test_a_micro_batch_sums_its_visits_once(spark, small, workdir, monkeypatch):
+    minute, parts_of, summed = 60_000, sessions.visit_parts, spark.sparkContext.accumulator(0)
+    info, changes = catalog_info(spark, small, "site_visits"), []
+
+    def seen(row):
+        summed.add(1)
+        return row
+
+    def watched(visits):
+        parts = parts_of(visits)
+        return spark.createDataFrame(parts.rdd.map(seen), parts.schema)
+
+    monkeypatch.setattr(sessions, "visit_parts", watched)
+    # made-up visits, also of an address without a name, and values that are no visit
+    first = [b"0,a.example,x", b"3000000,A.example,x", b"3000000,b.example,x", b"0,a.example,", b"0,a.example", None]
+    for start, values in ((0, first), (6, [b"1500000,c.example,x"])):
+        rows = [(None, value, "site_visits", 0, start + i, None) for i, value in enumerate(values)]
+        append_messages(spark.createDataFrame(rows + rows[:2], ENVELOPE).coalesce(1), f"{workdir}/topic")
+        visitor_sessions(spark, f"{workdir}/topic", info, lambda rows, batch: changes.append(sorted(map(tuple, rows.select(
+            "ip", "start_ms", "end_ms", "visits", "sites", "removed").collect()))), f"{workdir}/ckpt", f"{workdir}/bad")
+    assert changes == [
+        [("", 0, 0, 1, 1, False), ("x", 0, 0, 1, 1, False), ("x", 50 * minute, 50 * minute, 2, 2, False)],
+        [("x", 0, 50 * minute, 4, 3, False), ("x", 50 * minute, 50 * minute, 0, 0, True)],
+    ]
+    assert summed.value == 4 + 1

Sum the visits of a micro-batch once in visitor_sessions

Symptom: visitor_sessions summed the visits of a micro-batch per address, site and half hour twice, and summed the new sessions per site twice again, once for the session table and once for its own state.
Evidence: the profiler, large input: 460 MB shuffled for 28 MB of topic, 2877 CPU seconds a GB; the event log shows equal stages over the visits in pairs.
Fix: The sums are cached where two steps need them, dealt out by address and half hour, which is how both steps read them. Sessions and state are written from one table of changed sessions per site, so the write of the state needs no shuffle of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 1026 s, shuffle 4.66 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 12.53 -> 7.04 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3384 -> 2432 s, shuffle 22.52 -> 14.67 GB, spill 0.60 -> 0.62 GB, read 70.46 -> 39.22 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1025 -> 863 s, shuffle 4.66 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 7.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -37,13 +37,14 @@ def visit_parts(visits: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def touched_times(visits: DataFrame, most: int = 64) -> list[tuple[int, int]]:
-    """The spans of time in which sessions can meet the visits, at most `most`.
+def touched_times(parts: DataFrame, most: int = 64) -> list[tuple[int, int]]:
+    """The spans of time in which sessions can meet the visits in `parts`, at most `most`.
 
     Visits of one day make one span, so a single visit with a wrong time adds a
     short span of its own.  Where there are more, the nearest ones are joined.
     """
-    days = visits.groupBy(F.floor(F.col("ts_ms") / DAY_MS).alias("day")).agg(F.min("ts_ms").alias("low"), F.max("ts_ms").alias("high"))
+    days = parts.groupBy(F.floor(F.col("start_ms") / DAY_MS).alias("day")).agg(
+        F.min("start_ms").alias("low"), F.max("end_ms").alias("high"))
     spans = [(r["low"] - PAUSE_MS, r["high"] + PAUSE_MS) for r in days.orderBy("low").collect()]
     gaps = sorted((after[0] - before[1] for before, after in zip(spans, spans[1:])), reverse=True)
     least = max(gaps[most - 1] if len(gaps) >= most else 0, 0)
@@ -55,16 +56,19 @@ def touched_times(visits: DataFrame, most: int = 64) -> list[tuple[int, int]]:
     return joined
 
 
-def joined_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """New parts and those of stored sessions, each with the session it belongs to now (`first_ms`, `last_ms`).
+def parts_by_slot(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """New parts and those of stored sessions, dealt out by address and the slot they start in."""
+    parts = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    return parts.withColumn("slot", F.floor(F.col("start_ms") / PAUSE_MS)).repartition("ip", "slot")
+
+
+def joined_sessions(parts: DataFrame) -> DataFrame:
+    """The parts, each with the session it belongs to now (`first_ms`, `last_ms`).
 
     Sessions without new visits are left out.  Parts are first merged by
     the slot they start in, so an address has a row per slot, not per visit,
     when its rows are put in order.
     """
-    slot = F.floor(F.col("start_ms") / PAUSE_MS)
-    parts = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False))).withColumn(
-        "slot", slot)
     spans = parts.groupBy("ip", "slot").agg(
         F.min("start_ms").alias("low"), F.max("end_ms").alias("high"), F.bool_or("is_new").alias("has_new"))
     in_order = Window.partitionBy("ip").orderBy("slot")
@@ -80,6 +84,18 @@ def joined_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
     return parts.join(placed, ["ip", "slot"]).drop("slot")
 
 
+def changed_parts(joined: DataFrame) -> DataFrame:
+    """The visits per session and site as they are now.
+
+    A stored session that another one took in stays, with the new end and no visits.
+    """
+    was = F.when(F.col("is_new"), F.col("first_ms")).otherwise(F.col("start_ms"))
+    places = joined.withColumn("place", F.explode(F.array_distinct(F.array("first_ms", was))))
+    visits = F.when(F.col("place") == F.col("first_ms"), F.col("visits")).otherwise(0)
+    return places.groupBy("ip", F.col("place").alias("start_ms"), "site").agg(
+        F.max("last_ms").alias("end_ms"), F.sum(visits).alias("visits"))
+
+
 def visitor_sessions(spark: SparkSession, source: str | DataFrame, info: TopicInfo,
                      table: str | Callable[[DataFrame, str], None], checkpoint: str, quarantine: str,
                      trigger: str = AVAILABLE_NOW, run_for: float | None = None,
@@ -117,28 +133,22 @@ def visitor_sessions(spark: SparkSession, source: str | DataFrame, info: TopicIn
             upsert(rows.withColumn("version", F.lit(int(batch.rsplit("-", 1)[1])).cast("bigint")), batch)
 
     def update(fresh: DataFrame, batch: str) -> None:
-        with persisted(parse_visits(fresh, layout)) as read:
-            write_batch(read.filter("NOT ok").select("partition", "offset", "value"), quarantine, batch)
-            visits = read.filter("ok")
-            times = touched_times(visits)
+        read = parse_visits(fresh, layout)
+        write_batch(read.filter("NOT ok").select("partition", "offset", "value"), quarantine, batch)
+        with persisted(visit_parts(read.filter("ok"))) as new:
+            times = touched_times(new)
             if not times:
                 return
             # a session's end only grows, so its newest rows are among those that reach the visits
             near = reduce(or_, ((F.col("end_ms") >= low) & (F.col("start_ms") <= high) for low, high in times))
             stored = read_table(spark, state, where=near & (F.col(BATCH_COL) != batch)).filter("visits > 0")
-            stored = stored.join(visits.select("ip").distinct(), "ip", "left_semi")
-            with persisted(joined_sessions(visit_parts(visits), stored)) as parts:
-                now = parts.groupBy("ip", F.col("first_ms").alias("start_ms"), F.col("last_ms").alias("end_ms"),
-                                    "site").agg(F.sum("visits").alias("visits"))
-                gone = parts.filter("NOT is_new AND start_ms <> first_ms").select(
-                    "ip", "start_ms", F.col("last_ms").alias("end_ms"), "site", F.lit(0).cast("bigint").alias("visits"))
-                sessions = now.groupBy("ip", "start_ms", "end_ms").agg(
-                    F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("sites"), F.lit(False).alias("removed"))
-                joined = gone.select("ip", "start_ms", "end_ms", "visits", F.lit(0).cast("bigint").alias("sites"),
-                                     F.lit(True).alias("removed")).distinct()
-                write(sessions.unionByName(joined), batch)
+            stored = stored.join(new.select("ip").distinct(), "ip", "left_semi")
+            with persisted(parts_by_slot(new, stored)) as parts, persisted(changed_parts(joined_sessions(parts))) as changed:
+                write(changed.groupBy("ip", "start_ms").agg(
+                    F.max("end_ms").alias("end_ms"), F.sum("visits").alias("visits"), F.count_if(F.col("visits") > 0).alias("sites"),
+                    (F.sum("visits") == 0).alias("removed")), batch)
                 number = F.lit(int(batch.rsplit("-", 1)[1])).cast("bigint")
-                keep(now.unionByName(gone).withColumn("version", number), batch)
+                keep(changed.withColumn("version", number), batch)
 
     reader = Reader(spark, source, info.topic, root)
     run_stream(topic_stream(spark, reader, max_files_per_trigger), once_per_message(reader, run, update), f"{root}/query",
