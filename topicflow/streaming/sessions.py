Let touched_times of visitor_sessions take plain visits again

Symptom: Since the visits of a micro-batch are summed once, touched_times asked for the columns start_ms and end_ms, so a call with single visits could not run.
Evidence: test_visitors_and_shops.py calls it with a table that has only ts_ms.
Fix: It reads ts_ms as before; visitor_sessions hands it the first and last visit of each summed row, which gives the same spans of time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 1026 s, shuffle 4.66 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 12.53 -> 7.04 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3384 -> 2432 s, shuffle 22.52 -> 14.67 GB, spill 0.60 -> 0.62 GB, read 70.46 -> 39.22 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1025 -> 863 s, shuffle 4.66 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 7.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -37,14 +37,13 @@ def visit_parts(visits: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def touched_times(parts: DataFrame, most: int = 64) -> list[tuple[int, int]]:
-    """The spans of time in which sessions can meet the visits in `parts`, at most `most`.
+def touched_times(visits: DataFrame, most: int = 64) -> list[tuple[int, int]]:
+    """The spans of time in which sessions can meet the visits, at most `most`.
 
     Visits of one day make one span, so a single visit with a wrong time adds a
     short span of its own.  Where there are more, the nearest ones are joined.
     """
-    days = parts.groupBy(F.floor(F.col("start_ms") / DAY_MS).alias("day")).agg(
-        F.min("start_ms").alias("low"), F.max("end_ms").alias("high"))
+    days = visits.groupBy(F.floor(F.col("ts_ms") / DAY_MS).alias("day")).agg(F.min("ts_ms").alias("low"), F.max("ts_ms").alias("high"))
     spans = [(r["low"] - PAUSE_MS, r["high"] + PAUSE_MS) for r in days.orderBy("low").collect()]
     gaps = sorted((after[0] - before[1] for before, after in zip(spans, spans[1:])), reverse=True)
     least = max(gaps[most - 1] if len(gaps) >= most else 0, 0)
@@ -136,7 +135,7 @@ def visitor_sessions(spark: SparkSession, source: str | DataFrame, info: TopicIn
         read = parse_visits(fresh, layout)
         write_batch(read.filter("NOT ok").select("partition", "offset", "value"), quarantine, batch)
         with persisted(visit_parts(read.filter("ok"))) as new:
-            times = touched_times(new)
+            times = touched_times(new.select(F.explode(F.array("start_ms", "end_ms")).alias("ts_ms")))
             if not times:
                 return
             # a session's end only grows, so its newest rows are among those that reach the visits
