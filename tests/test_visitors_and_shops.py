@@ -6,15 +6,19 @@ import math
 import statistics
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import ascii_lower, assert_same, canon, decoded, messages, rows, spark_rows, utc
 
+from topicflow.functions.avro import encode_avro
 from topicflow.functions.unicode import normalize_key
 from topicflow.plans import groups, reports, streams, visitors
 from topicflow.plans.common import catalog_info
+from topicflow.schemas import TRANSACTION_FIELDS
 from topicflow.sources.topics import append_messages, read_topic
+from topicflow.streaming import directory
 from topicflow.streaming.directory import keep_directory, read_directory
 from topicflow.streaming.latest import follow_latest
 from topicflow.streaming.sessions import PAUSE_MS, touched_times
@@ -88,6 +92,29 @@ def test_shop_directory_in_any_order_of_arrival(spark, small, workdir):
     assert told == [sum(plain_directory(small).values())]
 
 
+def test_a_shop_name_is_normalised_once(spark, small, workdir, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def counted(names: pd.Series) -> pd.Series:
+        calls.add(len(names))
+        return names.map(normalize_key)
+
+    monkeypatch.setattr(directory, "normalized_key", counted)
+    # made-up messages of one shop in two spellings, of one whose name is blank and of one without a name
+    names = spark.createDataFrame([(name, i) for i, name in enumerate(["Corner  Shop", "corner shop", " ", ""] * 5)], "Entity string, offset bigint")
+    fields = [F.lit(1.5 if kind == "double" else "x").alias(name) for name, kind in TRANSACTION_FIELDS if name != "Entity"]
+    sent = encode_avro(names.select("*", *fields), keep=["offset"]).select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit("shop_txns").alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.lit("2026-03-02").cast("timestamp").alias("timestamp"))
+    append_messages(sent.unionByName(sent.limit(3)), f"{workdir}/topic")
+    keep_directory(spark, f"{workdir}/topic", catalog_info(spark, small, "shop_txns"), f"{workdir}/table", f"{workdir}/ckpt",
+                   f"{workdir}/bad")
+    assert [(r.shop_key, r.name, r.messages) for r in read_directory(spark, f"{workdir}/table").collect()] == [
+        ("corner shop", "Corner  Shop", 10)]
+    assert calls.value == 4
+
+
 def test_unusual_transactions(spark, data_dir):
     sent, shops = {}, defaultdict(list)
     for at, (r, record, _) in sorted(decoded(data_dir).items()):

@@ -36,7 +36,7 @@ def shops_by_name(decoded: DataFrame) -> DataFrame:
     texts = [F.when(F.col(field) != "", F.struct(*at, F.col(field).alias("value"))).alias(c) for c, field in _TEXTS.items()]
     last = F.struct(*at, F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude")).alias("last")
     names = _merged(decoded.select(F.col("Entity").alias("name"), F.lit(1).alias("messages"), *texts, last), ["name"])
-    return names.select(normalized_key("name").alias("shop_key"), "name", "messages", *_LATEST).filter("shop_key <> ''")
+    return names.select(normalized_key("name").alias("shop_key"), "name", "messages", *_LATEST)
 
 
 def directory_entries(names: DataFrame) -> DataFrame:
@@ -84,7 +84,9 @@ def keep_directory(spark: SparkSession, source: str | DataFrame, info: TopicInfo
                               only=["Entity", "Latitude", "Longitude", *_TEXTS.values()])
         with persisted(decoded) as read:
             write_batch(read.filter("NOT ok").select("partition", "offset", "value", "reason"), quarantine, batch)
-            with persisted(shops_by_name(read.filter("ok"))) as new:
+            with persisted(shops_by_name(read.filter("ok"))) as spellings:
+                # above the cache: below it, the filter would have the name of every message normalised
+                new = spellings.filter("shop_key <> ''")
                 known = read_table(spark, state, where=F.col(BATCH_COL) != batch).join(
                     new.select("shop_key").distinct(), "shop_key", "left_semi")
                 with persisted(_merged(new.unionByName(known), ["shop_key", "name"])) as names:
