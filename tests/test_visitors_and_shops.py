@@ -115,6 +115,21 @@ def test_a_shop_name_is_normalised_once(spark, small, workdir, monkeypatch):
     assert calls.value == 4
 
 
+def test_spellings_are_summed_per_shop_without_another_shuffle(spark, small, workdir):
+    plans = []
+
+    def seen(entries, batch):
+        entries.collect()  # how cached rows are dealt out is known only after that
+        plans.append(entries._jdf.queryExecution().executedPlan().toString())
+
+    keep_directory(spark, f"{small}/txn_topic.parquet", catalog_info(spark, small, "shop_txns"), seen, f"{workdir}/ckpt", f"{workdir}/bad")
+    assert plans
+    for plan in plans:
+        above, cached, _ = plan.partition("InMemoryTableScan")
+        assert cached
+        assert "Exchange" not in above
+
+
 def test_unusual_transactions(spark, data_dir):
     sent, shops = {}, defaultdict(list)
     for at, (r, record, _) in sorted(decoded(data_dir).items()):

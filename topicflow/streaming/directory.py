@@ -89,7 +89,9 @@ def keep_directory(spark: SparkSession, source: str | DataFrame, info: TopicInfo
                 new = spellings.filter("shop_key <> ''")
                 known = read_table(spark, state, where=F.col(BATCH_COL) != batch).join(
                     new.select("shop_key").distinct(), "shop_key", "left_semi")
-                with persisted(_merged(new.unionByName(known), ["shop_key", "name"])) as names:
+                # dealt out by shop, which serves the sums per spelling and per shop alike
+                by_shop = new.unionByName(known).repartition("shop_key")
+                with persisted(_merged(by_shop, ["shop_key", "name"])) as names:
                     write(directory_entries(names), batch)
                     keep(names.withColumn("version", number(batch)), batch)
 
